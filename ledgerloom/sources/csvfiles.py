@@ -45,6 +45,18 @@ def read_csv_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataF
     )
 
 
+def read_csv_header_named(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV in the landing dialect with column names taken from the header and every
+    column as text; missing and empty fields are NULL, extra fields are dropped."""
+    return (
+        spark.read.options(**CSV_DIALECT)
+        .option("header", "true")
+        .option("inferSchema", "false")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+
+
 def type_order_fields(df: DataFrame) -> DataFrame:
     """Turn text order fields into the typed order layout; bad values become NULL."""
     empty_is_null = {c: F.when(F.col(c) != "", F.col(c)) for c in df.columns}
