@@ -88,13 +88,12 @@ def replay_history(
     keys = list(keys)
     out_cols = [c for c in rows.columns if c not in (load_col, ts_col)]
     tracked = [c for c in out_cols if c not in keys]
+    # Every window is partitioned by the key alone, so the whole replay needs rows clustered
+    # by key once; rows already partitioned by the key upstream are not shuffled again. The
+    # range frame counts a key's rows in the same load.
     by_key = Window.partitionBy(*keys).orderBy(load_col)
-    in_load = Window.partitionBy(*keys, load_col)
-    appearances = (
-        rows.repartition(*keys)
-        .withColumn("_n", F.count(F.lit(1)).over(in_load))
-        .filter(F.col("_n") == 1)
-    )
+    in_load = by_key.rangeBetween(0, 0)
+    appearances = rows.withColumn("_n", F.count(F.lit(1)).over(in_load)).filter(F.col("_n") == 1)
     prev = [F.lag(F.col(c)).over(by_key) for c in tracked]
     first = F.lag(F.lit(1)).over(by_key).isNull()
     starts = appearances.withColumn(

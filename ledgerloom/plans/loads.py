@@ -35,9 +35,21 @@ def clean_order_loads(order_lines: DataFrame, load: int | None = None) -> DataFr
     return clean_table(order_lines.select(*ORDER_COLUMNS, *LOAD_COLUMNS), ORDER_COLUMNS)
 
 
-def summary_loads(snapshots: DataFrame, order_lines: DataFrame, load: int | None = None) -> DataFrame:
+def summary_loads(
+    snapshots: DataFrame,
+    order_lines: DataFrame,
+    load: int | None = None,
+    cluster_by_key: bool = False,
+) -> DataFrame:
     """The order summary of every load (or of one): cleaned orders joined to the same load's
-    cleaned customers on CustId, nine business columns plus LoadNo and LoadTs."""
+    cleaned customers on CustId, nine business columns plus LoadNo and LoadTs.
+
+    With ``cluster_by_key`` the order lines are hash-partitioned by the summary key before
+    cleaning: their dedup then needs no shuffle of its own, and when the customer side is
+    broadcast the summary comes out already clustered for the history windows.
+    """
+    if cluster_by_key:
+        order_lines = order_lines.repartition(*SUMMARY_KEY)
     cust = clean_customer_loads(snapshots, load)
     orders = clean_order_loads(order_lines, load)
     return order_summary_join(cust.drop("LoadTs"), orders, extra_keys=["LoadNo"])
@@ -46,15 +58,15 @@ def summary_loads(snapshots: DataFrame, order_lines: DataFrame, load: int | None
 def order_history(snapshots: DataFrame, order_lines: DataFrame, through_load: int | None = None) -> DataFrame:
     """Type 2 history of customer-order lines after replaying loads 1..``through_load``
     (all loads by default). Keys repeated within a load are left out of that load."""
-    summary = summary_loads(snapshots, order_lines)
     if through_load is not None:
-        summary = summary.filter(F.col("LoadNo") <= through_load)
-    return replay_history(summary, SUMMARY_KEY)
+        snapshots = snapshots.filter(F.col("LoadNo") <= through_load)
+        order_lines = order_lines.filter(F.col("LoadNo") <= through_load)
+    return replay_history(summary_loads(snapshots, order_lines, cluster_by_key=True), SUMMARY_KEY)
 
 
 def customer_history(snapshots: DataFrame) -> DataFrame:
     """Type 2 history of customer attributes keyed by CustId over all snapshots."""
-    return replay_history(clean_customer_loads(snapshots), CUSTOMER_KEY)
+    return replay_history(clean_customer_loads(snapshots.repartition(*CUSTOMER_KEY)), CUSTOMER_KEY)
 
 
 def unique_keys_per_load(df: DataFrame, keys: list[str]) -> DataFrame:

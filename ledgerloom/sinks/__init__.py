@@ -18,7 +18,14 @@ from ledgerloom.sources.csvfiles import CSV_EXACT
 def write_parquet(
     df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None
 ) -> None:
-    """Snappy Parquet with a save mode and optional partition columns."""
+    """Snappy Parquet with a save mode and optional partition columns.
+
+    With partition columns the rows are first rebalanced on them: adaptive execution then
+    writes a few well-sized files per partition value instead of one small file per task and
+    value, and splits a value that holds too many rows over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         w = w.partitionBy(*partition_by)
