@@ -250,6 +250,31 @@ def reject_reasons(
     )
 
 
+def reason_counts(rejected: DataFrame, group_cols: Sequence[str] = ("LoadNo",)) -> DataFrame:
+    """Number of rejected rows per group and reason (a row counts once for each of its
+    reasons), for watching feed quality load by load."""
+    return (
+        rejected.select(*group_cols, F.explode("reasons").alias("reason"))
+        .groupBy(*group_cols, "reason")
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+    )
+
+
+def lateness_by_load(lines: DataFrame, date_col: str = "Date", load_ts: str = "LoadTs") -> DataFrame:
+    """Order lines per load by how many months their order date lies before the month the
+    load covers (the month before its delivery). 0 is on time, positive is late, negative is
+    ahead; lines without a real ``yyyy-MM-dd`` date are counted under NULL.
+
+    Load months are taken in the session time zone, which should be UTC.
+    """
+    covered = F.add_months(F.trunc(F.to_date(F.col(load_ts)), "month"), -1)
+    order_month = F.trunc(strict_iso_date(date_col), "month")
+    months_late = F.months_between(covered, order_month).cast("int")
+    return lines.groupBy("LoadNo", months_late.alias("months_late")).agg(
+        F.count(F.lit(1)).alias("n_lines")
+    )
+
+
 def conflicting_keys(
     cleaned: DataFrame, key: str, group_cols: Sequence[str] = ("LoadNo",)
 ) -> DataFrame:

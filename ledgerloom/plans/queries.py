@@ -108,6 +108,18 @@ def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reject_reasons(read_table(spark, folder, "order_lines"))
 
 
+def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected order lines per load and reason."""
+    rejected = quality.reject_reasons(read_table(spark, folder, "order_lines"))
+    return quality.reason_counts(rejected).select("LoadNo", "reason", "n_lines")
+
+
+def order_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned order lines per load by months of lateness of their order date."""
+    lines = clean_order_loads(read_table(spark, folder, "order_lines"))
+    return quality.lateness_by_load(lines).select("LoadNo", "months_late", "n_lines")
+
+
 def conflicting_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = clean_customer_loads(read_table(spark, folder, "cust_snapshots"))
     return quality.conflicting_keys(cleaned.drop("LoadTs"), "CustId")

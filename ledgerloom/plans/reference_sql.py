@@ -151,6 +151,23 @@ r AS (
 SELECT * FROM r WHERE len(reasons) > 0
 """
 
+REJECT_REASON_COUNTS = f"""
+SELECT LoadNo, reason, count(*) AS n_lines
+FROM (SELECT LoadNo, unnest(reasons) AS reason FROM ({REJECT_REASONS}))
+GROUP BY LoadNo, reason
+"""
+ORDER_LATENESS = f"""
+WITH c AS ({CLEAN_ORDER_ROWS}),
+m AS (SELECT LoadNo,
+             CASE WHEN {_STRICT_DATE} THEN date_trunc('month', strptime(Date, '%Y-%m-%d'))::DATE END AS om,
+             (date_trunc('month', LoadTs)::DATE - INTERVAL 1 MONTH)::DATE AS lm
+      FROM c)
+SELECT LoadNo,
+       CAST((year(lm) * 12 + month(lm)) - (year(om) * 12 + month(om)) AS INTEGER) AS months_late,
+       count(*) AS n_lines
+FROM m GROUP BY ALL
+"""
+
 CLEANING_AUDIT = f"""
 WITH gc AS (SELECT LoadNo, {', '.join(_CUST)}, count(*) AS n FROM cust_snapshots GROUP BY ALL),
 fc AS (SELECT LoadNo, n, NOT ({_not_null(_CUST)}) AS is_null, ({_tokens(_CUST)}) AS is_token FROM gc),
@@ -407,6 +424,8 @@ REFERENCE_SQL: dict[str, str] = {
     "business_rules": BUSINESS_RULES,
     "reject_reasons": REJECT_REASONS,
     "cleaning_audit": CLEANING_AUDIT,
+    "reject_reason_counts": REJECT_REASON_COUNTS,
+    "order_lateness": ORDER_LATENESS,
     "conflicting_customer_keys": CONFLICTING_CUSTOMER_KEYS,
     "orphan_orders": ORPHAN_ORDERS,
     "customers_without_orders": CUSTOMERS_WITHOUT_ORDERS,

@@ -1,4 +1,4 @@
-"""CSV file readers and the source contract checked before ingest.
+"""CSV file readers and the checks a source must pass before ingest.
 
 Readers never infer types unless asked: a declared schema binds fields by position, so
 reordered or renamed headers cannot shift values, and unparsable values become NULL instead
