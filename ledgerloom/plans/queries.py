@@ -30,7 +30,7 @@ from ledgerloom.plans.loads import (
     summary_loads,
     unique_keys_per_load,
 )
-from ledgerloom.session import work_dir
+from ledgerloom.session import cut_lineage, work_dir
 from ledgerloom.sinks import publish_table, read_csv, read_rejects, write_csv
 from ledgerloom.sources import landed
 from ledgerloom.sources.tables import (
@@ -401,9 +401,14 @@ def scd2_stamp(spark: SparkSession, folder: str, load: int = DEFAULT_LOAD) -> Da
     return history.stamp_history(snap.select(*CUSTOMER_COLUMNS, "LoadTs"), F.col("LoadTs")).drop("LoadTs")
 
 
-def _history(spark: SparkSession, folder: str, through_load: int | None = None) -> DataFrame:
+def _history(
+    spark: SparkSession, folder: str, through_load: int | None = None, stored: bool = False
+) -> DataFrame:
+    """The order-summary history; with ``stored`` it is written once to the shared checkpoint
+    folder, so a query that reads it several times does not rebuild it for each read."""
     t = _tables(spark, folder)
-    return order_history(t("cust_snapshots"), t("order_lines"), through_load)
+    h = order_history(t("cust_snapshots"), t("order_lines"), through_load)
+    return cut_lineage(h) if stored else h
 
 
 def order_history_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,7 +474,7 @@ def affected_orders(spark: SparkSession, folder: str, load: int = 2) -> DataFram
 
 def customer_change_refresh_job(spark: SparkSession, folder: str, load: int = 2) -> DataFrame:
     snap = read_table(spark, folder, "cust_snapshots")
-    h = _history(spark, folder, load - 1)
+    h = _history(spark, folder, load - 1, stored=True)
     _, refreshed = jobs.customer_refresh_job(
         spark,
         h,
@@ -490,7 +495,7 @@ def scd2_as_of(spark: SparkSession, folder: str, ts: dt.datetime = HISTORY_AS_OF
 
 
 def scd2_invariants(spark: SparkSession, folder: str) -> DataFrame:
-    full = _history(spark, folder)
+    full = _history(spark, folder, stored=True)
     loads = load_times(read_table(spark, folder, "order_lines"))
     return history.history_violations(history.histories_after_loads(full, loads), SUMMARY_KEY)
 
@@ -522,7 +527,7 @@ def customer_spend_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "order_lines")
     last_load = load_times(lines)[-1][1]
     _, published = jobs.spend_job(
-        spark, _history(spark, folder), last_load, f"{db}.customer_spend", work_dir(spark, "customer-spend")
+        spark, _history(spark, folder, stored=True), last_load, f"{db}.customer_spend", work_dir(spark, "customer-spend")
     )
     return published
 
@@ -548,5 +553,5 @@ def spend_as_of(spark: SparkSession, folder: str, ts: dt.datetime = SPEND_AS_OF_
 
 
 def spend_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    active = _active(spark, folder)
+    active = history.current(_history(spark, folder, stored=True))
     return spend.spend_violations(spend.daily_spend_by_name(active), active)
