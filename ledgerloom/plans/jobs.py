@@ -385,3 +385,28 @@ def read_reject_log(spark: SparkSession, root: str) -> DataFrame:
         if c not in out.columns:
             out = out.withColumn(c, F.lit(None).cast(t))
     return out.select(*REJECT_LOG_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Landed order files: typed rows beside quarantined lines
+
+
+def landed_orders_job(lines: DataFrame, parsed_path: str, quarantine_path: str) -> JobReport:
+    """Parse the first delivery of every landed order file into the typed order layout and
+    write the lines that cannot be bound (wrong field count, bad price or quantity text) with
+    their reasons and raw text beside the parsed rows."""
+    from ledgerloom.sources.landed import accepted_order_lines, quarantine_order_lines
+
+    report = JobReport("landed_orders")
+    parsed_obs, quarantine_obs = Observation("parsed"), Observation("quarantined")
+    write_parquet(
+        accepted_order_lines(lines).observe(parsed_obs, F.count(F.lit(1)).alias("parsed")), parsed_path
+    )
+    write_parquet(
+        quarantine_order_lines(lines).observe(quarantine_obs, F.count(F.lit(1)).alias("quarantined")),
+        quarantine_path,
+    )
+    report.counts = {**parsed_obs.get, **quarantine_obs.get}
+    report.outputs = {"parsed": parsed_path, "quarantine": quarantine_path}
+    log.info("landed_orders: %s", report.counts)
+    return report

@@ -280,7 +280,12 @@ def source_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return landed.quarantine_order_lines(read_table(spark, folder, "landed_lines"))
+    """Run the landing job (typed rows beside quarantined lines) and return the quarantine."""
+    out = work_dir(spark, "landed-orders")
+    report = jobs.landed_orders_job(
+        read_table(spark, folder, "landed_lines"), f"{out}/parsed", f"{out}/quarantine"
+    )
+    return spark.read.parquet(report.outputs["quarantine"]).select("path", "line_no", "line", "reasons")
 
 
 def landed_orders(spark: SparkSession, folder: str) -> DataFrame:

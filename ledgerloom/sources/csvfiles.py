@@ -59,7 +59,8 @@ def read_csv_header_named(spark: SparkSession, path: str) -> DataFrame:
 
 def type_order_fields(df: DataFrame) -> DataFrame:
     """Turn text order fields into the typed order layout; bad values become NULL."""
-    empty_is_null = {c: F.when(F.col(c) != "", F.col(c)) for c in df.columns}
+    fields = ["OrderId", "ItemName", "PricePerUnit", "Qty", "Date", "CustId"]
+    empty_is_null = {c: F.when(F.col(c) != "", F.col(c)) for c in fields}
     df = df.withColumns(empty_is_null)
     return df.withColumns(
         {

@@ -171,3 +171,24 @@ def test_reject_log_appends_by_date(spark):
         [("customers", None, " x ", "", dt.date(2025, 3, d)) for d in (1, 2)]
         + [("customers", 0, "y", None, dt.date(2025, 3, d)) for d in (1, 2)]
     )
+
+
+def test_bad_files_fail_with_expected_columns(spark):
+    files = {
+        "landing/orders/a.csv": ["OrderId,ItemName,PricePerUnit,Qty,Date,CustId", "O1,a,1,1,d,C"],
+        "landing/orders/b.csv": ["orderid,itemname,pricePerUnit,qty,date,custid", "O1,a,1,1,d,C"],
+    }
+    verdicts = landed.file_verdicts(_lines(spark, files))
+    landed.require_ok_files(verdicts, ["landing/orders/a.csv"])
+    with pytest.raises(ValueError, match="OrderId,ItemName,PricePerUnit,Qty,Date,CustId"):
+        landed.require_ok_files(verdicts)
+
+
+def test_landing_job_splits_every_line(spark, sf001):
+    from ledgerloom.plans.jobs import landed_orders_job
+
+    lines = read_table(spark, sf001, "landed_lines")
+    out = work_dir(spark, "landing-job")
+    report = landed_orders_job(lines, f"{out}/p", f"{out}/q")
+    data = landed.data_lines(landed.first_delivery(lines.filter(landed.under("orders"))))
+    assert report.counts["parsed"] + report.counts["quarantined"] == data.count()
