@@ -179,15 +179,14 @@ def curation_job(
     report = JobReport(job_name)
     cust = require_columns(customers, CUSTOMER_COLUMNS, "customers").select(*CUSTOMER_COLUMNS)
     ords = require_columns(orders, ORDER_COLUMNS, "orders").select(*ORDER_COLUMNS)
-    c_clean = clean_table(cust)
-    o_clean = clean_table(ords)
-    audit_c = cleaning_audit(cust, CUSTOMER_COLUMNS, group_cols=()).collect()[0]
-    audit_o = cleaning_audit(ords, ORDER_COLUMNS, group_cols=()).collect()[0]
-    report.counts.update(
-        customers_read=audit_c["rows_read"],
-        customers_cleaned=audit_c["rows_kept"],
-        orders_read=audit_o["rows_read"],
-        orders_cleaned=audit_o["rows_kept"],
+    # Row counts are observed while the upserts are written, not by extra passes.
+    obs = {name: Observation(name) for name in ("c_read", "c_clean", "o_read", "o_clean")}
+    one = F.count(F.lit(1))
+    c_clean = clean_table(cust.observe(obs["c_read"], one.alias("customers_read"))).observe(
+        obs["c_clean"], one.alias("customers_cleaned")
+    )
+    o_clean = clean_table(ords.observe(obs["o_read"], one.alias("orders_read"))).observe(
+        obs["o_clean"], one.alias("orders_cleaned")
     )
     new_c = upsert(previous_customers, stamp_history(c_clean, run_ts), ["CustId"])
     new_o = upsert(previous_orders, stamp_history(o_clean, run_ts), ["OrderId"])
@@ -195,7 +194,9 @@ def curation_job(
     o_path = _version_path(curated_orders_path, run_ts)
     write_parquet(new_c, c_path)
     write_parquet(new_o, o_path)
-    write_parquet(order_spend(o_clean), spend_path, "overwrite")
+    for o in obs.values():
+        report.counts.update(o.get)
+    write_parquet(order_spend(clean_table(ords)), spend_path, "overwrite")
     report.outputs = {"customers": c_path, "orders": o_path, "spend": spend_path}
     log.info("%s: %s", job_name, report.counts)
     return report

@@ -451,6 +451,8 @@ REFERENCE_SQL: dict[str, str] = {
     "affected_orders": AFFECTED_ORDERS,
     "customer_change_refresh_job": CUSTOMER_CHANGE_REFRESH_JOB,
     "customer_spend_job": CUSTOMER_SPEND_JOB,
+    "customer_daily_spend": CUSTOMER_DAILY_SPEND,
+    "order_history_replay": ORDER_HISTORY,
     "customer_monthly_spend": CUSTOMER_MONTHLY_SPEND,
     "customer_total_spend": CUSTOMER_TOTAL_SPEND,
     "customer_spend_by_id": CUSTOMER_SPEND_BY_ID,
