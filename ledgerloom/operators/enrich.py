@@ -31,6 +31,23 @@ def with_processed_date(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return df.withColumn("processed_date", F.lit(utc_date(run_ts)))
 
 
+def map_columns(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFrame:
+    """Project source columns to target columns one to one, in the declared order.
+
+    ``mapping`` lists (source, target) pairs; a source column that is missing raises, so a
+    renamed upstream column cannot silently become NULL.
+    """
+    missing = [src for src, _ in mapping if src not in df.columns]
+    if missing:
+        raise ValueError(f"mapping names columns the source lacks: {missing}")
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping])
+
+
+def with_process_time(df: DataFrame, run_ts: dt.datetime, name: str = "PROCESS_DATE") -> DataFrame:
+    """Stamp every row with the run's processing time (a timestamp, equal on every row)."""
+    return df.withColumn(name, F.lit(run_ts).cast("timestamp"))
+
+
 def utc_date(run_ts: dt.datetime) -> dt.date:
     if run_ts.tzinfo is None:
         run_ts = run_ts.replace(tzinfo=dt.timezone.utc)

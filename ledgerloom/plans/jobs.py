@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import any_null
-from ledgerloom.operators.enrich import customer_orders_snapshot, utc_date
+from ledgerloom.operators.enrich import customer_orders_snapshot, utc_date, with_process_time
 from ledgerloom.operators.history import (
     current,
     history_violations,
@@ -221,7 +221,7 @@ def ingest_job(
     src = require_rows(source.select(*columns), table_name)
     audit = cleaning_audit(src, columns, group_cols=()).collect()[0]
     report.counts.update({k: audit[k] for k in ("rows_read", "removed_null", "removed_token", "removed_repeat", "rows_kept")})
-    out = clean_table(src).withColumn("PROCESS_DATE", F.lit(run_ts).cast("timestamp"))
+    out = with_process_time(clean_table(src), run_ts)
     publish_table(out, table_name, path)
     remaining = (
         spark.table(table_name)
@@ -335,7 +335,7 @@ def spend_job(
     reconciliation violations."""
     report = JobReport("customer_spend")
     active = current(history)
-    spend = daily_spend_by_name(active).withColumn("PROCESS_DATE", F.lit(run_ts).cast("timestamp"))
+    spend = with_process_time(daily_spend_by_name(active), run_ts)
     published = publish_table(spend, table_name, path)
     violations_path = f"{path.rstrip('/')}_violations"
     write_parquet(spend_violations(published, active), violations_path)
@@ -411,3 +411,42 @@ def landed_orders_job(lines: DataFrame, parsed_path: str, quarantine_path: str)
     report.outputs = {"parsed": parsed_path, "quarantine": quarantine_path}
     log.info("landed_orders: %s", report.counts)
     return report
+
+
+# ---------------------------------------------------------------------------------------------
+# One load through ingest, history and spend
+
+
+def history_cycle(
+    spark: SparkSession,
+    customers: DataFrame,
+    orders: DataFrame,
+    load_no: int,
+    run_ts: dt.datetime,
+    database: str,
+    root: str,
+) -> dict[str, JobReport]:
+    """Run one delivered load through the chain of jobs: ingest customers and orders as named
+    tables, merge the ingested load into the order-summary history, and publish daily spend
+    from the new history. Each job reads what the previous one published by name."""
+    reports = {}
+    reports["customers"] = ingest_job(
+        spark, customers, CUSTOMER_COLUMNS, run_ts, f"{database}.customers_raw", f"{root}/customers_raw/{load_no}"
+    )
+    reports["orders"] = ingest_job(
+        spark, orders, ORDER_COLUMNS, run_ts, f"{database}.orders_raw", f"{root}/orders_raw/{load_no}"
+    )
+    reports["history"] = history_load_job(
+        spark,
+        spark.table(f"{database}.customers_raw"),
+        spark.table(f"{database}.orders_raw"),
+        run_ts,
+        f"{root}/history",
+        f"{root}/quarantine",
+        f"{database}.order_history",
+        load_no,
+    )
+    reports["spend"], _ = spend_job(
+        spark, spark.table(f"{database}.order_history"), run_ts, f"{database}.customer_spend", f"{root}/spend/{load_no}"
+    )
+    return reports

@@ -32,6 +32,23 @@ def write_parquet(
     w.parquet(path)
 
 
+def write_format(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    mode: str = "overwrite",
+    partition_by: Sequence[str] | None = None,
+    **options: str,
+) -> None:
+    """Write any Spark format by name; failures raise."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    w = df.write.format(fmt).mode(mode).options(**options)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.save(path)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they are."""
     (

@@ -85,3 +85,13 @@ def test_spend_violations(spark):
     )
     got = sorted(tuple(r) for r in spend.spend_violations(spend_rows, active).collect())
     assert got == sorted([("negative_total", "ann", "2025-01-01"), ("missing_name", "bob", None), ("row_count", None, None)])
+
+
+def test_map_columns(spark):
+    import pytest
+
+    df = spark.createDataFrame([("C1", "ann", "x")], "cust_id string, cust_name string, other string")
+    out = enrich.map_columns(df, [("cust_name", "Name"), ("cust_id", "CustId")])
+    assert out.columns == ["Name", "CustId"] and out.collect()[0] == ("ann", "C1")
+    with pytest.raises(ValueError):
+        enrich.map_columns(df, [("missing", "X")])

@@ -139,3 +139,17 @@ def test_refresh_without_change_is_a_no_op(spark, data_root):
     report, out = jobs.customer_refresh_job(spark, h, one, one, dt.datetime(2025, 3, 1, 2, tzinfo=UTC), path)
     assert report.counts["changed_customers"] == 0
     assert out is h
+
+
+def test_history_cycle_over_loads(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
+    spark.sql("CREATE DATABASE IF NOT EXISTS cycle")
+    spark.sql("DROP TABLE IF EXISTS cycle.order_history")
+    root = work_dir(spark, "cycle")
+    loads = load_times(lines)[:3]
+    for n, ts in loads:
+        jobs.history_cycle(spark, snap.filter(F.col("LoadNo") == n), lines.filter(F.col("LoadNo") == n), n, ts, "cycle", root)
+    expected = rows_of(order_history(snap, lines, loads[-1][0]))
+    assert rows_of(spark.table("cycle.order_history")) == expected
+    assert spark.table("cycle.customer_spend").count() > 0
