@@ -1,8 +1,9 @@
 """Session-level helpers: the shared work folder and lineage cuts.
 
 Jobs that publish files or cut lineage need a folder every executor can reach. The cluster
-names it in ``spark.checkpoint.dir``; the helpers read it from the session and never fall back
-to a machine-local folder.
+names it in ``spark.checkpoint.dir``; when that is unset, the session's warehouse folder
+(``spark.sql.warehouse.dir``, where Spark keeps managed tables) is used instead. Neither helper
+ever falls back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -12,19 +13,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder, or fail if none is configured."""
+def _checkpoint_dir(spark: SparkSession) -> str | None:
     path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            spark.sparkContext.setCheckpointDir(configured)
             path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return path.rstrip("/")
+    return path.rstrip("/") if path else None
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for work files."""
+    path = _checkpoint_dir(spark)
+    if path:
+        return path
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return f"{warehouse.rstrip('/')}/_ledgerloom"
+    raise RuntimeError(
+        "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; "
+        "point one at a folder every executor can reach"
+    )
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -33,7 +43,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later stages and retries
-    start from stored files instead of recomputing a long plan."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in shared storage so later stages and retries start from stored
+    files instead of recomputing a long plan: a reliable checkpoint when a checkpoint folder
+    is configured, else a Parquet copy in the shared work folder."""
+    spark = df.sparkSession
+    if _checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    path = work_dir(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
