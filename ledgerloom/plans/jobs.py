@@ -52,6 +52,7 @@ from ledgerloom.sinks import (
     overwrite_partitions,
     publish_table,
     register_table,
+    table_location,
     write_parquet,
 )
 from ledgerloom.sources.csvfiles import require_columns, require_rows
@@ -271,7 +272,8 @@ def history_load_job(
         f"{quarantine_root.rstrip('/')}/LoadNo={load_no}",
         "overwrite",
     )
-    previous = spark.table(table_name) if spark.catalog.tableExists(table_name) else None
+    read_from = table_location(spark, table_name)
+    previous = spark.read.parquet(read_from) if read_from else None
     merged = merge_load(previous, incoming, SUMMARY_KEY, run_ts)
     path = _version_path(history_root, run_ts)
     write_parquet(merged, path)
@@ -291,6 +293,9 @@ def history_load_job(
     db = table_name.split(".", 1)[0]
     if not spark.catalog.databaseExists(db):
         raise ValueError(f"database {db!r} does not exist")
+    # One writer at a time: publish only if nobody else published since this run read.
+    if table_location(spark, table_name) != read_from:
+        raise RuntimeError(f"{table_name} was published by another run; load {load_no} not published")
     register_table(spark, table_name, path)
     report.outputs = {"history": path}
     return report
