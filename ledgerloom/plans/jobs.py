@@ -78,6 +78,13 @@ class JobReport:
     violations: list[tuple] = field(default_factory=list)
 
 
+def _run_id(run_ts: dt.datetime) -> str:
+    """A run's identity in folder names: its run time in UTC, to the microsecond."""
+    if run_ts.tzinfo is not None:
+        run_ts = run_ts.astimezone(dt.timezone.utc)
+    return run_ts.strftime("%Y%m%dT%H%M%S%fZ")
+
+
 def _version_path(root: str, run_ts: dt.datetime) -> str:
     return f"{root.rstrip('/')}/run={run_ts.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
@@ -127,7 +134,9 @@ def customer_orders_job(
         report.counts[f"{entity}_read"] = stats["read"]
         report.counts[f"{entity}_rejected"] = stats["rejected"]
         if stats["rejected"]:
-            append_rejects(flagged.filter(~F.col("_ok")).drop("_ok"), reject_path, entity, run_date)
+            append_rejects(
+                flagged.filter(~F.col("_ok")).drop("_ok"), reject_path, entity, run_date, _run_id(run_ts)
+            )
         valid = flagged.filter("_ok").drop("_ok")
         kept[entity] = keep_one_per_key(valid, [key]) if dedup else valid
     if max_error_pct is not None:
@@ -361,15 +370,15 @@ REJECT_LOG_COLUMNS = ["entity", "cid", "fname", "lname", "oid", "oname", "run_da
 
 
 def quarantine_invalid(
-    people: DataFrame, person_orders: DataFrame, root: str, run_date: dt.date
+    people: DataFrame, person_orders: DataFrame, root: str, run_date: dt.date, run_id: str | None = None
 ) -> None:
     """Append the invalid rows of each id-keyed feed to its reject log under ``run_date``.
 
     A row is rejected when any rule is false or cannot be evaluated; repeated rows are each
     rejected. Nothing is written for a feed without rejects.
     """
-    append_rejects(people.filter(~person_rule()), root, "customers", run_date)
-    append_rejects(person_orders.filter(~order_rule()), root, "orders", run_date)
+    append_rejects(people.filter(~person_rule()), root, "customers", run_date, run_id)
+    append_rejects(person_orders.filter(~order_rule()), root, "orders", run_date, run_id)
 
 
 def read_reject_log(spark: SparkSession, root: str) -> DataFrame:

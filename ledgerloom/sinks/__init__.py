@@ -70,27 +70,40 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_EXACT).csv(path)
 
 
-def append_rejects(rejects: DataFrame, root: str, entity: str, run_date: dt.date) -> None:
-    """Append rejected rows as headered CSV under ``<root>/<entity>/run_date=YYYY-MM-DD``.
+def append_rejects(
+    rejects: DataFrame, root: str, entity: str, run_date: dt.date, run_id: str | None = None
+) -> None:
+    """Add rejected rows as headered CSV under ``<root>/<entity>/run_date=YYYY-MM-DD``.
 
-    Nothing is written (no empty folder or file) when there is no reject: the write runs only
+    With ``run_id`` the rows go to ``run_date=.../run_id=...`` and only that run's folder is
+    replaced, so a job re-run after a failure does not log its rejects twice while other runs
+    of the same day are kept. Nothing is written when there is no reject: the write runs only
     after a cheap probe for a first row.
     """
     if rejects.isEmpty():
         return
+    out = rejects.withColumn("run_date", F.lit(run_date))
+    parts = ["run_date"]
+    writer_mode = "append"
+    if run_id is not None:
+        out = out.withColumn("run_id", F.lit(run_id))
+        parts.append("run_id")
+        writer_mode = "overwrite"
     (
-        rejects.withColumn("run_date", F.lit(run_date))
-        .write.mode("append")
+        out.write.mode(writer_mode)
+        .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_EXACT)
-        .partitionBy("run_date")
+        .partitionBy(*parts)
         .csv(f"{root.rstrip('/')}/{entity}")
     )
 
 
 def read_rejects(spark: SparkSession, root: str, entity: str, schema: StructType) -> DataFrame:
-    """Read an entity's reject log back, with ``run_date`` as a date."""
+    """Read an entity's reject log back: its columns and ``run_date`` as a date."""
     full = StructType(list(schema.fields) + [StructField("run_date", DateType())])
-    return spark.read.schema(full).options(**CSV_EXACT).csv(f"{root.rstrip('/')}/{entity}")
+    logged = spark.read.options(**CSV_EXACT).option("recursiveFileLookup", "false")
+    df = logged.schema(full).csv(f"{root.rstrip('/')}/{entity}")
+    return df.select(*full.fieldNames())
 
 
 def _split_name(name: str) -> tuple[str, str]:

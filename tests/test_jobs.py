@@ -54,6 +54,9 @@ def test_customer_orders_rerun_replaces_only_its_date(spark, id_feeds):
     assert counts == {10: 1, 12: 1, 14: 1}
     log = jobs.read_reject_log(spark, rej)
     assert log.count() == 3 * 3
+    # A run repeated with the same run time replaces its own rejects instead of adding them.
+    jobs.customer_orders_job(spark, people, orders_path, out, rej, day1)
+    assert jobs.read_reject_log(spark, rej).count() == 3 * 3
 
 
 def test_error_rate_gate_fails_after_writing_rejects(spark, id_feeds):
