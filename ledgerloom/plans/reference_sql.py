@@ -399,6 +399,51 @@ SELECT path, entity, header_ok, n_rows,
 FROM h
 """
 
+
+# Landed CSV lines: first delivery per path; fields split on commas outside double-quoted
+# fields, quotes removed and backslash escapes resolved, empty fields NULL.
+_FIRST_DELIVERY = """
+SELECT l.path, l.line_no, l.line FROM landed_lines l
+JOIN (SELECT path, min(arrived_at) AS a FROM landed_lines GROUP BY path) f
+  ON l.path = f.path AND l.arrived_at = f.a
+"""
+
+
+def _landed_fields(folder: str, extra_where: str = "") -> str:
+    return rf"""
+SELECT path, line_no, line, len(raw) AS n_fields,
+       list_transform(raw, lambda x: nullif(CASE WHEN length(x) >= 2 AND x[1] = '"' AND x[-1] = '"'
+                                            THEN regexp_replace(x[2:-2], '\\(.)', '\1', 'g') ELSE x END, '')) AS v
+FROM (SELECT path, line_no, line,
+             regexp_extract_all(line, '(?:^|,)("(?:[^"\\]|\\.)*"|[^,]*)', 1) AS raw
+      FROM ({_FIRST_DELIVERY})
+      WHERE path LIKE 'landing/{folder}/%' AND line_no > 1 AND line <> '' {extra_where})
+"""
+
+
+_PRICE_OK = "regexp_full_match(v[3], '-?[0-9]{1,8}(\\.[0-9]{1,2})?')"
+_QTY_OK = "(regexp_full_match(v[4], '-?[0-9]+') AND TRY_CAST(v[4] AS INTEGER) IS NOT NULL)"
+LANDED_ORDERS = f"""
+SELECT v[1] AS OrderId, v[2] AS ItemName,
+       CASE WHEN {_PRICE_OK} THEN CAST(v[3] AS DECIMAL(10, 2)) END AS PricePerUnit,
+       CASE WHEN regexp_full_match(v[4], '-?[0-9]+') THEN TRY_CAST(v[4] AS INTEGER) END AS Qty,
+       v[5] AS Date, v[6] AS CustId, path
+FROM ({_landed_fields('orders')})
+"""
+TYPED_PARSE_QUARANTINE = f"""
+SELECT path, line_no, line, reasons FROM (
+  SELECT path, line_no, line, list_filter([
+      CASE WHEN n_fields >= 3 AND v[3] IS NOT NULL AND NOT {_PRICE_OK} THEN 'bad_price' END,
+      CASE WHEN n_fields >= 4 AND v[4] IS NOT NULL AND NOT {_QTY_OK} THEN 'bad_qty' END,
+      CASE WHEN n_fields <> 6 THEN 'field_count' END], lambda x: x IS NOT NULL) AS reasons
+  FROM ({_landed_fields('orders')}))
+WHERE len(reasons) > 0
+"""
+LANDED_CUSTOMERS = f"""
+SELECT v[1] AS CustId, v[2] AS Name, v[3] AS EmailId, v[4] AS Region, path
+FROM ({_landed_fields('customers', "AND path IN (SELECT path FROM (" + _FIRST_DELIVERY + ") WHERE line_no = 1 AND line = 'CustId,Name,EmailId,Region')")})
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "drop_null_rows": DROP_NULL_ROWS,
@@ -459,4 +504,6 @@ REFERENCE_SQL: dict[str, str] = {
     "spend_as_of": SPEND_AS_OF,
     "spend_reconcile": SPEND_RECONCILE,
     "source_contract": SOURCE_CONTRACT,
+    "landed_orders": LANDED_ORDERS,
+    "typed_parse_quarantine": TYPED_PARSE_QUARANTINE,
 }
