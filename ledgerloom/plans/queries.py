@@ -31,14 +31,12 @@ from ledgerloom.plans.loads import (
     unique_keys_per_load,
 )
 from ledgerloom.session import cut_lineage, work_dir
-from ledgerloom.sinks import publish_table, read_csv, read_rejects, write_csv
+from ledgerloom.sinks import publish_table, read_csv, write_csv
 from ledgerloom.sources import landed
 from ledgerloom.sources.tables import (
     CUSTOMER_COLUMNS,
     ORDER_COLUMNS,
     ORDER_TEXT_COLUMNS,
-    PERSON_ORDER_SCHEMA,
-    PERSON_SCHEMA,
     lowercase_columns,
     read_format,
     read_table,
