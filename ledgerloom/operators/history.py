@@ -312,37 +312,44 @@ def refresh_changed_keys(
 
 
 def history_violations(
-    snapshots: DataFrame, keys: Sequence[str], load_col: str = "LoadNo"
+    snapshots: DataFrame, keys: Sequence[str], load_col: str = "LoadNo", check_lost: bool = True
 ) -> DataFrame:
     """Violation counts of the type 2 invariants for each history snapshot in ``snapshots``.
 
     ``snapshots`` holds one or more histories tagged by ``load_col``. Checks: active_with_end,
     closed_without_end, end_before_start, missing_opts, two_active (keys with more than one
     active version) and lost_version (versions of the previous snapshot absent from this one;
-    0 for the first). Output: one row per (load, check); zero means sound.
+    0 for the first; skipped with ``check_lost=False``). Output: one row per (load, check);
+    zero means sound.
     """
     keys = list(keys)
-    base = snapshots.groupBy(load_col).agg(
-        F.count_if(F.col("IsActive") & F.col("EndDate").isNotNull()).alias("active_with_end"),
-        F.count_if(~F.col("IsActive") & F.col("EndDate").isNull()).alias("closed_without_end"),
-        F.count_if(F.col("EndDate") < F.col("StartDate")).alias("end_before_start"),
-        F.count_if(F.col("OpTs").isNull()).alias("missing_opts"),
+    # Row checks and the active count per key come from one aggregation keyed by (load, key),
+    # then summed per load.
+    per_key = snapshots.groupBy(load_col, *keys).agg(
+        F.count_if(F.col("IsActive") & F.col("EndDate").isNotNull()).alias("_awe"),
+        F.count_if(~F.col("IsActive") & F.col("EndDate").isNull()).alias("_cwe"),
+        F.count_if(F.col("EndDate") < F.col("StartDate")).alias("_ebs"),
+        F.count_if(F.col("OpTs").isNull()).alias("_mo"),
+        F.count_if("IsActive").alias("_a"),
     )
-    two_active = (
-        snapshots.groupBy(load_col, *keys)
-        .agg(F.count_if("IsActive").alias("_a"))
-        .filter(F.col("_a") > 1)
-        .groupBy(load_col)
-        .agg(F.count(F.lit(1)).alias("two_active"))
+    base = per_key.groupBy(load_col).agg(
+        F.sum("_awe").alias("active_with_end"),
+        F.sum("_cwe").alias("closed_without_end"),
+        F.sum("_ebs").alias("end_before_start"),
+        F.sum("_mo").alias("missing_opts"),
+        F.count_if(F.col("_a") > 1).alias("two_active"),
     )
-    version = [*keys, "StartDate"]
-    prev = snapshots.select(*version, (F.col(load_col) + 1).alias(load_col))
-    lost = (
-        prev.join(snapshots.select(*version, load_col), [*version, load_col], "left_anti")
-        .groupBy(load_col)
-        .agg(F.count(F.lit(1)).alias("lost_version"))
-    )
-    wide = base.join(two_active, load_col, "left").join(lost, load_col, "left")
+    if check_lost:
+        version = [*keys, "StartDate"]
+        prev = snapshots.select(*version, (F.col(load_col) + 1).alias(load_col))
+        lost = (
+            prev.join(snapshots.select(*version, load_col), [*version, load_col], "left_anti")
+            .groupBy(load_col)
+            .agg(F.count(F.lit(1)).alias("lost_version"))
+        )
+        wide = base.join(lost, load_col, "left")
+    else:
+        wide = base.withColumn("lost_version", F.lit(0))
     checks = [
         "active_with_end",
         "closed_without_end",

@@ -287,16 +287,19 @@ def history_load_job(
     path = _version_path(history_root, run_ts)
     write_parquet(merged, path)
     written = spark.read.parquet(path)
-    checks = history_violations(written.withColumn("LoadNo", F.lit(load_no)), SUMMARY_KEY)
-    bad = checks.filter(
-        (F.col("violations") > 0) & (F.col("check") != "lost_version")
-    ).collect()
+    bad = [
+        (r["check"], r["violations"])
+        for r in history_violations(written.withColumn("LoadNo", F.lit(load_no)), SUMMARY_KEY, check_lost=False)
+        .filter(F.col("violations") > 0)
+        .collect()
+    ]
     if previous is not None:
+        # Versions are only ever added, so every version read must still be there.
         lost = previous.select(*SUMMARY_KEY, "StartDate").join(
             written.select(*SUMMARY_KEY, "StartDate"), [*SUMMARY_KEY, "StartDate"], "left_anti"
         )
         if not lost.isEmpty():
-            bad.append(("lost_version",))
+            bad.append(("lost_version", "some"))
     if bad:
         raise RuntimeError(f"history after load {load_no} breaks invariants: {bad}")
     db = table_name.split(".", 1)[0]
