@@ -71,22 +71,27 @@ def ensure_database(spark: SparkSession, name: str = CATALOG_DATABASE) -> str:
 
 
 def drop_null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with no NULL in any column; blanks, tokens and zeros stay."""
     return quality.drop_null_rows(read_table(spark, folder, "order_lines"))
 
 
 def drop_null_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose text columns hold no spelled-out null token (numeric columns are never compared with text)."""
     return quality.drop_null_tokens(read_table(spark, folder, "order_lines"), ORDER_TEXT_COLUMNS)
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """All order lines without NULLs and null tokens, exact repeats (all eight columns) kept once."""
     return quality.clean_table(read_table(spark, folder, "order_lines"))
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """All customer snapshot rows without NULLs and null tokens, exact repeats kept once."""
     return quality.clean_table(read_table(spark, folder, "cust_snapshots"))
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and load: rows read, removed as NULL, as null token and as repeat, and kept."""
     t = _tables(spark, folder)
     cust = quality.cleaning_audit(t("cust_snapshots"), CUSTOMER_COLUMNS).withColumn(
         "table_name", F.lit("cust_snapshots")
@@ -99,10 +104,12 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def business_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line flagged valid when price and quantity are positive and the date is a real yyyy-MM-dd day."""
     return quality.flag_valid(read_table(spark, folder, "order_lines"), quality.order_line_rule())
 
 
 def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line failing a rule, with all its reasons sorted."""
     return quality.reject_reasons(read_table(spark, folder, "order_lines"))
 
 
@@ -119,11 +126,13 @@ def order_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids delivered with two or more different rows inside one load."""
     cleaned = clean_customer_loads(read_table(spark, folder, "cust_snapshots"))
     return quality.conflicting_keys(cleaned.drop("LoadTs"), "CustId")
 
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids on order lines that no snapshot ever delivered, with line count and first load."""
     t = _tables(spark, folder)
     return enrich.orphan_order_customers(t("order_lines"), t("cust_snapshots")).select(
         "CustId", "n_lines", "first_load"
@@ -131,6 +140,7 @@ def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered customer ids that no order line refers to, with last load and number of loads."""
     t = _tables(spark, folder)
     return enrich.customers_without_orders(t("cust_snapshots"), t("order_lines")).select(
         "CustId", "last_load", "n_loads"
@@ -138,6 +148,7 @@ def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with its exact amount, unit price times quantity."""
     return spend.with_line_total(read_table(spark, folder, "order_lines"))
 
 
@@ -153,30 +164,37 @@ def order_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The id-keyed order feed with exact repeated rows kept once."""
     return quality.dedup_rows(read_table(spark, folder, "person_orders"))
 
 
 def validate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid id-keyed customers (positive id, non-blank names), one per id."""
     return quality.valid_people(read_table(spark, folder, "people"))
 
 
 def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid id-keyed orders (positive ids, non-blank label), one per order id."""
     return quality.valid_person_orders(read_table(spark, folder, "person_orders"))
 
 
 def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every id-keyed order row flagged valid or not; the two parts cover the feed exactly."""
     return quality.flag_valid(read_table(spark, folder, "person_orders"), quality.order_rule())
 
 
 def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer id of the raw id-keyed feed, without validation."""
     return quality.keep_one_per_key(read_table(spark, folder, "people"), ["cid"])
 
 
 def full_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Every id-keyed customer with its display name."""
     return enrich.with_full_name(read_table(spark, folder, "people"))
 
 
 def customer_order_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders joined to valid customers with the customer's display name."""
     t = _tables(spark, folder)
     return enrich.customer_order_join(
         quality.valid_people(t("people")), quality.valid_person_orders(t("person_orders"))
@@ -184,6 +202,7 @@ def customer_order_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_count_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Every id-keyed order row with the number of orders of its customer."""
     return enrich.with_key_count(read_table(spark, folder, "person_orders"), "cid", "oid", "order_count")
 
 
@@ -196,6 +215,7 @@ def customer_orders_snapshot(spark: SparkSession, folder: str, run_ts: dt.dateti
 
 
 def error_rate_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rejected rows per id-keyed feed, passed against a 10 percent ceiling."""
     t = _tables(spark, folder)
     return quality.error_rates(
         {
@@ -274,6 +294,7 @@ def reject_log(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_R
 
 
 def source_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict per landed file: header as expected, data rows present."""
     return landed.file_verdicts(read_table(spark, folder, "landed_lines"))
 
 
@@ -296,11 +317,13 @@ def landed_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lowercase_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer snapshot table read by format name with lower-case column names."""
     path = f"{folder.rstrip('/')}/cust_snapshots.parquet"
     return lowercase_columns(read_format(spark, path, "parquet"))
 
 
 def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer snapshot table exported as CSV and read back unchanged."""
     table = read_table(spark, folder, "cust_snapshots")
     path = work_dir(spark, "csv-export")
     write_csv(table, path, "overwrite")
@@ -308,6 +331,7 @@ def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-line table published as a named catalog table and read back by name."""
     db = ensure_database(spark)
     table = read_table(spark, folder, "order_lines")
     return publish_table(table, f"{db}.order_lines", work_dir(spark, "order-lines"))
@@ -332,11 +356,13 @@ def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_line_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines keyed by (OrderId, ItemName) after upserting loads 1..6: corrections replace, replays change nothing."""
     loads = clean_order_loads(read_table(spark, folder, "order_lines"))
     return _write_keyed(spark, upsert.latest_per_key(_stamped_loads(loads), ["OrderId", "ItemName"]), "order-lines")
 
 
 def order_upsert_by_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders keyed by OrderId alone after upserting loads 1..6: one surviving line per order."""
     loads = clean_order_loads(read_table(spark, folder, "order_lines"))
     return _write_keyed(spark, upsert.latest_per_key(_stamped_loads(loads), ["OrderId"]), "orders")
 
@@ -348,6 +374,7 @@ def _write_keyed(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def customer_lifetime_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: orders, lines and spend of the curated order-line table."""
     loads = clean_order_loads(read_table(spark, folder, "order_lines"))
     curated = upsert.latest_per_key(_stamped_loads(loads), ["OrderId", "ItemName"])
     return spend.customer_lifetime(curated)
@@ -377,6 +404,7 @@ def curation_job(spark: SparkSession, folder: str, load: int = DEFAULT_LOAD) ->
 
 
 def customer_ingest_job(spark: SparkSession, folder: str, load: int = DEFAULT_LOAD) -> DataFrame:
+    """One customer snapshot ingested (checked, cleaned, stamped) as a named table."""
     db = ensure_database(spark)
     snap = read_table(spark, folder, "cust_snapshots").filter(F.col("LoadNo") == load)
     jobs.ingest_job(spark, snap, CUSTOMER_COLUMNS, load_time(snap, load), f"{db}.customers_raw", work_dir(spark, "customers-raw"))
@@ -384,6 +412,7 @@ def customer_ingest_job(spark: SparkSession, folder: str, load: int = DEFAULT_LO
 
 
 def order_ingest_job(spark: SparkSession, folder: str, load: int = DEFAULT_LOAD) -> DataFrame:
+    """One order load ingested (checked, cleaned, stamped) as a named table."""
     db = ensure_database(spark)
     lines = read_table(spark, folder, "order_lines").filter(F.col("LoadNo") == load)
     jobs.ingest_job(spark, lines, ORDER_COLUMNS, load_time(lines, load), f"{db}.orders_raw", work_dir(spark, "orders-raw"))
@@ -395,11 +424,13 @@ def order_ingest_job(spark: SparkSession, folder: str, load: int = DEFAULT_LOAD)
 
 
 def order_summary_join(spark: SparkSession, folder: str, load: int = DEFAULT_LOAD) -> DataFrame:
+    """One load's cleaned customers joined to its cleaned order lines."""
     t = _tables(spark, folder)
     return summary_loads(t("cust_snapshots"), t("order_lines"), load).select(*SUMMARY_COLUMNS)
 
 
 def scd2_stamp(spark: SparkSession, folder: str, load: int = DEFAULT_LOAD) -> DataFrame:
+    """One delivered customer load with the four history columns appended."""
     snap = read_table(spark, folder, "cust_snapshots").filter(F.col("LoadNo") == load)
     return history.stamp_history(snap.select(*CUSTOMER_COLUMNS, "LoadTs"), F.col("LoadTs")).drop("LoadTs")
 
@@ -420,6 +451,7 @@ def order_history_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_classify(spark: SparkSession, folder: str, load: int = 2) -> DataFrame:
+    """Each key of a load's order summary labelled new, changed, unchanged or duplicate against the active history."""
     t = _tables(spark, folder)
     active = history.current(_history(spark, folder, load - 1))
     incoming = summary_loads(t("cust_snapshots"), t("order_lines"), load).select(*SUMMARY_COLUMNS)
@@ -458,15 +490,18 @@ def order_summary_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of customer attributes over all snapshots."""
     return customer_history(read_table(spark, folder, "cust_snapshots"))
 
 
 def customer_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers new or changed between consecutive snapshots."""
     cleaned = clean_customer_loads(read_table(spark, folder, "cust_snapshots")).drop("LoadTs")
     return history.snapshot_changes(cleaned).select("LoadNo", "CustId", "change")
 
 
 def affected_orders(spark: SparkSession, folder: str, load: int = 2) -> DataFrame:
+    """Active history lines of customers whose attributes changed in a load."""
     h = _history(spark, folder, load - 1)
     cleaned = clean_customer_loads(read_table(spark, folder, "cust_snapshots")).drop("LoadTs")
     changed = history.snapshot_changes(cleaned.filter(F.col("LoadNo").isin(load - 1, load))).filter(
@@ -476,6 +511,7 @@ def affected_orders(spark: SparkSession, folder: str, load: int = 2) -> DataFram
 
 
 def customer_change_refresh_job(spark: SparkSession, folder: str, load: int = 2) -> DataFrame:
+    """Re-version the history lines of customers whose attributes changed in ``load``; return the history."""
     snap = read_table(spark, folder, "cust_snapshots")
     h = _history(spark, folder, load - 1, stored=True)
     _, refreshed = jobs.customer_refresh_job(
@@ -490,14 +526,17 @@ def customer_change_refresh_job(spark: SparkSession, folder: str, load: int = 2)
 
 
 def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The active version of every customer-order line."""
     return history.current(_history(spark, folder))
 
 
 def scd2_as_of(spark: SparkSession, folder: str, ts: dt.datetime = HISTORY_AS_OF_TS) -> DataFrame:
+    """The history as it stood at an instant."""
     return history.as_of(_history(spark, folder), ts)
 
 
 def scd2_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    """Violation counts of the type 2 invariants after every load."""
     full = _history(spark, folder, stored=True)
     loads = load_times(read_table(spark, folder, "order_lines"))
     return history.history_violations(history.histories_after_loads(full, loads), SUMMARY_KEY)
@@ -526,6 +565,7 @@ def _active(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_spend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish daily spend per customer name from the active history as a named table and return it."""
     db = ensure_database(spark)
     lines = read_table(spark, folder, "order_lines")
     last_load = load_times(lines)[-1][1]
@@ -536,25 +576,31 @@ def customer_spend_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per customer name and order date over the active history."""
     return spend.daily_spend_by_name(_active(spark, folder))
 
 
 def customer_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per customer name and calendar month over the active history."""
     return spend.monthly_spend_by_name(_active(spark, folder))
 
 
 def customer_total_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend and active line count per customer name."""
     return spend.spend_by(_active(spark, folder), ["Name"], count_name="n_lines", skip_null_amounts=False)
 
 
 def customer_spend_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend and active line count per customer id and order date."""
     return spend.spend_by(_active(spark, folder), ["CustId", "Date"], count_name="n_lines", skip_null_amounts=False)
 
 
 def spend_as_of(spark: SparkSession, folder: str, ts: dt.datetime = SPEND_AS_OF_TS) -> DataFrame:
+    """Daily spend per customer name from the history as it stood at an instant."""
     return spend.daily_spend_by_name(history.as_of(_history(spark, folder), ts))
 
 
 def spend_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the published daily spend against the active history."""
     active = history.current(_history(spark, folder, stored=True))
     return spend.spend_violations(spend.daily_spend_by_name(active), active)
