@@ -156,3 +156,21 @@ def test_history_cycle_over_loads(spark, data_root):
     expected = rows_of(order_history(snap, lines, loads[-1][0]))
     assert rows_of(spark.table("cycle.order_history")) == expected
     assert spark.table("cycle.customer_spend").count() > 0
+
+
+def test_curation_over_six_loads_equals_bulk_upsert(spark, data_root):
+    from ledgerloom.plans import queries
+
+    folder = f"{data_root}/sf0.001"
+    snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
+    out = work_dir(spark, "curation-loads")
+    prev_c = prev_o = None
+    for n, ts in load_times(lines):
+        report = jobs.curation_job(
+            spark, f"load-{n}", snap.filter(F.col("LoadNo") == n), lines.filter(F.col("LoadNo") == n),
+            f"{out}/c", f"{out}/o", f"{out}/spend", ts, prev_c, prev_o,
+        )
+        prev_c = spark.read.parquet(report.outputs["customers"])
+        prev_o = spark.read.parquet(report.outputs["orders"])
+    assert rows_of(prev_c) == rows_of(queries.customer_upsert(spark, folder))
+    assert rows_of(prev_o) == rows_of(queries.order_upsert_by_order(spark, folder))
