@@ -21,11 +21,15 @@ SUMMARY_KEY = ["CustId", "OrderId", "ItemName"]
 CUSTOMER_KEY = ["CustId"]
 
 
-def clean_customer_loads(snapshots: DataFrame, load: int | None = None) -> DataFrame:
-    """Cleaned customer rows of every load (or of one), with LoadNo and LoadTs."""
+def clean_customer_loads(
+    snapshots: DataFrame, load: int | None = None, with_load_time: bool = True
+) -> DataFrame:
+    """Cleaned customer rows of every load (or of one), with LoadNo and, unless
+    ``with_load_time`` is false, LoadTs."""
     if load is not None:
         snapshots = snapshots.filter(F.col("LoadNo") == load)
-    return clean_table(snapshots.select(*CUSTOMER_COLUMNS, *LOAD_COLUMNS), CUSTOMER_COLUMNS)
+    load_cols = LOAD_COLUMNS if with_load_time else ["LoadNo"]
+    return clean_table(snapshots.select(*CUSTOMER_COLUMNS, *load_cols), CUSTOMER_COLUMNS)
 
 
 def clean_order_loads(order_lines: DataFrame, load: int | None = None) -> DataFrame:
@@ -50,9 +54,9 @@ def summary_loads(
     """
     if cluster_by_key:
         order_lines = order_lines.repartition(*SUMMARY_KEY)
-    cust = clean_customer_loads(snapshots, load)
+    cust = clean_customer_loads(snapshots, load, with_load_time=False)
     orders = clean_order_loads(order_lines, load)
-    return order_summary_join(cust.drop("LoadTs"), orders, extra_keys=["LoadNo"])
+    return order_summary_join(cust, orders, extra_keys=["LoadNo"])
 
 
 def order_history(snapshots: DataFrame, order_lines: DataFrame, through_load: int | None = None) -> DataFrame:
