@@ -367,3 +367,25 @@ def history_violations(
         )
     )
     return wide.select(load_col, stacked.alias("_c")).select(load_col, "_c.check", "_c.violations")
+
+
+def value_corrections(
+    history: DataFrame, keys: Sequence[str], watched: Sequence[str], amount: Column | None = None
+) -> DataFrame:
+    """Versions whose ``watched`` values differ from the key's previous version, one row per
+    correction with the load time it arrived (``StartDate``), the previous and new values and,
+    when ``amount`` is given, the change of that amount. A history built by
+    :func:`replay_history` is already clustered by key, so this adds no shuffle."""
+    keys, watched = list(keys), list(watched)
+    w = Window.partitionBy(*keys).orderBy("StartDate")
+    prev = {c: F.lag(F.col(c)).over(w) for c in watched}
+    with_prev = history.select(
+        *keys, "StartDate", *watched, *[prev[c].alias(f"prev_{c}") for c in watched],
+        *([amount.alias("_amt"), F.lag(amount).over(w).alias("_prev_amt")] if amount is not None else []),
+        F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev"),
+    )
+    changed = F.col("_has_prev") & _differs([F.col(c) for c in watched], [F.col(f"prev_{c}") for c in watched])
+    out = with_prev.filter(changed)
+    if amount is not None:
+        out = out.withColumn("amount_change", F.col("_amt") - F.col("_prev_amt"))
+    return out.drop("_has_prev", "_amt", "_prev_amt")

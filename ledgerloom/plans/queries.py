@@ -542,6 +542,19 @@ def scd2_invariants(spark: SparkSession, folder: str) -> DataFrame:
     return history.history_violations(history.histories_after_loads(full, loads), SUMMARY_KEY)
 
 
+def order_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load time: order lines re-sent with another price or quantity, and the change of
+    their line amounts."""
+    from ledgerloom.operators.spend import line_amount
+
+    fixes = history.value_corrections(
+        _history(spark, folder), SUMMARY_KEY, ["PricePerUnit", "Qty"], line_amount()
+    )
+    return fixes.groupBy("StartDate").agg(
+        F.count(F.lit(1)).alias("n_corrected"), F.sum("amount_change").alias("amount_change")
+    ).select(F.col("StartDate").alias("LoadTs"), "n_corrected", "amount_change")
+
+
 def date_partitioned_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the active history partitioned by order date and read the folder back.
 

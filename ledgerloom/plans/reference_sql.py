@@ -302,6 +302,15 @@ WHERE StartDate <= TIMESTAMPTZ '2025-04-01 02:00:00+00'
   AND (EndDate IS NULL OR TIMESTAMPTZ '2025-04-01 02:00:00+00' < EndDate)
 """
 DATE_PARTITIONED_PUBLISH = f"SELECT * FROM ({ORDER_HISTORY}) WHERE IsActive"
+ORDER_CORRECTIONS = f"""
+WITH h AS ({ORDER_HISTORY}),
+p AS (SELECT cur.StartDate, cur.PricePerUnit * cur.Qty - prev.PricePerUnit * prev.Qty AS delta
+      FROM h cur JOIN h prev
+        ON prev.CustId = cur.CustId AND prev.OrderId = cur.OrderId AND prev.ItemName = cur.ItemName
+       AND prev.EndDate = cur.StartDate
+      WHERE prev.PricePerUnit IS DISTINCT FROM cur.PricePerUnit OR prev.Qty IS DISTINCT FROM cur.Qty)
+SELECT StartDate AS LoadTs, count(*) AS n_corrected, sum(delta) AS amount_change FROM p GROUP BY StartDate
+"""
 SCD2_INVARIANTS = """
 SELECT l.LoadNo, c."check", 0::BIGINT AS violations
 FROM (SELECT DISTINCT LoadNo FROM order_lines) l,
@@ -490,6 +499,7 @@ REFERENCE_SQL: dict[str, str] = {
     "scd2_current": SCD2_CURRENT,
     "scd2_as_of": SCD2_AS_OF,
     "date_partitioned_publish": DATE_PARTITIONED_PUBLISH,
+    "order_corrections": ORDER_CORRECTIONS,
     "scd2_invariants": SCD2_INVARIANTS,
     "change_classify": CHANGE_CLASSIFY,
     "customer_diff": CUSTOMER_DIFF,
