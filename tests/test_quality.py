@@ -12,6 +12,7 @@ ORDER_DDL = "OrderId string, ItemName string, PricePerUnit decimal(10,2), Qty in
 
 
 def test_null_tokens_only_exact_text(spark):
+    # Made-up order lines for the test, with null tokens in several spellings.
     rows = [
         ("O1", "a", Decimal("1.00"), 1, "2025-01-01", "C1"),
         ("O2", "NULL", Decimal("1.00"), 1, "2025-01-01", "C1"),
@@ -114,6 +115,7 @@ def test_business_rules_dates(spark):
 
 
 def test_reject_reasons(spark):
+    # Made-up dirty order lines for the test.
     rows = [
         ("O1", "a", Decimal("-1.00"), 0, "2025-02-30", "C", 1),
         ("O1", "a", Decimal("-1.00"), 0, "2025-02-30", "C", 1),

@@ -97,6 +97,7 @@ def test_first_delivery_only(spark):
 
 
 def test_file_verdicts(spark):
+    # Made-up landed files for the test: a byte-order mark, a lower-cased header, no data.
     files = {
         "landing/customers/a.csv": ["\ufeffCustId,Name,EmailId,Region", "C1,a,b,c"],
         "landing/customers/b.csv": ["custid,name,emailid,region", "C1,a,b,c"],
@@ -114,6 +115,7 @@ def test_file_verdicts(spark):
 
 def test_csv_round_trip_is_exact(spark, odd):
     table = read_table(spark, odd, "cust_snapshots")
+    # Made-up rows for the test with padding, quotes, commas, backslashes and NULLs.
     extra = spark.createDataFrame(
         [(" pad ", "", "a,b", '"q"', 1, dt.datetime(2025, 1, 1, 0, 0, 0, 123456, tzinfo=UTC)),
          ("\tt\t", None, "back\\slash", "Zévéñ", None, None)],
@@ -174,6 +176,7 @@ def test_reject_log_appends_by_date(spark):
 
 
 def test_bad_files_fail_with_expected_columns(spark):
+    # Made-up landed files for the test; the second has a wrongly cased header.
     files = {
         "landing/orders/a.csv": ["OrderId,ItemName,PricePerUnit,Qty,Date,CustId", "O1,a,1,1,d,C"],
         "landing/orders/b.csv": ["orderid,itemname,pricePerUnit,qty,date,custid", "O1,a,1,1,d,C"],
