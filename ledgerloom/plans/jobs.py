@@ -261,15 +261,24 @@ def history_load_job(
     quarantine_root: str,
     table_name: str,
     load_no: int,
+    buckets: int | None = None,
 ) -> JobReport:
-    """Merge one load's order summary into the history table ``table_name``.
-
-    Keys repeated within the load are quarantined (overwriting that load's quarantine
-    partition, so a rerun adds nothing twice) and left out. The merged history is written to a
-    new folder, checked for broken invariants, and only then published under the table name.
+    """Merge one load's order summary into the history published as ``table_name``.
+
+    Each merged history is stored as a new catalog table ``<table_name>__v<stamp>``, bucketed
+    by the version key, and ``table_name`` is a view over the latest one. Reading the previous
+    version bucketed lets the merge join shuffle only the incoming load, never the history,
+    and lets the invariant checks run without a shuffle. Keys repeated within the load are
+    quarantined (overwriting that load's quarantine partition, so a rerun adds nothing twice)
+    and left out. The new version is checked for broken invariants and only then published;
+    a run fails instead of publishing when another run published a version after it read.
     Replaying a load leaves the history unchanged.
     """
     report = JobReport(f"history load {load_no}")
+    db, base = table_name.split(".", 1)
+    if not spark.catalog.databaseExists(db):
+        raise ValueError(f"database {db!r} does not exist")
+    n_buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     cust = clean_table(customers.select(*CUSTOMER_COLUMNS))
     ords = clean_table(orders.select(*ORDER_COLUMNS))
     summary = ords.join(cust, "CustId", "inner").select(
@@ -281,12 +290,19 @@ def history_load_job(
         f"{quarantine_root.rstrip('/')}/LoadNo={load_no}",
         "overwrite",
     )
-    read_from = table_location(spark, table_name)
-    previous = spark.read.parquet(read_from) if read_from else None
+    read_from = _latest_version(spark, db, base)
+    previous = spark.table(f"{db}.{read_from}") if read_from else None
     merged = merge_load(previous, incoming, SUMMARY_KEY, run_ts)
-    path = _version_path(history_root, run_ts)
-    write_parquet(merged, path)
-    written = spark.read.parquet(path)
+    version = f"{base}__v{_run_id(run_ts).lower()}_{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
+    path = f"{history_root.rstrip('/')}/{version}"
+    (
+        merged.write.bucketBy(n_buckets, *SUMMARY_KEY)
+        .sortBy(*SUMMARY_KEY)
+        .option("path", path)
+        .mode("errorifexists")
+        .saveAsTable(f"{db}.{version}")
+    )
+    written = spark.table(f"{db}.{version}")
     bad = [
         (r["check"], r["violations"])
         for r in history_violations(written.withColumn("LoadNo", F.lit(load_no)), SUMMARY_KEY, check_lost=False)
@@ -302,17 +318,26 @@ def history_load_job(
             bad.append(("lost_version", "some"))
     if bad:
         raise RuntimeError(f"history after load {load_no} breaks invariants: {bad}")
-    db = table_name.split(".", 1)[0]
-    if not spark.catalog.databaseExists(db):
-        raise ValueError(f"database {db!r} does not exist")
-    # One writer at a time: publish only if nobody else published since this run read.
-    if table_location(spark, table_name) != read_from:
-        raise RuntimeError(f"{table_name} was published by another run; load {load_no} not published")
-    register_table(spark, table_name, path)
-    report.outputs = {"history": path}
+    # One writer at a time: publish only if no other version appeared since this run read.
+    newer = [v for v in _versions(spark, db, base) if v != version and (read_from is None or v > read_from)]
+    if newer:
+        raise RuntimeError(f"{table_name} got version {newer} from another run; load {load_no} not published")
+    spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{base}` AS SELECT * FROM `{db}`.`{version}`")
+    report.outputs = {"history": path, "table": f"{db}.{version}"}
     return report
 
 
+def _versions(spark: SparkSession, db: str, base: str) -> list[str]:
+    prefix = f"{base}__v".lower()
+    return sorted(t.name for t in spark.catalog.listTables(db) if t.name.lower().startswith(prefix))
+
+
+def _latest_version(spark: SparkSession, db: str, base: str) -> str | None:
+    """The newest stored history version (names sort by run time, then write time)."""
+    versions = _versions(spark, db, base)
+    return versions[-1] if versions else None
+
+
 def customer_refresh_job(
     spark: SparkSession,
     history: DataFrame,
