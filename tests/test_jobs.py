@@ -174,3 +174,27 @@ def test_curation_over_six_loads_equals_bulk_upsert(spark, data_root):
         prev_o = spark.read.parquet(report.outputs["orders"])
     assert rows_of(prev_c) == rows_of(queries.customer_upsert(spark, folder))
     assert rows_of(prev_o) == rows_of(queries.order_upsert_by_order(spark, folder))
+
+
+def test_refresh_equals_full_merge_when_only_customers_change(spark, data_root):
+    from ledgerloom.operators import history
+    from ledgerloom.plans.loads import SUMMARY_KEY, clean_customer_loads, clean_order_loads
+    from ledgerloom.operators.enrich import order_summary_join
+
+    folder = f"{data_root}/sf0.001"
+    snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
+    h = order_history(snap, lines, 1)
+    ts2 = load_times(lines)[1][1]
+    # Load 1's order lines delivered again with load 2's customers: only customers changed.
+    orders = clean_order_loads(lines, 1).drop("LoadNo", "LoadTs")
+    customers = clean_customer_loads(snap, 2, with_load_time=False).drop("LoadNo")
+    summary = order_summary_join(customers, orders)
+    incoming, _ = history.repeated_keys(summary, SUMMARY_KEY)
+    # A refresh re-versions lines already in the history; lines of customers that first become
+    # joinable in load 2 are a merge's inserts, not a refresh's, so the law covers known lines.
+    known = incoming.join(h.select(*SUMMARY_KEY).distinct(), SUMMARY_KEY, "left_semi").select(*incoming.columns)
+    merged = history.merge_load(h, known, SUMMARY_KEY, ts2)
+    _, refreshed = jobs.customer_refresh_job(
+        spark, h, snap.filter("LoadNo = 1"), snap.filter("LoadNo = 2"), ts2, work_dir(spark, "refresh")
+    )
+    assert rows_of(refreshed) == rows_of(merged), diff(rows_of(refreshed), rows_of(merged))
