@@ -1,9 +1,9 @@
 """Keyed upsert: one row per record key, the row with the greatest precombine value wins.
 
-The storage-engine upsert of a keyed table is re-expressed as a DataFrame merge: the stored
-table and the incoming batch are unioned and reduced to one row per key. The reduction is an
-aggregation with a map-side partial step, so a key that repeats many times is reduced before
-the shuffle and replays cost little.
+The storage-engine upsert of a keyed table is re-expressed as DataFrame operations: the
+incoming batch is reduced to one row per key with an aggregation that has a map-side partial
+step (a key repeated many times is reduced before the shuffle), then joined to the stored
+table on the key.
 """
 
 from __future__ import annotations
@@ -36,20 +36,22 @@ def upsert(
     """Insert new keys, replace keys whose incoming row has a greater or equal precombine
     value, keep all other stored rows.
 
-    On a precombine tie the incoming row wins over the stored one, so re-sending a row with
-    the same stamp replaces it; replaying an older batch changes nothing.
+    The batch is first reduced to one row per key (:func:`latest_per_key`), then meets the
+    stored table in one full outer join on the key, so the stored table, which already holds
+    one row per key, is never re-aggregated, and is not shuffled at all when it is stored
+    partitioned or bucketed by the key. On a precombine tie the incoming row wins, so re-sending
+    a row with the same stamp replaces it; replaying an older batch changes nothing.
     """
+    best = latest_per_key(batch, keys, precombine)
     if target is None:
-        return latest_per_key(batch, keys, precombine)
-    cols = batch.columns
-    both = target.select(*cols).withColumn("_src", F.lit(0)).unionByName(
-        batch.withColumn("_src", F.lit(1))
-    )
+        return best
     keys = list(keys)
-    rest = [c for c in cols if c not in keys and c != precombine]
-    picked = both.groupBy(*keys).agg(
-        F.max(F.struct(F.col(precombine).alias("_p"), F.col("_src"), *rest)).alias("_row")
+    cols = batch.columns
+    t = target.select(*keys, F.struct(*cols).alias("_t"))
+    b = best.select(*keys, F.struct(*cols).alias("_b"))
+    joined = t.join(b, keys, "full_outer")
+    take_batch = F.col("_t").isNull() | (
+        F.col("_b").isNotNull() & (F.col(f"_b.{precombine}") >= F.col(f"_t.{precombine}"))
     )
-    return picked.select(
-        *keys, F.col("_row._p").alias(precombine), *[F.col(f"_row.{c}").alias(c) for c in rest]
-    ).select(*cols)
+    row = F.when(take_batch, F.col("_b")).otherwise(F.col("_t"))
+    return joined.select(row.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
