@@ -8,6 +8,8 @@
 * :func:`history_load_job` merges one load into the type 2 order-summary history.
 * :func:`customer_refresh_job` re-versions history lines of customers whose attributes changed.
 * :func:`spend_job` publishes daily spend per customer name from the active history.
+* :func:`landed_orders_job` parses landed order files and writes quarantined lines beside them.
+* :func:`history_cycle` runs one load through ingest, history merge and spend publication.
 
 Jobs raise on any failed read, check or write, and register a table name only after its
 files are written, so readers never see a half-written result. Row counts are logged from
