@@ -52,3 +52,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = work_dir(spark, "stored")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def scale_settings(
+    input_bytes: int,
+    target_partition_bytes: int = 256 * 1024 * 1024,
+    min_partitions: int = 8,
+) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Shuffles start with about one partition per ``target_partition_bytes`` of input (adaptive
+    execution coalesces small ones and splits skewed ones at run time), scans split files at
+    the same size, and skewed join partitions are split once they exceed a few targets. Apply
+    with ``for k, v in scale_settings(n).items(): spark.conf.set(k, v)``.
+    """
+    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }

@@ -71,3 +71,13 @@ def test_history_replay_is_stable_and_sound(spark, rows, parts):
         batch = df.filter(f"LoadNo = {last}").drop("LoadNo", "LoadTs")
         incoming, _ = history.repeated_keys(batch, ["k"])
         assert rows_of(history.merge_load(h, incoming, ["k"], ts[last])) == rows_of(h)
+
+
+def test_scale_settings():
+    from ledgerloom.session import scale_settings
+
+    small = scale_settings(10)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    big = scale_settings(100 * 1024**4)  # 100 TiB
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
