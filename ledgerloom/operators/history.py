@@ -389,3 +389,86 @@ def value_corrections(
     if amount is not None:
         out = out.withColumn("amount_change", F.col("_amt") - F.col("_prev_amt"))
     return out.drop("_has_prev", "_amt", "_prev_amt")
+
+
+def violations_after_loads(
+    history: DataFrame, keys: Sequence[str], loads: Sequence[tuple[int, dt.datetime]]
+) -> DataFrame:
+    """Invariant violations of the history as it stood after each load, without building
+    each load's snapshot.
+
+    Equal to ``history_violations(histories_after_loads(history, loads), keys)`` but linear in
+    the number of versions: a version is visible from the first load at or after its start and
+    active until the first load at or after its end, so it is an interval of load positions.
+    The active and closed flags, end and stamp of a snapshot follow from those intervals, which
+    leaves two checks that can fail: ``end_before_start`` (a version ending before it starts,
+    counted from the load it becomes visible) and ``two_active`` (a key whose active intervals
+    overlap, counted per load). Only violating intervals are expanded to loads.
+    """
+    keys = list(keys)
+    loads = sorted(loads)
+    spark = history.sparkSession
+    times = F.array(*[F.lit(ts).cast("timestamp") for _, ts in loads])
+    numbers = F.array(*[F.lit(n) for n, _ in loads])
+    n_loads = len(loads)
+
+    def position(ts: Column) -> Column:
+        # 1-based position of the first load at or after ts (n_loads + 1 when there is none).
+        return F.size(F.filter(times, lambda t: t < ts)) + 1
+
+    spans = history.filter(F.col("StartDate").isNotNull()).select(
+        *keys,
+        position(F.col("StartDate")).alias("_from"),
+        F.when(F.col("EndDate").isNull(), F.lit(n_loads + 1)).otherwise(position(F.col("EndDate"))).alias("_to"),
+        (F.col("EndDate") < F.col("StartDate")).alias("_ebs"),
+    ).filter(F.col("_from") <= n_loads)
+
+    def load_no(pos: Column) -> Column:
+        return F.element_at(numbers, pos)
+
+    ebs = (
+        spans.filter("_ebs")
+        .select(F.explode(F.sequence(F.col("_from"), F.lit(n_loads))).alias("_pos"))
+        .groupBy(load_no(F.col("_pos")).alias("LoadNo"))
+        .agg(F.count(F.lit(1)).alias("end_before_start"))
+    )
+    # Sweep each key's +1/-1 events over load positions; positions with two or more active
+    # versions are the overlaps.
+    events = spans.filter(F.col("_from") < F.col("_to")).select(
+        *keys,
+        F.explode(
+            F.array(
+                F.struct(F.col("_from").alias("pos"), F.lit(1).alias("d")),
+                F.struct(F.col("_to").alias("pos"), F.lit(-1).alias("d")),
+            )
+        ).alias("_e"),
+    ).groupBy(*keys, F.col("_e.pos").alias("pos")).agg(F.sum("_e.d").alias("d"))
+    w = Window.partitionBy(*keys).orderBy("pos")
+    swept = events.withColumn("_active", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    swept = swept.withColumn("_next", F.lead("pos").over(w))
+    overlaps = (
+        swept.filter((F.col("_active") >= 2) & F.col("_next").isNotNull())
+        .select(*keys, F.explode(F.sequence(F.col("pos"), F.col("_next") - 1)).alias("_pos"))
+        .filter(F.col("_pos") <= n_loads)
+        .select(*keys, "_pos")
+        .distinct()
+        .groupBy(load_no(F.col("_pos")).alias("LoadNo"))
+        .agg(F.count(F.lit(1)).alias("two_active"))
+    )
+    base = spark.createDataFrame([(n,) for n, _ in loads], "LoadNo int")
+    wide = base.join(ebs, "LoadNo", "left").join(overlaps, "LoadNo", "left")
+    checks = ["active_with_end", "closed_without_end", "end_before_start", "missing_opts", "two_active", "lost_version"]
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("check"),
+                    (F.coalesce(F.col(c), F.lit(0)) if c in ("end_before_start", "two_active") else F.lit(0))
+                    .cast("bigint")
+                    .alias("violations"),
+                )
+                for c in checks
+            ]
+        )
+    )
+    return wide.select("LoadNo", stacked.alias("_c")).select("LoadNo", "_c.check", "_c.violations")

@@ -537,9 +537,9 @@ def scd2_as_of(spark: SparkSession, folder: str, ts: dt.datetime = HISTORY_AS_OF
 
 def scd2_invariants(spark: SparkSession, folder: str) -> DataFrame:
     """Violation counts of the type 2 invariants after every load."""
-    full = _history(spark, folder, stored=True)
+    full = _history(spark, folder)
     loads = load_times(read_table(spark, folder, "order_lines"))
-    return history.history_violations(history.histories_after_loads(full, loads), SUMMARY_KEY)
+    return history.violations_after_loads(full, SUMMARY_KEY, loads)
 
 
 def order_corrections(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,3 +81,52 @@ def test_scale_settings():
     big = scale_settings(100 * 1024**4)  # 100 TiB
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+BROKEN = st.lists(
+    st.tuples(
+        st.sampled_from(["K1", "K2", "K3"]),
+        st.integers(0, 6),
+        st.one_of(st.none(), st.integers(0, 6)),
+    ),
+    min_size=0,
+    max_size=25,
+)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=BROKEN)
+def test_linear_invariant_check_equals_expanded(spark, rows):
+    # Made-up, deliberately inconsistent histories for the test: overlapping versions, ends
+    # before starts, versions starting before the first load or between loads.
+    base = dt.datetime(2025, 1, 1, tzinfo=UTC)
+
+    def at(d):
+        return None if d is None else base + dt.timedelta(days=30 * d)
+
+    h = spark.createDataFrame(
+        [(k, at(s), at(e), e is None, at(s)) for k, s, e in rows],
+        "k string, StartDate timestamp, EndDate timestamp, IsActive boolean, OpTs timestamp",
+    )
+    loads = [(n, base + dt.timedelta(days=30 * n + 15 * (n % 2))) for n in range(1, 5)]
+    expanded = history.history_violations(history.histories_after_loads(h, loads), ["k"])
+    linear = history.violations_after_loads(h, ["k"], loads)
+    got = {(r.LoadNo, r.check): r.violations for r in linear.collect()}
+    want = {(r.LoadNo, r.check): r.violations for r in expanded.collect()}
+    present = {n for (n, _), _ in want.items()}
+    assert {k: v for k, v in got.items() if k[0] in present} == want
+
+
+def test_linear_invariant_check_finds_violations(spark):
+    base = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    day = dt.timedelta(days=1)
+    # Made-up broken history for the test: K1 has two open versions, K2 ends before it starts.
+    h = spark.createDataFrame(
+        [("K1", base, None, True, base), ("K1", base + 40 * day, None, True, base + 40 * day),
+         ("K2", base + 10 * day, base + 5 * day, False, base + 5 * day)],
+        "k string, StartDate timestamp, EndDate timestamp, IsActive boolean, OpTs timestamp",
+    )
+    loads = [(1, base + 20 * day), (2, base + 50 * day)]
+    got = {(r.LoadNo, r.check): r.violations for r in history.violations_after_loads(h, ["k"], loads).collect()}
+    assert got[(1, "two_active")] == 0 and got[(2, "two_active")] == 1
+    assert got[(1, "end_before_start")] == 1 and got[(2, "end_before_start")] == 1
