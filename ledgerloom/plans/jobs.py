@@ -179,6 +179,8 @@ def curation_job(
     run_ts: dt.datetime,
     previous_customers: DataFrame | None = None,
     previous_orders: DataFrame | None = None,
+    database: str | None = None,
+    buckets: int | None = None,
 ) -> JobReport:
     """Clean one load, upsert it into the curated customer and order tables and overwrite the
     per-order spend table.
@@ -186,7 +188,9 @@ def curation_job(
     Cleaning drops rows with NULLs, with text columns holding a null token, and exact repeats.
     Upserts are keyed by CustId and OrderId with ``OpTs`` as precombine: each run writes a new
     version folder under the curated roots (returned in the report), so the previous version is
-    never overwritten while it is read.
+    never overwritten while it is read. With ``database`` the versions are also catalog tables
+    bucketed by their key (names in the report); passing them back as the previous tables lets
+    the next upsert join shuffle only the incoming load.
     """
     report = JobReport(job_name)
     cust = require_columns(customers, CUSTOMER_COLUMNS, "customers").select(*CUSTOMER_COLUMNS)
@@ -204,12 +208,23 @@ def curation_job(
     new_o = upsert(previous_orders, stamp_history(o_clean, run_ts), ["OrderId"])
     c_path = _version_path(curated_customers_path, run_ts)
     o_path = _version_path(curated_orders_path, run_ts)
-    write_parquet(new_c, c_path)
-    write_parquet(new_o, o_path)
+    if database is None:
+        write_parquet(new_c, c_path)
+        write_parquet(new_o, o_path)
+    else:
+        n_buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+        stamp = c_path.rsplit("/", 1)[-1].replace("run=", "").replace("-", "_").lower()
+        for df, key, path, name in (
+            (new_c, "CustId", c_path, "curated_customers"),
+            (new_o, "OrderId", o_path, "curated_orders"),
+        ):
+            table = f"{database}.{name}__v{stamp}"
+            df.write.bucketBy(n_buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+            report.outputs[f"{name}_table"] = table
     for o in obs.values():
         report.counts.update(o.get)
     write_parquet(order_spend(clean_table(ords)), spend_path, "overwrite")
-    report.outputs = {"customers": c_path, "orders": o_path, "spend": spend_path}
+    report.outputs.update({"customers": c_path, "orders": o_path, "spend": spend_path})
     log.info("%s: %s", job_name, report.counts)
     return report
 

@@ -198,3 +198,35 @@ def test_refresh_equals_full_merge_when_only_customers_change(spark, data_root):
         spark, h, snap.filter("LoadNo = 1"), snap.filter("LoadNo = 2"), ts2, work_dir(spark, "refresh")
     )
     assert rows_of(refreshed) == rows_of(merged), diff(rows_of(refreshed), rows_of(merged))
+
+
+def test_curation_with_bucketed_tables(spark, data_root):
+    import re
+
+    from ledgerloom.operators.history import stamp_history
+    from ledgerloom.operators.upsert import upsert
+    from ledgerloom.plans import queries
+
+    folder = f"{data_root}/sf0.001"
+    snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
+    spark.sql("CREATE DATABASE IF NOT EXISTS curbkt")
+    out = work_dir(spark, "curation-bucketed")
+    prev_c = prev_o = None
+    for n, ts in load_times(lines):
+        report = jobs.curation_job(
+            spark, f"load-{n}", snap.filter(F.col("LoadNo") == n), lines.filter(F.col("LoadNo") == n),
+            f"{out}/c", f"{out}/o", f"{out}/spend", ts, prev_c, prev_o, database="curbkt",
+        )
+        prev_c = spark.table(report.outputs["curated_customers_table"])
+        prev_o = spark.table(report.outputs["curated_orders_table"])
+    assert rows_of(prev_c) == rows_of(queries.customer_upsert(spark, folder))
+    assert rows_of(prev_o) == rows_of(queries.order_upsert_by_order(spark, folder))
+    # The stored table is read bucketed by its key: only the batch side is shuffled.
+    from ledgerloom.operators.quality import clean_table
+    from ledgerloom.sources.tables import ORDER_COLUMNS
+
+    last, last_ts = load_times(lines)[-1]
+    fresh = clean_table(lines.filter(F.col("LoadNo") == last).select(*ORDER_COLUMNS))
+    batch = stamp_history(fresh, last_ts)
+    plan = upsert(prev_o, batch, ["OrderId"])._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
