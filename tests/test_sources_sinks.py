@@ -195,3 +195,12 @@ def test_landing_job_splits_every_line(spark, sf001):
     report = landed_orders_job(lines, f"{out}/p", f"{out}/q")
     data = landed.data_lines(landed.first_delivery(lines.filter(landed.under("orders"))))
     assert report.counts["parsed"] + report.counts["quarantined"] == data.count()
+
+
+def test_write_format_by_name(spark):
+    df = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id int, v string, part string")
+    for fmt in ("json", "orc", "parquet"):
+        path = work_dir(spark, f"fmt-{fmt}")
+        sinks.write_format(df, path, fmt, partition_by=["part"] if fmt == "parquet" else None)
+        back = read_format(spark, path, fmt).select("id", "v", "part")
+        assert rows_of(back) == rows_of(df)
