@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import jobs
+from ledgerloom.plans.queries import ensure_database
 from ledgerloom.plans.loads import load_times, order_history
 from ledgerloom.session import work_dir
 from ledgerloom.sources.tables import read_table
@@ -72,7 +73,7 @@ def test_error_rate_gate_fails_after_writing_rejects(spark, id_feeds):
 def test_history_job_equals_replay(spark, data_root):
     folder = f"{data_root}/sf0.001"
     snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
-    spark.sql("CREATE DATABASE IF NOT EXISTS jobtest")
+    ensure_database(spark, "jobtest")
     root = work_dir(spark, "history")
     name = "jobtest.order_history"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -94,7 +95,7 @@ def test_history_job_equals_replay(spark, data_root):
 
 
 def test_ingest_job_checks_source(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS jobtest")
+    ensure_database(spark, "jobtest")
     good = spark.createDataFrame(
         [("C1", "a", "e", "N"), ("C1", "a", "e", "N"), ("C2", None, "e", "N"), ("C3", "NULL", "e", "N")],
         "CustId string, Name string, EmailId string, Region string",
@@ -147,7 +148,7 @@ def test_refresh_without_change_is_a_no_op(spark, data_root):
 def test_history_cycle_over_loads(spark, data_root):
     folder = f"{data_root}/sf0.001"
     snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
-    spark.sql("CREATE DATABASE IF NOT EXISTS cycle")
+    ensure_database(spark, "cycle")
     spark.sql("DROP TABLE IF EXISTS cycle.order_history")
     root = work_dir(spark, "cycle")
     loads = load_times(lines)[:3]
@@ -209,7 +210,7 @@ def test_curation_with_bucketed_tables(spark, data_root):
 
     folder = f"{data_root}/sf0.001"
     snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
-    spark.sql("CREATE DATABASE IF NOT EXISTS curbkt")
+    ensure_database(spark, "curbkt")
     out = work_dir(spark, "curation-bucketed")
     prev_c = prev_o = None
     for n, ts in load_times(lines):

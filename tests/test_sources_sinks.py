@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerloom import sinks
+from ledgerloom.plans.queries import ensure_database
 from ledgerloom.session import work_dir
 from ledgerloom.sources import landed
 from ledgerloom.sources.tables import lowercase_columns, read_format, read_table
@@ -139,7 +140,7 @@ def test_register_replaces_and_needs_database(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
     with pytest.raises(ValueError):
         sinks.publish_table(df, "no_such_db.t", work_dir(spark, "t"))
-    spark.sql("CREATE DATABASE IF NOT EXISTS regtest")
+    ensure_database(spark, "regtest")
     path = work_dir(spark, "t")
     sinks.publish_table(df, "regtest.t", path)
     sinks.publish_table(df.limit(1), "regtest.t", path)
@@ -147,7 +148,7 @@ def test_register_replaces_and_needs_database(spark):
 
 
 def test_partitioned_publish_keeps_odd_dates(spark):
-    spark.sql("CREATE DATABASE IF NOT EXISTS regtest")
+    ensure_database(spark, "regtest")
     df = spark.createDataFrame(
         [("a", "2025-01-01"), ("b", "12/03/2025"), ("c", "nULL"), ("d", " 2025-01-02 "), ("e", "a=b%c")],
         "k string, Date string",
