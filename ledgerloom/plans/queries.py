@@ -494,6 +494,11 @@ def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     return customer_history(read_table(spark, folder, "cust_snapshots"))
 
 
+def customer_history_as_of(spark: SparkSession, folder: str, ts: dt.datetime = HISTORY_AS_OF_TS) -> DataFrame:
+    """Customer attributes as they stood at an instant, from the customer type 2 history."""
+    return history.as_of(customer_history(read_table(spark, folder, "cust_snapshots")), ts)
+
+
 def customer_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Customers new or changed between consecutive snapshots."""
     cleaned = clean_customer_loads(read_table(spark, folder, "cust_snapshots")).drop("LoadTs")

@@ -295,6 +295,11 @@ SCD2_MERGE = ORDER_HISTORY_AFTER_LOAD_2
 CUSTOMER_DIMENSION_HISTORY = _history(
     CLEAN_CUSTOMER_ROWS, ["CustId"], ["Name", "EmailId", "Region"], _CUST
 )
+CUSTOMER_HISTORY_AS_OF = f"""
+SELECT CustId, Name, EmailId, Region, StartDate FROM ({CUSTOMER_DIMENSION_HISTORY})
+WHERE StartDate <= TIMESTAMPTZ '2025-04-01 02:00:00+00'
+  AND (EndDate IS NULL OR TIMESTAMPTZ '2025-04-01 02:00:00+00' < EndDate)
+"""
 SCD2_CURRENT = f"SELECT {', '.join(_BUSINESS)} FROM ({ORDER_HISTORY}) WHERE IsActive"
 SCD2_AS_OF = f"""
 SELECT {', '.join(_BUSINESS)}, StartDate FROM ({ORDER_HISTORY})
@@ -496,6 +501,7 @@ REFERENCE_SQL: dict[str, str] = {
     "order_summary_history_job": ORDER_SUMMARY_HISTORY_JOB,
     "scd2_merge": SCD2_MERGE,
     "customer_dimension_history": CUSTOMER_DIMENSION_HISTORY,
+    "customer_history_as_of": CUSTOMER_HISTORY_AS_OF,
     "scd2_current": SCD2_CURRENT,
     "scd2_as_of": SCD2_AS_OF,
     "date_partitioned_publish": DATE_PARTITIONED_PUBLISH,
