@@ -47,27 +47,35 @@ def labeller_votes(text: Column) -> dict[str, Column]:
     }
 
 
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
+def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Posterior probability of "good" per vote pattern, and each rule's vote rates by true class.
 
-    ``patterns`` has a row per distinct combination of votes, ``counts`` its documents. The start
-    takes a document for bad if any rule does, since each rule sees one kind of bad text only;
-    the rates are smoothed so that no rule becomes infallible.
+    ``patterns`` has a row per distinct combination of votes, ``counts`` its documents. The first
+    class is good text. Each rule sees one kind of bad text, so there is a bad class per rule,
+    which starts from the documents that the rule calls bad. What no rule objects to is good, so
+    that short texts, on which most rules have no opinion, form no bad class of their own. The
+    rates are smoothed so that no rule becomes infallible.
     """
-    posterior = np.where((patterns == BAD).any(axis=1), 0.1, 0.9)
-    hot = np.stack([patterns == v for v in (BAD, GOOD, NO_OPINION)], axis=2).astype(float)
-    rates = np.zeros((2, patterns.shape[1], 3))
+    bad = (patterns == BAD).astype(float)
+    opposed = bad.any(axis=1)
+    good = np.where(opposed, 0.1, 1.0)
+    kinds = (bad + 1e-3) / (bad + 1e-3).sum(axis=1, keepdims=True)
+    belongs = np.vstack([good, (1 - good) * kinds.T])
+    votes = np.stack([patterns == v for v in (BAD, GOOD, NO_OPINION)], axis=2).astype(float)
     for _ in range(rounds):
-        weight = np.stack([(1 - posterior) * counts, posterior * counts])
-        rates = np.einsum("cp,prv->crv", weight, hot) + 1.0
+        weight = belongs * counts
+        rates = np.einsum("cp,prv->crv", weight, votes) + 0.1
         rates /= rates.sum(axis=2, keepdims=True)
-        prior = (weight.sum(axis=1) + 1.0) / (counts.sum() + 2.0)
-        score = np.log(prior)[:, None] + np.einsum("prv,crv->cp", hot, np.log(rates))
-        updated = 1 / (1 + np.exp(np.clip(score[0] - score[1], -500, 500)))
-        if np.abs(updated - posterior).max() < 1e-9:
+        share = (weight.sum(axis=1) + 0.1) / (counts.sum() + 0.1 * len(weight))
+        score = np.log(share)[:, None] + np.einsum("prv,crv->cp", votes, np.log(rates))
+        updated = np.exp(score - score.max(axis=0))
+        updated /= updated.sum(axis=0)
+        updated[:, ~opposed] = np.eye(len(updated))[:, :1]
+        settled = np.abs(updated - belongs).max() < 1e-6
+        belongs = updated
+        if settled:
             break
-        posterior = updated
-    return posterior, rates
+    return belongs[0], rates
 
 
 def text_features(text: Column) -> Column:

@@ -5,13 +5,17 @@ Every function takes the session and the folder and covers the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.exactdedup import exact_duplicates
+from ledgerloom.llm.linededup import drop_repeated_lines
+from ledgerloom.llm.minhash import fingerprint_neighbours
 from ledgerloom.llm.mixing import mixture
 from ledgerloom.llm.packing import packed_documents, read_ranks
+from ledgerloom.llm.personal import KINDS, personal_data
 from ledgerloom.llm.quality import fit_quality_scorer, score_quality
+from ledgerloom.llm.repeats import remove_repeats
 from ledgerloom.llm.simhash import simhash_groups
 
 #: Weights of the sources in code point order; they start again when they run out.
@@ -52,3 +56,45 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder).select("doc_id", "text")
     scored = score_quality(docs, fit_quality_scorer(docs))
     return scored.select("doc_id", F.col("__good").alias("good"), (F.col("__good") >= 0.5).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in a passage of 50 words which an earlier document holds."""
+    cleaned = remove_repeats(_documents(spark, folder), window=50)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return cleaned.select(
+        "doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats or nearly repeats."""
+    return drop_repeated_lines(_documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they and the next are."""
+    marks = fingerprint_neighbours(_documents(spark, folder))
+    return marks.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed patterns and all spans found."""
+    found = personal_data(_documents(spark, folder))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [counted(kind) for kind in KINDS[:4]]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
