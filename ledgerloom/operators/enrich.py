@@ -61,9 +61,18 @@ def customer_order_join(customers: DataFrame, orders: DataFrame) -> DataFrame:
     customers without orders drop out.
     """
     named = with_full_name(customers.select("cid", "fname", "lname"))
-    return orders.select("oid", "cid", "oname").join(named, "cid", "inner").select(
-        "cid", "fname", "lname", "full_name", "oid", "oname"
-    )
+    return _joined_on_customer(orders, named).select("cid", "fname", "lname", "full_name", "oid", "oname")
+
+
+def _joined_on_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Inner join on ``cid`` that Spark can split for a customer with very many orders.
+
+    The customers are already grouped by ``cid``, and an ordinary join would reuse that layout,
+    which cannot be split. A null-safe one shuffles both sides anew.
+    """
+    known = customers.withColumnRenamed("cid", "_cid")
+    lines = orders.select("oid", "cid", "oname").where("cid is not null")
+    return lines.join(known, F.col("cid").eqNullSafe(F.col("_cid"))).drop("_cid")
 
 
 def with_key_count(
@@ -98,7 +107,7 @@ def customer_orders_snapshot(
     """
     counts = orders.groupBy("cid").agg(F.count("oid").alias("order_count"))
     named = with_full_name(customers.select("cid", "fname", "lname")).join(counts, "cid", "inner")
-    out = orders.select("oid", "cid", "oname").join(named, "cid", "inner").select(
+    out = _joined_on_customer(orders, named).select(
         "cid", "fname", "lname", "full_name", "oid", "oname", "order_count"
     )
     return with_processed_date(out, run_ts)

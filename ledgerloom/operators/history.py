@@ -282,8 +282,9 @@ def refresh_changed_keys(
     attributes = list(attributes)
     cols = history.columns
     ts = _ts(run_ts)
-    c = changed.select(key, F.struct(*attributes).alias("_c"))
-    j = history.join(c, key, "left")
+    # Null-safe, so that both sides are shuffled anew and a dominant key can be split.
+    c = changed.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.struct(*attributes).alias("_c"))
+    j = history.join(c, F.col(key).eqNullSafe(F.col("_k")), "left").drop("_k")
     hit = F.col("_c").isNotNull() & F.col("IsActive") & (ts > F.col("StartDate"))
     as_is = F.struct(*[F.col(x) for x in cols])
     closed = F.struct(
@@ -400,10 +401,12 @@ def violations_after_loads(
     Equal to ``history_violations(histories_after_loads(history, loads), keys)`` but linear in
     the number of versions: a version is visible from the first load at or after its start and
     active until the first load at or after its end, so it is an interval of load positions.
-    The active and closed flags, end and stamp of a snapshot follow from those intervals, which
-    leaves two checks that can fail: ``end_before_start`` (a version ending before it starts,
-    counted from the load it becomes visible) and ``two_active`` (a key whose active intervals
-    overlap, counted per load). Only violating intervals are expanded to loads.
+    The checks on one version read its stored flag, end and stamp and count it from the load that
+    made it so: ``active_with_end`` from the load of its end, ``closed_without_end``,
+    ``missing_opts`` and ``end_before_start`` from the load it becomes visible. ``two_active``
+    counts keys whose active intervals overlap, per load. Only violations are expanded to loads.
+    ``lost_version`` compares two stored histories, which one table cannot show; see
+    :func:`history_violations`.
     """
     keys = list(keys)
     loads = sorted(loads)
@@ -420,17 +423,24 @@ def violations_after_loads(
         *keys,
         position(F.col("StartDate")).alias("_from"),
         F.when(F.col("EndDate").isNull(), F.lit(n_loads + 1)).otherwise(position(F.col("EndDate"))).alias("_to"),
-        (F.col("EndDate") < F.col("StartDate")).alias("_ebs"),
+        (F.col("EndDate") < F.col("StartDate")).alias("end_before_start"),
+        (F.col("IsActive") & F.col("EndDate").isNotNull()).alias("active_with_end"),
+        (~F.coalesce("IsActive", F.lit(False)) & F.col("EndDate").isNull()).alias("closed_without_end"),
+        F.col("OpTs").isNull().alias("missing_opts"),
     ).filter(F.col("_from") <= n_loads)
 
     def load_no(pos: Column) -> Column:
         return F.element_at(numbers, pos)
 
-    ebs = (
-        spans.filter("_ebs")
-        .select(F.explode(F.sequence(F.col("_from"), F.lit(n_loads))).alias("_pos"))
+    per_version = ["active_with_end", "closed_without_end", "end_before_start", "missing_opts"]
+    since = F.when(F.col("active_with_end"), F.greatest("_from", "_to")).otherwise(F.lit(n_loads + 1))
+    broken = (
+        spans.filter(" or ".join(per_version))
+        .withColumn("_ended", since)
+        .withColumn("_pos", F.explode(F.sequence(F.col("_from"), F.lit(n_loads))))
+        .withColumn("active_with_end", F.col("active_with_end") & (F.col("_pos") >= F.col("_ended")))
         .groupBy(load_no(F.col("_pos")).alias("LoadNo"))
-        .agg(F.count(F.lit(1)).alias("end_before_start"))
+        .agg(*[F.count_if(c).alias(c) for c in per_version])
     )
     # Sweep each key's +1/-1 events over load positions; positions with two or more active
     # versions are the overlaps.
@@ -456,14 +466,14 @@ def violations_after_loads(
         .agg(F.count(F.lit(1)).alias("two_active"))
     )
     base = spark.createDataFrame([(n,) for n, _ in loads], "LoadNo int")
-    wide = base.join(ebs, "LoadNo", "left").join(overlaps, "LoadNo", "left")
+    wide = base.join(broken, "LoadNo", "left").join(overlaps, "LoadNo", "left")
     checks = ["active_with_end", "closed_without_end", "end_before_start", "missing_opts", "two_active", "lost_version"]
     stacked = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(c).alias("check"),
-                    (F.coalesce(F.col(c), F.lit(0)) if c in ("end_before_start", "two_active") else F.lit(0))
+                    (F.lit(0) if c == "lost_version" else F.coalesce(F.col(c), F.lit(0)))
                     .cast("bigint")
                     .alias("violations"),
                 )

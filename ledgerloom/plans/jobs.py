@@ -20,13 +20,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerloom.functions.csvfields import CSV_DIALECT
 from ledgerloom.functions.text import any_null
 from ledgerloom.operators.enrich import customer_orders_snapshot, utc_date, with_process_time
 from ledgerloom.operators.history import (
@@ -50,8 +53,8 @@ from ledgerloom.operators.upsert import upsert
 from ledgerloom.plans.loads import SUMMARY_KEY
 from ledgerloom.sinks import (
     append_rejects,
+    overwrite_partition,
     read_rejects,
-    overwrite_partitions,
     publish_table,
     register_table,
     table_location,
@@ -99,6 +102,14 @@ class RejectRateExceeded(RuntimeError):
     pass
 
 
+def _read_feed(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
+    """A feed in any format. Headered CSV is read with ``schema``; its header must match."""
+    if fmt != "csv":
+        return read_format(spark, path, fmt)
+    reader = spark.read.schema(schema).options(**CSV_DIALECT).option("header", "true")
+    return reader.option("enforceSchema", "false").csv(path)
+
+
 def customer_orders_job(
     spark: SparkSession,
     customers_path: str,
@@ -116,13 +127,13 @@ def customer_orders_job(
     Rejected rows (the exact complement of each validity rule, before dedup) are appended as
     CSV under ``<reject_path>/<entity>/run_date=...`` when there are any. The result is
     written as Parquet partitioned by ``processed_date``, replacing only that date's
-    partition. With ``max_error_pct`` set, the run fails after writing its reject log when an
+    partition, which is empty when nothing joins. ``fmt`` may be headered CSV. With ``max_error_pct`` set, the run fails after writing its reject log when an
     entity's reject share exceeds it. ``validate`` and ``dedup`` switch those steps off.
     """
     report = JobReport("customer_orders")
     run_date = utc_date(run_ts)
-    customers = lowercase_columns(read_format(spark, customers_path, fmt))
-    orders = lowercase_columns(read_format(spark, orders_path, fmt))
+    customers = lowercase_columns(_read_feed(spark, customers_path, fmt, PERSON_SCHEMA))
+    orders = lowercase_columns(_read_feed(spark, orders_path, fmt, PERSON_ORDER_SCHEMA))
     feeds = {
         "customers": (customers, person_rule() if validate else F.lit(True), "cid"),
         "orders": (orders, order_rule() if validate else F.lit(True), "oid"),
@@ -130,11 +141,13 @@ def customer_orders_job(
     kept = {}
     for entity, (df, rule, key) in feeds.items():
         flagged = df.withColumn("_ok", F.coalesce(rule, F.lit(False)))
+        valid_rows = F.count_distinct(F.when(F.col("_ok"), F.col(key))) if dedup else F.count_if("_ok")
         stats = flagged.agg(
-            F.count(F.lit(1)).alias("read"), F.count_if(~F.col("_ok")).alias("rejected")
+            F.count(F.lit(1)).alias("read"), F.count_if(~F.col("_ok")).alias("rejected"), valid_rows.alias("kept")
         ).collect()[0]
         report.counts[f"{entity}_read"] = stats["read"]
         report.counts[f"{entity}_rejected"] = stats["rejected"]
+        report.counts[f"{entity}_kept"] = stats["kept"]
         if stats["rejected"]:
             append_rejects(
                 flagged.filter(~F.col("_ok")).drop("_ok"), reject_path, entity, run_date, _run_id(run_ts)
@@ -148,17 +161,13 @@ def customer_orders_job(
                 raise RejectRateExceeded(
                     f"{entity}: {rej} of {read} rows rejected, above {max_error_pct}%"
                 )
-    kept_obs = Observation("kept")
-    joined_obs = Observation("joined")
-    cust = kept["customers"]
-    ords = kept["orders"].observe(kept_obs, F.count(F.lit(1)).alias("orders_kept"))
-    result = customer_orders_snapshot(cust, ords, run_ts).observe(
-        joined_obs, F.count(F.lit(1)).alias("joined")
-    )
-    overwrite_partitions(result, output_path, ["processed_date"])
-    report.counts.update(kept_obs.get)
-    report.counts.update(joined_obs.get)
-    report.counts["written"] = report.counts["joined"]
+    joined = Observation("joined")
+    result = customer_orders_snapshot(kept["customers"], kept["orders"], run_ts).observe(joined, F.count(F.lit(1)).alias("joined"))
+    overwrite_partition(result, output_path, "processed_date", run_date)
+    written = spark.read.parquet(f"{output_path.rstrip('/')}/processed_date={run_date}").count()
+    # Spark skips the join, and with it the observation, once one side turns out to be empty.
+    report.counts["joined"] = joined.get["joined"] if written else 0
+    report.counts["written"] = written
     report.outputs = {"snapshot": output_path, "rejects": reject_path}
     log.info("customer_orders %s: %s", run_date, report.counts)
     return report
@@ -307,7 +316,7 @@ def history_load_job(
         f"{quarantine_root.rstrip('/')}/LoadNo={load_no}",
         "overwrite",
     )
-    read_from = _latest_version(spark, db, base)
+    read_from = _published_version(spark, db, base)
     previous = spark.table(f"{db}.{read_from}") if read_from else None
     merged = merge_load(previous, incoming, SUMMARY_KEY, run_ts)
     version = f"{base}__v{_run_id(run_ts).lower()}_{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
@@ -334,25 +343,23 @@ def history_load_job(
         if not lost.isEmpty():
             bad.append(("lost_version", "some"))
     if bad:
+        spark.sql(f"DROP TABLE `{db}`.`{version}`")
         raise RuntimeError(f"history after load {load_no} breaks invariants: {bad}")
-    # One writer at a time: publish only if no other version appeared since this run read.
-    newer = [v for v in _versions(spark, db, base) if v != version and (read_from is None or v > read_from)]
-    if newer:
-        raise RuntimeError(f"{table_name} got version {newer} from another run; load {load_no} not published")
+    # One writer at a time: publish only if the name still shows the version this run read.
+    shown = _published_version(spark, db, base)
+    if shown != read_from:
+        raise RuntimeError(f"{table_name} got version {shown} from another run; load {load_no} not published")
     spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{base}` AS SELECT * FROM `{db}`.`{version}`")
     report.outputs = {"history": path, "table": f"{db}.{version}"}
     return report
 
 
-def _versions(spark: SparkSession, db: str, base: str) -> list[str]:
-    prefix = f"{base}__v".lower()
-    return sorted(t.name for t in spark.catalog.listTables(db) if t.name.lower().startswith(prefix))
-
-
-def _latest_version(spark: SparkSession, db: str, base: str) -> str | None:
-    """The newest stored history version (names sort by run time, then write time)."""
-    versions = _versions(spark, db, base)
-    return versions[-1] if versions else None
+def _published_version(spark: SparkSession, db: str, base: str) -> str | None:
+    """The stored history version that the published name shows; None before the first load."""
+    if not spark.catalog.tableExists(f"{db}.{base}"):
+        return None
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{base}`").collect()}
+    return re.search(rf"{re.escape(base)}__v\w+", about["View Text"], re.IGNORECASE)[0]
 
 
 def customer_refresh_job(

@@ -12,6 +12,7 @@ load), ``people`` and ``person_orders`` (id-keyed feeds) and ``landed_lines`` (r
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from ledgerloom.plans.loads import (
     unique_keys_per_load,
 )
 from ledgerloom.session import cut_lineage, work_dir
-from ledgerloom.sinks import publish_table, read_csv, write_csv
+from ledgerloom.sinks import publish_table, read_back, read_csv, write_csv, write_format
 from ledgerloom.sources import landed
 from ledgerloom.sources.tables import (
     CUSTOMER_COLUMNS,
@@ -48,6 +49,8 @@ DEFAULT_RUN_TS = dt.datetime(2025, 3, 1, 2, 0, tzinfo=UTC)
 # Instants at which the history is shown as it stood.
 HISTORY_AS_OF_TS = dt.datetime(2025, 4, 1, 2, 0, tzinfo=UTC)
 SPEND_AS_OF_TS = dt.datetime(2025, 5, 15, 0, 0, tzinfo=UTC)
+# Time of the run that maps the order table.
+MAPPING_RUN_TS = dt.datetime(2025, 7, 1, 2, 0, tzinfo=UTC)
 DEFAULT_LOAD = 1
 CATALOG_DATABASE = "curated"
 
@@ -330,6 +333,29 @@ def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv(spark, path, table.schema)
 
 
+def format_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-line table written in each storage format and read back from all of them."""
+    table = read_table(spark, folder, "order_lines")
+    read = []
+    for fmt in ("parquet", "csv", "json", "orc"):
+        path = work_dir(spark, f"format-{fmt}")
+        write_format(table, path, fmt, "overwrite")
+        read.append(read_back(spark, path, table.schema, fmt).select(F.lit(fmt).alias("format"), *table.columns))
+    return reduce(DataFrame.unionAll, read)
+
+
+# Target columns by position: name, and source column or None for the time of the run.
+ORDER_TABLE_MAPPING = [(c, c) for c in ORDER_COLUMNS] + [("PROCESS_DATE", None)]
+
+
+def column_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """The order table built from its column mapping, with the time of the run added."""
+    orders = enrich.map_columns(read_table(spark, folder, "order_lines"), [(s, t) for t, s in ORDER_TABLE_MAPPING if s])
+    for name in (t for t, s in ORDER_TABLE_MAPPING if s is None):
+        orders = enrich.with_process_time(orders, MAPPING_RUN_TS, name)
+    return orders.select(*[t for t, _ in ORDER_TABLE_MAPPING])
+
+
 def catalog_register(spark: SparkSession, folder: str) -> DataFrame:
     """The order-line table published as a named catalog table and read back by name."""
     db = ensure_database(spark)
@@ -598,6 +624,11 @@ def customer_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
     return spend.daily_spend_by_name(_active(spark, folder))
 
 
+def region_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend per region and order date over the active history; the region is the version's own."""
+    return spend.spend_by(_active(spark, folder), ["Region", "Date"])
+
+
 def customer_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Spend per customer name and calendar month over the active history."""
     return spend.monthly_spend_by_name(_active(spark, folder))

@@ -2,8 +2,8 @@
 
 Jobs that publish files or cut lineage need a folder every executor can reach. The cluster
 names it in ``spark.checkpoint.dir``; when that is unset, the session's warehouse folder
-(``spark.sql.warehouse.dir``, where Spark keeps managed tables) is used instead. Neither helper
-ever falls back to a machine-local temporary folder.
+(``spark.sql.warehouse.dir``, where Spark keeps managed tables) is used instead. On a cluster that
+folder must not be a local one, which only one machine sees; in a ``local[n]`` session it may.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
     if path:
         return path
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    on_cluster = not spark.sparkContext.master.startswith("local")
+    if warehouse and on_cluster and (warehouse.startswith("file:") or ":" not in warehouse):
+        raise RuntimeError(f"{warehouse} is a local folder; set spark.checkpoint.dir to one that every executor can reach")
     if warehouse:
         return f"{warehouse.rstrip('/')}/_ledgerloom"
     raise RuntimeError(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ledgerloom.sources.csvfiles import CSV_EXACT
 
@@ -32,6 +32,19 @@ def write_parquet(
     w.parquet(path)
 
 
+# What keeps values exact in formats that hold text only.
+FORMAT_OPTIONS: dict[str, dict[str, str]] = {
+    "csv": CSV_EXACT,
+    "json": {"timestampFormat": CSV_EXACT["timestampFormat"]},
+}
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read what :func:`write_format` wrote, with the table's own schema."""
+    df = spark.read.format(fmt).schema(schema).options(**FORMAT_OPTIONS.get(fmt, {})).load(path)
+    return unescape_texts(df) if fmt == "csv" else df
+
+
 def write_format(
     df: DataFrame,
     path: str,
@@ -40,7 +53,11 @@ def write_format(
     partition_by: Sequence[str] | None = None,
     **options: str,
 ) -> None:
-    """Write any Spark format by name; failures raise."""
+    """Write any Spark format by name; failures raise. CSV and JSON are written so that
+    :func:`read_back` returns every value unchanged."""
+    if fmt == "csv":
+        df = escape_texts(df)
+    options = FORMAT_OPTIONS.get(fmt, {}) | options
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     w = df.write.format(fmt).mode(mode).options(**options)
@@ -49,25 +66,42 @@ def write_format(
     w.save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay as they are."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def overwrite_partition(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Replace the partition ``column=value`` of a Parquet table by ``df``, also when ``df`` is
+    empty; other partitions stay as they are. ``df`` holds rows of that partition only."""
+    df.drop(column).write.mode("overwrite").option("compression", "snappy").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
+# A CSV record ends at a line break and NULL is written as \\N, so backslashes and line breaks in
+# texts are written as these pairs.
+CSV_PAIRS = [("\\", "\\b"), ("\n", "\\n"), ("\r", "\\r")]
+
+
+def _texts_replaced(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+    for old, new in pairs:
+        df = df.withColumns({c: F.replace(F.col(f"`{c}`"), F.lit(old), F.lit(new)) for c in texts})
+    return df
+
+
+def escape_texts(df: DataFrame) -> DataFrame:
+    """Texts as exact CSV holds them."""
+    return _texts_replaced(df, CSV_PAIRS)
+
+
+def unescape_texts(df: DataFrame) -> DataFrame:
+    """Undo :func:`escape_texts`."""
+    return _texts_replaced(df, [(new, old) for old, new in reversed(CSV_PAIRS)])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headered CSV that keeps spaces, quotes, commas, empty strings and NULLs apart."""
-    df.write.mode(mode).options(**CSV_EXACT).csv(path)
+    """Headered CSV that keeps every text, empty strings and NULLs apart."""
+    escape_texts(df).write.mode(mode).options(**CSV_EXACT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote, with the table's own schema."""
-    return spark.read.schema(schema).options(**CSV_EXACT).csv(path)
+    return unescape_texts(spark.read.schema(schema).options(**CSV_EXACT).csv(path))
 
 
 def append_rejects(
@@ -82,7 +116,7 @@ def append_rejects(
     """
     if rejects.isEmpty():
         return
-    out = rejects.withColumn("run_date", F.lit(run_date))
+    out = escape_texts(rejects).withColumn("run_date", F.lit(run_date))
     parts = ["run_date"]
     writer_mode = "append"
     if run_id is not None:
@@ -103,7 +137,7 @@ def read_rejects(spark: SparkSession, root: str, entity: str, schema: StructType
     full = StructType(list(schema.fields) + [StructField("run_date", DateType())])
     logged = spark.read.options(**CSV_EXACT).option("recursiveFileLookup", "false")
     df = logged.schema(full).csv(f"{root.rstrip('/')}/{entity}")
-    return df.select(*full.fieldNames())
+    return unescape_texts(df.select(*full.fieldNames()))
 
 
 def _split_name(name: str) -> tuple[str, str]:

@@ -91,15 +91,6 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_csv_exact(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headered CSV that :func:`read_csv_exact` reads back unchanged."""
-    df.write.mode(mode).options(**CSV_EXACT).csv(path)
-
-
-def read_csv_exact(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_EXACT).csv(path)
-
-
 def require_columns(df: DataFrame, columns: Sequence[str], source: str = "source") -> DataFrame:
     """Fail unless ``df`` has all ``columns``; the message names what was expected."""
     missing = [c for c in columns if c not in df.columns]

@@ -130,3 +130,18 @@ def test_linear_invariant_check_finds_violations(spark):
     got = {(r.LoadNo, r.check): r.violations for r in history.violations_after_loads(h, ["k"], loads).collect()}
     assert got[(1, "two_active")] == 0 and got[(2, "two_active")] == 1
     assert got[(1, "end_before_start")] == 1 and got[(2, "end_before_start")] == 1
+
+
+def test_invariant_checks_read_the_stored_values(spark):
+    base = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    day = dt.timedelta(days=1)
+    # Made-up broken history for the test: one fault in each row.
+    h = spark.createDataFrame(
+        [("K1", base, base + 30 * day, True, base), ("K2", base, None, False, base), ("K3", base, None, True, None)],
+        "k string, StartDate timestamp, EndDate timestamp, IsActive boolean, OpTs timestamp",
+    )
+    loads = [(1, base + 20 * day), (2, base + 50 * day)]
+    got = {(r.LoadNo, r.check): r.violations for r in history.violations_after_loads(h, ["k"], loads).collect()}
+    assert [got[n, "active_with_end"] for n in (1, 2)] == [0, 1]
+    assert [got[n, "closed_without_end"] for n in (1, 2)] == [1, 1]
+    assert [got[n, "missing_opts"] for n in (1, 2)] == [1, 1]

@@ -205,3 +205,19 @@ def test_write_format_by_name(spark):
         sinks.write_format(df, path, fmt, partition_by=["part"] if fmt == "parquet" else None)
         back = read_format(spark, path, fmt).select("id", "v", "part")
         assert rows_of(back) == rows_of(df)
+
+
+def test_exact_csv_keeps_line_breaks_backslashes_and_the_null_text(spark, tmp_path):
+    rows = [(1, "two\nlines"), (2, "\\N"), (3, None), (4, ""), (5, "a\\nb\\b\r\\"), (6, ' "q", ')]
+    source = spark.createDataFrame(rows, "id int, text string")
+    for fmt in ("csv", "json"):
+        sinks.write_format(source, str(tmp_path / fmt), fmt)
+        assert sorted(map(tuple, sinks.read_back(spark, str(tmp_path / fmt), source.schema, fmt).collect())) == rows
+
+
+def test_fields_of_a_very_long_line_are_counted(spark):
+    from ledgerloom.functions.csvfields import csv_field_count
+
+    line = 'a,"' + 'x\\"y,' * 30_000 + '",c'
+    df = spark.createDataFrame([(line,), ('"a\\\\",b',)], "line string")
+    assert [r.n for r in df.select(csv_field_count("line").alias("n")).collect()] == [3, 2]
