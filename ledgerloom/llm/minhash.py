@@ -9,6 +9,7 @@ cases, which the likeness takes off again.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,12 +80,15 @@ def edited_text(text: str, following: str) -> str:
     return text[: len(text) - quarter] + following[:quarter]
 
 
-def fingerprint_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def fingerprint_neighbours(
+    docs: DataFrame, with_text: bool = True, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Fingerprint every document, its edited text, and compare both with the next document.
 
     Columns: ``doc_id``, ``n_chars``, ``fingerprint``, ``edited_text``, ``edited_fingerprint``,
     ``near_edited``, ``near_next``. Documents follow each other by id, NULL ids last, equal ids by
-    text; after the last comes the first. A NULL text counts as empty.
+    text; after the last comes the first. A NULL text counts as empty. Without ``with_text`` the
+    edited text is given by its SHA-256 only, as ``edited_sha256``, and takes no space on the way.
 
     The documents are sorted in ranges, one per task. A task holds one document at a time besides
     its batch; the last of each range meets the first of the next in a second, small step.
@@ -94,17 +98,20 @@ def fingerprint_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = source.repartitionByRange(ranges, *place).sortWithinPartitions(*place).withColumn("part", F.spark_partition_id())
     id_type = source.schema["doc_id"].dataType.simpleString()
+    edited_col = "edited_text" if with_text else "edited_sha256"
     result = (
-        f"doc_id {id_type}, n_chars long, fingerprint string, edited_text string, edited_fingerprint string, "
+        f"doc_id {id_type}, n_chars long, fingerprint binary, {edited_col} string, edited_fingerprint binary, "
         "near_edited double, near_next double"
     )
 
     def compared(doc_id: object, text: str, mark: str, following: str, next_mark: str, order: np.ndarray) -> tuple:
         edited = edited_text(text, following)
         edited_mark = fingerprint(edited, order)
-        return doc_id, len(text), mark, edited, edited_mark, likeness(mark, edited_mark), likeness(mark, next_mark)
+        near = likeness(mark, edited_mark), likeness(mark, next_mark)
+        shown = edited if with_text else hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
+        return doc_id, len(text), bytes.fromhex(mark), shown, bytes.fromhex(edited_mark), *near
 
-    names = ["doc_id", "n_chars", "fingerprint", "edited_text", "edited_fingerprint", "near_edited", "near_next"]
+    names = ["doc_id", "n_chars", "fingerprint", edited_col, "edited_fingerprint", "near_edited", "near_next"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         order, last, part = borrowing_order(), None, None
@@ -139,4 +146,5 @@ def fingerprint_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: st
             yield pd.DataFrame(out, columns=names)
 
     closed = ends.join(heads, "next").select("doc_id", "last_text", "following").mapInPandas(close, result)
-    return table.where("part is null").select(*names).unionByName(closed)
+    marks = table.where("part is null").select(*names).unionByName(closed)
+    return marks.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})

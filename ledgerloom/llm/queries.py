@@ -74,11 +74,11 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they and the next are."""
-    marks = fingerprint_neighbours(_documents(spark, folder))
+    marks = fingerprint_neighbours(_documents(spark, folder), with_text=False)
     return marks.select(
         "doc_id",
         "n_chars",
-        F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+        "edited_sha256",
         "fingerprint",
         "edited_fingerprint",
         "near_edited",
