@@ -51,15 +51,17 @@ def fingerprint(text: str | None, order: np.ndarray) -> str:
         return ""
     bins = (hashes >> np.uint64(55)).astype(np.int64)
     first = np.r_[True, bins[1:] != bins[:-1]]
-    values, filled = np.zeros(BINS, np.uint8), np.zeros(BINS, bool)
-    values[bins[first]] = (hashes[first] & np.uint64(15)).astype(np.uint8)
+    least, filled = np.zeros(BINS, np.uint64), np.zeros(BINS, bool)
+    least[bins[first]] = hashes[first]
     filled[bins[first]] = True
     empty, width = np.flatnonzero(~filled), 16
     while len(empty):
         asked = filled[order[empty, :width]]
         found = asked.any(axis=1)
-        values[empty[found]] = values[order[empty[found], asked[found].argmax(axis=1)]]
+        least[empty[found]] = least[order[empty[found], asked[found].argmax(axis=1)]]
         empty, width = empty[~found], BINS
+    # The bits depend on the bin too: else short texts, which fill few bins, agree by chance in all.
+    values = (((least ^ np.arange(BINS, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(60)).astype(np.uint8)
     return np.packbits(np.unpackbits(values[:, None], axis=1)[:, 4:]).tobytes().hex()
 
 
