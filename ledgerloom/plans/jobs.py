@@ -2,7 +2,7 @@
 
 * :func:`customer_orders_job` validates the id-keyed customer and order feeds, quarantines
   rejects, joins, adds full name and order count and publishes a dated snapshot.
-* :func:`curation_job` cleans one delivered load, upserts customers and orders into keyed
+* :func:`curation_job` reads and cleans one delivered load, upserts customers and orders into keyed
   tables with history columns and publishes per-order spend.
 * :func:`ingest_job` checks, cleans, stamps and publishes one delivered load as a named table.
 * :func:`history_load_job` merges one load into the type 2 order-summary history.
@@ -51,23 +51,33 @@ from ledgerloom.operators.quality import (
 from ledgerloom.operators.spend import daily_spend_by_name, order_spend, spend_violations
 from ledgerloom.operators.upsert import upsert
 from ledgerloom.plans.loads import SUMMARY_KEY
+from ledgerloom.session import work_dir
 from ledgerloom.sinks import (
     append_rejects,
     overwrite_partition,
     read_rejects,
     publish_table,
     register_table,
-    table_location,
     write_parquet,
 )
 from ledgerloom.sources.csvfiles import require_columns, require_rows
+from ledgerloom.sources.landed import (
+    accepted_order_lines,
+    file_verdicts,
+    parse_landed_orders,
+    quarantine_order_lines,
+    require_ok_files,
+)
 from ledgerloom.sources.tables import (
     CUSTOMER_COLUMNS,
+    CUSTOMER_SCHEMA,
     ORDER_COLUMNS,
+    ORDER_SCHEMA,
     PERSON_ORDER_SCHEMA,
     PERSON_SCHEMA,
     lowercase_columns,
     read_format,
+    read_if_written,
 )
 
 log = logging.getLogger("ledgerloom.jobs")
@@ -90,8 +100,10 @@ def _run_id(run_ts: dt.datetime) -> str:
     return run_ts.strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def _version_path(root: str, run_ts: dt.datetime) -> str:
-    return f"{root.rstrip('/')}/run={run_ts.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+def _version_path(root: str) -> str:
+    """A new version folder; names sort by the time of writing, whatever load a run covers."""
+    written = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/version=v{written}-{uuid.uuid4().hex[:8]}"
 
 
 # ---------------------------------------------------------------------------------------------
@@ -177,7 +189,44 @@ def customer_orders_job(
 # Curation of one delivered load into keyed tables
 
 
+def read_curated(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest version of a curated table kept by :func:`curation_job`; None before the first."""
+    versions = read_if_written(spark, root)
+    if versions is None:
+        return None
+    latest = versions.agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{root.rstrip('/')}/version={latest}")
+
+
 def curation_job(
+    spark: SparkSession,
+    job_name: str,
+    customers_path: str,
+    orders_path: str,
+    curated_customers_path: str,
+    curated_orders_path: str,
+    spend_path: str,
+    run_ts: dt.datetime,
+    fmt: str = "parquet",
+    load_no: int | None = None,
+) -> JobReport:
+    """Curate one load from files: read both feeds, upsert them into the standing tables at the
+    curated paths and overwrite the per-order spend table.
+
+    ``fmt`` is the format of the feeds, which may be headered CSV. With ``load_no`` only rows with that ``LoadNo`` are taken,
+    for feeds that keep all their loads. See :func:`curate_load` for the steps and
+    :func:`read_curated` for reading the result.
+    """
+    feeds = [_read_feed(spark, customers_path, fmt, CUSTOMER_SCHEMA), _read_feed(spark, orders_path, fmt, ORDER_SCHEMA)]
+    if load_no is not None:
+        feeds = [feed.filter(F.col("LoadNo") == load_no) for feed in feeds]
+    return curate_load(
+        spark, job_name, *feeds, curated_customers_path, curated_orders_path, spend_path, run_ts,
+        read_curated(spark, curated_customers_path), read_curated(spark, curated_orders_path),
+    )
+
+
+def curate_load(
     spark: SparkSession,
     job_name: str,
     customers: DataFrame,
@@ -215,14 +264,14 @@ def curation_job(
     )
     new_c = upsert(previous_customers, stamp_history(c_clean, run_ts), ["CustId"])
     new_o = upsert(previous_orders, stamp_history(o_clean, run_ts), ["OrderId"])
-    c_path = _version_path(curated_customers_path, run_ts)
-    o_path = _version_path(curated_orders_path, run_ts)
+    c_path = _version_path(curated_customers_path)
+    o_path = _version_path(curated_orders_path)
     if database is None:
         write_parquet(new_c, c_path)
         write_parquet(new_o, o_path)
     else:
         n_buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-        stamp = c_path.rsplit("/", 1)[-1].replace("run=", "").replace("-", "_").lower()
+        stamp = c_path.rsplit("/", 1)[-1].replace("version=v", "").replace("-", "_").lower()
         for df, key, path, name in (
             (new_c, "CustId", c_path, "curated_customers"),
             (new_o, "OrderId", o_path, "curated_orders"),
@@ -274,6 +323,16 @@ def ingest_job(
     return report
 
 
+def ingest_landed_orders(
+    spark: SparkSession, lines: DataFrame, paths: list[str], run_ts: dt.datetime, table_name: str, path: str
+) -> JobReport:
+    """Ingest the landed order files ``paths`` (see :func:`ingest_job`). A file with a wrong header
+    or without rows fails the job before anything is written; the message names it."""
+    chosen = lines.filter(F.col("path").isin(paths))
+    require_ok_files(file_verdicts(chosen))
+    return ingest_job(spark, parse_landed_orders(chosen), ORDER_COLUMNS, run_ts, table_name, path)
+
+
 # ---------------------------------------------------------------------------------------------
 # Type 2 order-summary history, one load per run
 
@@ -310,7 +369,11 @@ def history_load_job(
     summary = ords.join(cust, "CustId", "inner").select(
         "CustId", "Name", "EmailId", "Region", "OrderId", "ItemName", "PricePerUnit", "Qty", "Date"
     )
-    incoming, repeated = repeated_keys(summary, SUMMARY_KEY)
+    # Stored once for the quarantine and the merge. Read from files, the summary is shuffled by the
+    # whole version key to find repeats, so a customer with very many lines does not fill one task.
+    summary_path = work_dir(spark, "load-summary")
+    write_parquet(summary, summary_path)
+    incoming, repeated = repeated_keys(spark.read.schema(summary.schema).parquet(summary_path), SUMMARY_KEY)
     write_parquet(
         repeated.withColumn("LoadNo", F.lit(load_no)),
         f"{quarantine_root.rstrip('/')}/LoadNo={load_no}",
@@ -440,7 +503,9 @@ def read_reject_log(spark: SparkSession, root: str) -> DataFrame:
         try:
             df = read_rejects(spark, root, entity, schema)
             df.schema  # resolves the path; a log that was never written is skipped
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
         parts.append(df.withColumn("entity", F.lit(entity)))
     if not parts:
@@ -462,8 +527,6 @@ def landed_orders_job(lines: DataFrame, parsed_path: str, quarantine_path: str)
     """Parse the first delivery of every landed order file into the typed order layout and
     write the lines that cannot be bound (wrong field count, bad price or quantity text) with
     their reasons and raw text beside the parsed rows."""
-    from ledgerloom.sources.landed import accepted_order_lines, quarantine_order_lines
-
     report = JobReport("landed_orders")
     parsed_obs, quarantine_obs = Observation("parsed"), Observation("quarantined")
     write_parquet(

@@ -408,19 +408,18 @@ def customer_lifetime_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def curation_job(spark: SparkSession, folder: str, load: int = DEFAULT_LOAD) -> DataFrame:
     """Run the curation job on one delivered load and return the published per-order spend."""
-    t = _tables(spark, folder)
-    cust = t("cust_snapshots").filter(F.col("LoadNo") == load)
-    orders = t("order_lines").filter(F.col("LoadNo") == load)
+    root = folder.rstrip("/")
     out = work_dir(spark, "curation")
     report = jobs.curation_job(
         spark,
         f"curation-load-{load}",
-        cust,
-        orders,
+        f"{root}/cust_snapshots.parquet",
+        f"{root}/order_lines.parquet",
         f"{out}/customers",
         f"{out}/orders",
         f"{out}/spend",
-        load_time(orders, load),
+        load_time(read_table(spark, folder, "order_lines").filter(F.col("LoadNo") == load), load),
+        load_no=load,
     )
     return spark.read.parquet(report.outputs["spend"])
 

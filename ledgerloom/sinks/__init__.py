@@ -182,14 +182,6 @@ def register_table(
     return spark.table(f"{db}.{table}")
 
 
-def table_location(spark: SparkSession, name: str) -> str | None:
-    """Where the catalog table ``name`` keeps its files, or None when there is no such table."""
-    if not spark.catalog.tableExists(name):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"] if rows else None
-
-
 def publish_table(
     df: DataFrame,
     name: str,

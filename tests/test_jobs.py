@@ -113,6 +113,23 @@ def test_ingest_job_checks_source(spark):
         jobs.ingest_job(spark, good, cols, ts, "missing_db.customers", work_dir(spark, "c"))
 
 
+def test_bad_landed_file_is_refused_by_name(spark):
+    ensure_database(spark, "jobtest")
+    ts = dt.datetime(2025, 2, 1, 2, tzinfo=UTC)
+    header = "OrderId,ItemName,PricePerUnit,Qty,Date,CustId"
+    lines = spark.createDataFrame(
+        [("landing/orders/a.csv", 1, header, ts), ("landing/orders/a.csv", 2, "O1,pen,1.50,2,2025-01-01,C1", ts),
+         ("landing/orders/b.csv", 1, header.lower(), ts), ("landing/orders/b.csv", 2, "O2,ink,1.00,1,2025-01-01,C1", ts)],
+        "path string, line_no int, line string, arrived_at timestamp",
+    )
+    good, bad = "landing/orders/a.csv", "landing/orders/b.csv"
+    report = jobs.ingest_landed_orders(spark, lines, [good], ts, "jobtest.landed", work_dir(spark, "landed"))
+    assert report.counts["rows_kept"] == 1
+    with pytest.raises(ValueError, match="1 landed files.*b.csv: bad_header"):
+        jobs.ingest_landed_orders(spark, lines, [good, bad], ts, "jobtest.landed", work_dir(spark, "landed"))
+    assert [r.OrderId for r in spark.table("jobtest.landed").collect()] == ["O1"]
+
+
 def test_curation_job(spark):
     cust = spark.createDataFrame(
         [("C001", "a", "e", "N"), ("C002", "Null", "e", "N"), ("C001", "a", "e", "N")],
@@ -124,7 +141,7 @@ def test_curation_job(spark):
         "OrderId string, ItemName string, PricePerUnit decimal(10,2), Qty int, Date string, CustId string",
     )
     out = work_dir(spark, "curation")
-    report = jobs.curation_job(
+    report = jobs.curate_load(
         spark, "t", cust, orders, f"{out}/c", f"{out}/o", f"{out}/spend", dt.datetime(2025, 2, 1, tzinfo=UTC)
     )
     spend = spark.read.parquet(report.outputs["spend"]).collect()
@@ -165,14 +182,12 @@ def test_curation_over_six_loads_equals_bulk_upsert(spark, data_root):
     folder = f"{data_root}/sf0.001"
     snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
     out = work_dir(spark, "curation-loads")
-    prev_c = prev_o = None
     for n, ts in load_times(lines):
-        report = jobs.curation_job(
-            spark, f"load-{n}", snap.filter(F.col("LoadNo") == n), lines.filter(F.col("LoadNo") == n),
-            f"{out}/c", f"{out}/o", f"{out}/spend", ts, prev_c, prev_o,
+        jobs.curation_job(
+            spark, f"load-{n}", f"{folder}/cust_snapshots.parquet", f"{folder}/order_lines.parquet",
+            f"{out}/c", f"{out}/o", f"{out}/spend", ts, load_no=n,
         )
-        prev_c = spark.read.parquet(report.outputs["customers"])
-        prev_o = spark.read.parquet(report.outputs["orders"])
+    prev_c, prev_o = jobs.read_curated(spark, f"{out}/c"), jobs.read_curated(spark, f"{out}/o")
     assert rows_of(prev_c) == rows_of(queries.customer_upsert(spark, folder))
     assert rows_of(prev_o) == rows_of(queries.order_upsert_by_order(spark, folder))
 
@@ -214,7 +229,7 @@ def test_curation_with_bucketed_tables(spark, data_root):
     out = work_dir(spark, "curation-bucketed")
     prev_c = prev_o = None
     for n, ts in load_times(lines):
-        report = jobs.curation_job(
+        report = jobs.curate_load(
             spark, f"load-{n}", snap.filter(F.col("LoadNo") == n), lines.filter(F.col("LoadNo") == n),
             f"{out}/c", f"{out}/o", f"{out}/spend", ts, prev_c, prev_o, database="curbkt",
         )
