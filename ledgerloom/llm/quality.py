@@ -88,13 +88,14 @@ def text_features(text: Column) -> Column:
 
 
 def fit_quality_scorer(
-    docs: DataFrame, text_col: str = "text", train_rows: int = 20_000, buckets: int = 1 << 14
+    docs: DataFrame, text_col: str = "text", train_rows: int = 20_000, buckets: int = 1 << 14, id_col: str = "doc_id"
 ) -> PipelineModel | None:
     """Train the scorer on the posterior labels of about ``train_rows`` documents at most.
 
     The rules vote on every document and the label model sees all votes; only the linear scorer
-    is fitted on a bounded sample, taken by a hash of the text. Without both good and bad
-    documents among the labels there is nothing to learn and the result is None.
+    is fitted on a bounded sample, taken by a hash of id and text: a text with very many copies
+    has its share of the sample and no more. Without both good and bad documents among the labels
+    there is nothing to learn and the result is None.
     """
     votes = labeller_votes(F.col(text_col))
     voted = docs.select(F.struct(*[v.cast("int").alias(k) for k, v in votes.items()]).alias("votes"))
@@ -109,7 +110,7 @@ def fit_quality_scorer(
     share = min(1.0, train_rows / counts.sum())
     labels = F.create_map(*[F.lit(x) for p, v in zip(patterns, posterior, strict=True) for x in ("".join(map(str, p)), float(v))])
     sample = (
-        docs.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(share * 1_000_000))
+        docs.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(1_000_000)) < int(share * 1_000_000))
         .withColumn("good", labels[F.concat(*[v.cast("string") for v in votes.values()])])
         .select(
             text_features(F.col(text_col)).alias("shapes"),

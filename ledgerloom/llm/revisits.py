@@ -82,7 +82,8 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame
     ``record_id``, ``url``, ``fetched_at``, ``state``, ``base_id``, ``headers``, ``body``. The
     state is ``resolved``, ``changed`` (the validators differ; no body is given) or ``unknown``
     (no earlier response, or no URL or time). Of responses at one time the one with the smallest
-    id counts; one at the very time of the revisit is not earlier.
+    id counts; one at the very time of the revisit is not earlier. A full response stored more than
+    once under its id counts once; of different contents the first in sorted order does.
     """
     points = records.where(F.col("status").isin(200, 304)).select(
         canonical_url(F.col("url")).alias("page"),
@@ -120,9 +121,14 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame
         "left",
     ).drop("_page", "_at")
     bases = records.where("status = 200").select(F.col("record_id").alias("_id"), F.col("headers").alias("old"), F.col("body").alias("page"))
-    joined = matched.join(bases, F.col("base_id") == F.col("_id"), "left")
+    # Only where ids do repeat are the bodies grouped, which moves them once more.
+    if not bases.groupBy("_id").count().where("count > 1").isEmpty():
+        bases = bases.groupBy("_id").agg(F.min(F.struct("old", "page")).alias("_first")).select("_id", "_first.*")
+    # Null-safe, so that both sides are shuffled anew and a response with very many revisits can be split.
+    bases = bases.where("_id is not null").withColumn("_found", F.lit(True))
+    joined = matched.join(bases, F.col("base_id").eqNullSafe(F.col("_id")), "left")
     agree = validators_agree(F.col("new"), F.col("old"))
-    state = F.when(F.col("_id").isNull(), "unknown").when(agree, "resolved").otherwise("changed")
+    state = F.when(F.col("_found").isNull(), "unknown").when(agree, "resolved").otherwise("changed")
     return joined.withColumn("state", state).select(
         "record_id",
         "url",

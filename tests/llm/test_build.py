@@ -99,6 +99,14 @@ def test_quality_scorer_separates_held_out_labels(spark, sf001, no_docs):
     assert score_quality(no_docs, fit_quality_scorer(no_docs)).count() == 0
 
 
+def test_copies_do_not_swell_the_training_sample(spark):
+    copied = "the same plain words about rivers and bridges in the old town"
+    texts = [copied] * 3000 + [f"{i} || @@ ## ~~ {{}} <<>> %% {i}" for i in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_quality_scorer(docs, train_rows=400)
+    assert 300 < model.stages[-1].summary.predictions.count() < 500
+
+
 def test_quality_handles_odd_rows(docs, rows):
     scored = score_quality(docs, fit_quality_scorer(docs))
     assert scored.columns == [*docs.columns, "__good"]
@@ -197,6 +205,8 @@ def test_revisits_take_the_latest_earlier_response(spark):
         record(11, "http://a.example/x", 8, 304, Last_Modified="then"),
     ]
     found = {r.record_id: r for r in resolve_revisits(spark.createDataFrame(records, schema)).collect()}
+    stored_twice = resolve_revisits(spark.createDataFrame([*records, records[0], records[1]], schema)).collect()
+    assert sorted(stored_twice, key=lambda r: r.record_id) == [found[i] for i in sorted(found)]
     assert {i: (r.state, r.base_id, r.body) for i, r in found.items()} == {
         3: ("resolved", 1, "old"),
         4: ("resolved", 2, "new"),
