@@ -271,13 +271,15 @@ def refresh_changed_keys(
     key: str,
     attributes: Sequence[str],
     run_ts: dt.datetime,
+    only_differing: bool = False,
 ) -> DataFrame:
     """Re-version the active rows of changed keys with new attribute values.
 
     ``changed`` holds one row per key with the new ``attributes``. Each active history row of a
     changed key is closed at ``run_ts`` and followed by a new active version carrying the new
-    attributes; every other row is returned as it is. One left join on the key; adaptive
-    execution broadcasts ``changed`` when it is small and splits a dominant key otherwise.
+    attributes; every other row is returned as it is. With ``only_differing`` rows that carry the
+    new attributes already are left alone too. One left join on the key; adaptive execution
+    broadcasts ``changed`` when it is small and splits a dominant key otherwise.
     """
     attributes = list(attributes)
     cols = history.columns
@@ -286,6 +288,8 @@ def refresh_changed_keys(
     c = changed.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.struct(*attributes).alias("_c"))
     j = history.join(c, F.col(key).eqNullSafe(F.col("_k")), "left").drop("_k")
     hit = F.col("_c").isNotNull() & F.col("IsActive") & (ts > F.col("StartDate"))
+    if only_differing:
+        hit = hit & _differs([F.col(x) for x in attributes], [F.col(f"_c.{x}") for x in attributes])
     as_is = F.struct(*[F.col(x) for x in cols])
     closed = F.struct(
         *[

@@ -9,7 +9,7 @@
 * :func:`customer_refresh_job` re-versions history lines of customers whose attributes changed.
 * :func:`spend_job` publishes daily spend per customer name from the active history.
 * :func:`landed_orders_job` parses landed order files and writes quarantined lines beside them.
-* :func:`history_cycle` runs one load through ingest, history merge and spend publication.
+* :func:`history_cycle` runs one load through ingest, history merge, refresh and spend publication.
 
 Jobs raise on any failed read, check or write, and register a table name only after its
 files are written, so readers never see a half-written result. Row counts are logged from
@@ -347,6 +347,7 @@ def history_load_job(
     table_name: str,
     load_no: int,
     buckets: int | None = None,
+    refresh: bool = False,
 ) -> JobReport:
     """Merge one load's order summary into the history published as ``table_name``.
 
@@ -358,6 +359,10 @@ def history_load_job(
     and left out. The new version is checked for broken invariants and only then published;
     a run fails instead of publishing when another run published a version after it read.
     Replaying a load leaves the history unchanged.
+
+    With ``refresh`` the merged history is also brought up to the load's customers before it is
+    stored: active lines whose customer now has another name, e-mail or region get a new version,
+    whether or not the load sent the line again. Customers with several rows in the load are left out.
     """
     report = JobReport(f"history load {load_no}")
     db, base = table_name.split(".", 1)
@@ -382,6 +387,13 @@ def history_load_job(
     read_from = _published_version(spark, db, base)
     previous = spark.table(f"{db}.{read_from}") if read_from else None
     merged = merge_load(previous, incoming, SUMMARY_KEY, run_ts)
+    if refresh and previous is not None:
+        attributes = ["Name", "EmailId", "Region"]
+        single = (
+            cust.groupBy("CustId").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*attributes)).alias("_v"))
+            .filter("_n = 1").select("CustId", "_v.*")
+        )
+        merged = refresh_changed_keys(merged, single, "CustId", attributes, run_ts, only_differing=True)
     version = f"{base}__v{_run_id(run_ts).lower()}_{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
     path = f"{history_root.rstrip('/')}/{version}"
     (
@@ -398,6 +410,13 @@ def history_load_job(
         .filter(F.col("violations") > 0)
         .collect()
     ]
+    if refresh:
+        # A line that the load did not send can only have been opened by the refresh.
+        opened = written.filter(F.col("IsActive") & (F.col("StartDate") == F.lit(run_ts)))
+        refreshed = opened.join(incoming.select(*SUMMARY_KEY), SUMMARY_KEY, "left_anti")
+        stats = refreshed.agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("CustId").alias("customers")).first()
+        report.counts = {"refreshed_customers": stats["customers"], "refreshed_lines": stats["lines"]}
+        log.info("%s: %s", report.job, report.counts)
     if previous is not None:
         # Versions are only ever added, so every version read must still be there.
         lost = previous.select(*SUMMARY_KEY, "StartDate").join(
@@ -556,8 +575,8 @@ def history_cycle(
     root: str,
 ) -> dict[str, JobReport]:
     """Run one delivered load through the chain of jobs: ingest customers and orders as named
-    tables, merge the ingested load into the order-summary history, and publish daily spend
-    from the new history. Each job reads what the previous one published by name."""
+    tables, merge the ingested load into the order-summary history, refresh the lines of changed
+    customers, and publish daily spend from the new history. Each job reads what the previous one published by name."""
     reports = {}
     reports["customers"] = ingest_job(
         spark, customers, CUSTOMER_COLUMNS, run_ts, f"{database}.customers_raw", f"{root}/customers_raw/{load_no}"
@@ -574,6 +593,7 @@ def history_cycle(
         f"{root}/quarantine",
         f"{database}.order_history",
         load_no,
+        refresh=True,
     )
     reports["spend"], _ = spend_job(
         spark, spark.table(f"{database}.order_history"), run_ts, f"{database}.customer_spend", f"{root}/spend/{load_no}"

@@ -514,6 +514,18 @@ def order_summary_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
+def history_cycle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run loads 1..6 through ingest, history merge, customer refresh and daily spend; return the history."""
+    t = _tables(spark, folder)
+    snap, lines = t("cust_snapshots"), t("order_lines")
+    root = work_dir(spark, "history-cycle")
+    db = ensure_database(spark, f"{CATALOG_DATABASE}_cycle_{root.rsplit('-', 1)[-1]}")
+    for load, ts in load_times(lines):
+        in_load = F.col("LoadNo") == load
+        jobs.history_cycle(spark, snap.filter(in_load), lines.filter(in_load), load, ts, db, root)
+    return spark.table(f"{db}.order_history")
+
+
 def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of customer attributes over all snapshots."""
     return customer_history(read_table(spark, folder, "cust_snapshots"))

@@ -7,13 +7,17 @@ of failing the job.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructField, StructType
 
 from ledgerloom.functions.csvfields import CSV_DIALECT, parse_decimal_field, parse_int_field
+from ledgerloom.functions.text import NULL_TOKENS
 
 # Options that make a CSV export read back exactly: quotes doubled, no whitespace trimming,
 # NULL written as \N so it stays apart from the empty string, microsecond timestamps.
@@ -77,18 +81,63 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     return type_order_fields(raw)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by the column names of their first line, without byte-order mark.
+
+    One short row per file reaches the driver, as does Spark's own listing of the files.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    # Ids rise with the lines of a file part, and only the first part holds the header.
+    heads = (
+        lines.where("_metadata.file_block_start = 0 and trim(value) != ''")
+        .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"), "value")
+        .groupBy("file")
+        .agg(F.min(F.struct("line", "value"))["value"].alias("header"))
+    )
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in heads.collect():
+        names = tuple(n.strip().strip('"') for n in row["header"].lstrip("\ufeff").split(","))
+        groups.setdefault(names, []).append(unquote(row["file"]))
+    return groups
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Every CSV under ``path`` with types inferred by the reader, for sources without a
-    declared schema. Null tokens are read as NULL so one token does not turn a numeric column
-    into text."""
-    return (
-        spark.read.options(**CSV_DIALECT)
-        .option("header", "true")
-        .option("inferSchema", "true")
-        .option("nullValue", "NULL")
-        .option("recursiveFileLookup", "true")
-        .csv(path)
-    )
+    declared schema.
+
+    Files are read in groups of one header each, so a value always stands under its own column
+    name, whatever the order of a file's columns. Names that differ in case only are one column,
+    spelled as in most files; a column that a file lacks is NULL there. Where groups disagree on a type the
+    column is text, or double if all are numbers. Null tokens are read as NULL; a spelling other than
+    ``NULL`` leaves its column text.
+    """
+    groups = _files_by_header(spark, path)
+    if not groups:
+        raise ValueError(f"{path} holds no CSV file with a header")
+    options = CSV_DIALECT | {"header": "true", "nullValue": "NULL"}
+    found: dict[str, set[DataType]] = {}
+    spelled: dict[str, Counter[str]] = {}
+    for names, files in groups.items():
+        inferred = spark.read.options(**options, inferSchema="true").csv(files).schema
+        for name, column in zip(names, inferred, strict=True):
+            found.setdefault(name.lower(), set()).add(column.dataType)
+            spelled.setdefault(name.lower(), Counter())[name] += len(files)
+    types = {
+        name: next(iter(kinds))
+        if len(kinds) == 1
+        else DoubleType()
+        if all(isinstance(k, NumericType) for k in kinds)
+        else StringType()
+        for name, kinds in found.items()
+    }
+    shown = {name: max(sorted(count), key=count.__getitem__) for name, count in spelled.items()}
+    parts = []
+    for names, files in groups.items():
+        schema = StructType([StructField(shown[n.lower()], types[n.lower()]) for n in names])
+        parts.append(spark.read.schema(schema).options(**options).csv(files))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
+    return rows.withColumns({c: F.when(~F.col(f"`{c}`").isin(*NULL_TOKENS), F.col(f"`{c}`")) for c in texts})
 
 
 def require_columns(df: DataFrame, columns: Sequence[str], source: str = "source") -> DataFrame:

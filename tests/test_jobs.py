@@ -8,11 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.quality import clean_table
 from ledgerloom.plans import jobs
 from ledgerloom.plans.queries import ensure_database
 from ledgerloom.plans.loads import load_times, order_history
 from ledgerloom.session import work_dir
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import CUSTOMER_COLUMNS, ORDER_COLUMNS, read_table
 from tests.helpers import diff, rows_of
 
 UTC = dt.timezone.utc
@@ -162,18 +163,45 @@ def test_refresh_without_change_is_a_no_op(spark, data_root):
     assert out is h
 
 
-def test_history_cycle_over_loads(spark, data_root):
+def replayed_by_hand(snap, lines) -> list[tuple]:
+    """The history of all loads, merged and refreshed key by key in plain Python."""
+    attributes, history, active = ["Name", "EmailId", "Region"], [], {}
+
+    def open_version(key, row, at):
+        if key in active:
+            active[key].update(IsActive=False, EndDate=at, OpTs=at)
+        active[key] = {**row, "IsActive": True, "StartDate": at, "EndDate": None, "OpTs": at}
+        history.append(active[key])
+
+    for n, ts in load_times(lines):
+        at, by_id, sent = int(ts.timestamp()), {}, {}
+        for r in clean_table(snap.filter(F.col("LoadNo") == n).select(*CUSTOMER_COLUMNS)).collect():
+            by_id.setdefault(r.CustId, []).append(r.asDict())
+        for r in clean_table(lines.filter(F.col("LoadNo") == n).select(*ORDER_COLUMNS)).collect():
+            for customer in by_id.get(r.CustId, []):
+                sent.setdefault((r.CustId, r.OrderId, r.ItemName), []).append({**customer, **r.asDict()})
+        for key, rows in sent.items():
+            if len(rows) == 1 and (key not in active or any(active[key][c] != v for c, v in rows[0].items())):
+                open_version(key, rows[0], at)
+        for key, version in list(active.items()):
+            now = by_id.get(key[0], [])
+            if len(now) == 1 and any(version[c] != now[0][c] for c in attributes):
+                row = {c: version[c] for c in (*CUSTOMER_COLUMNS, *ORDER_COLUMNS)}
+                open_version(key, {**row, **now[0]}, at)
+    return history
+
+
+def test_history_cycle_merges_and_refreshes(spark, data_root):
+    from ledgerloom.plans import queries
+
     folder = f"{data_root}/sf0.001"
     snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
-    ensure_database(spark, "cycle")
-    spark.sql("DROP TABLE IF EXISTS cycle.order_history")
-    root = work_dir(spark, "cycle")
-    loads = load_times(lines)[:3]
-    for n, ts in loads:
-        jobs.history_cycle(spark, snap.filter(F.col("LoadNo") == n), lines.filter(F.col("LoadNo") == n), n, ts, "cycle", root)
-    expected = rows_of(order_history(snap, lines, loads[-1][0]))
-    assert rows_of(spark.table("cycle.order_history")) == expected
-    assert spark.table("cycle.customer_spend").count() > 0
+    got = queries.history_cycle_job(spark, folder)
+    seconds = {c: F.unix_timestamp(c) for c in ("StartDate", "EndDate", "OpTs")}
+    expected = [tuple(v[c] for c in got.columns) for v in replayed_by_hand(snap, lines)]
+    assert sorted(map(repr, map(tuple, got.withColumns(seconds).collect()))) == sorted(map(repr, expected))
+    # Without the refresh, lines that are not sent again keep their customer's old attributes.
+    assert len(expected) > order_history(snap, lines, 6).count()
 
 
 def test_curation_over_six_loads_equals_bulk_upsert(spark, data_root):

@@ -221,3 +221,21 @@ def test_fields_of_a_very_long_line_are_counted(spark):
     line = 'a,"' + 'x\\"y,' * 30_000 + '",c'
     df = spark.createDataFrame([(line,), ('"a\\\\",b',)], "line string")
     assert [r.n for r in df.select(csv_field_count("line").alias("n")).collect()] == [3, 2]
+
+
+def test_inferred_columns_hold_their_own_values(spark, tmp_path):
+    from ledgerloom.sources.csvfiles import read_csv_inferred
+
+    files = {
+        "a b%20.csv": "id,name,price\n1,one,2.5\n2,NULL,3\n",
+        "deep/b.csv": "\ufeffNAME,Id,price\nnull,3,4\n\"x, y\",4,NULL\n",
+        "c.csv": "id,name\n5,five\n",
+        "d.csv": "id,name,price\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    df = read_csv_inferred(spark, str(tmp_path))
+    assert dict(df.dtypes) == {"id": "int", "name": "string", "price": "double"}
+    rows = sorted(tuple(r) for r in df.select("id", F.coalesce("name", F.lit("-")), F.coalesce("price", F.lit(0.0))).collect())
+    assert rows == [(1, "one", 2.5), (2, "-", 3.0), (3, "-", 4.0), (4, "x, y", 0.0), (5, "five", 0.0)]
