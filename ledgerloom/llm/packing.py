@@ -14,12 +14,14 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ledgerloom.llm.numbering import running_total
 from ledgerloom.llm.storage import stored
@@ -34,11 +36,51 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tikto
         return file.read()
 
 
+def _table(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 def encoder(ranks: bytes) -> tiktoken.Encoding:
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    table = _table(ranks)
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=table, special_tokens={"<|endoftext|>": len(table)})
 
 
+def _halves(token: bytes, table: dict[bytes, int]) -> tuple[bytes, bytes]:
+    """The two tokens whose merge gives ``token``."""
+    parts = [token[i : i + 1] for i in range(len(token))]
+    while len(parts) > 2:
+        merged = [table.get(a + b, len(table)) for a, b in zip(parts, parts[1:], strict=False)]
+        at = merged.index(min(merged))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts[0], parts[1]
+
+
+@lru_cache(maxsize=1)
+def unlimited_encoder(ranks: bytes) -> Tokenizer:
+    """The same vocabulary in a slower tokenizer, whose splitting has no limit on runs of white space."""
+    table = _table(ranks)
+    # Byte-level vocabularies write the bytes that do not print as the letters from U+0100 on.
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    signs = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*plain}))}
+
+    def written(token: bytes) -> str:
+        return "".join(signs[b] for b in token)
+
+    merges = [tuple(map(written, _halves(t, table))) for t in sorted(table, key=table.get) if len(t) > 1]
+    tokenizer = Tokenizer(models.BPE({written(t): rank for t, rank in table.items()}, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_special_tokens(["<|endoftext|>"])
+    return tokenizer
+
+
+def token_ids(text: str, tokenizer: tiktoken.Encoding, ranks: bytes) -> np.ndarray:
+    """The ids of ``text``; ``tokenizer`` gives up on about a million white-space characters in a row."""
+    try:
+        return tokenizer.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(unlimited_encoder(ranks).encode(text).ids, np.uint32)
+
+
 def token_pieces(
     docs: DataFrame,
     ranks: bytes,
@@ -64,7 +106,7 @@ def token_pieces(
         for batch in batches:
             out: dict[str, list] = {c: [] for c in ("row", "piece", "start", "length", "ids_crc32", "ids")}
             for row, text in enumerate(batch["text"]):
-                ids = np.append(tokenizer.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text or "", tokenizer, ranks), end_id).astype("<u4")
                 first = len(ids) % max_tokens or max_tokens
                 cuts = [0, *range(first, len(ids) + 1, max_tokens)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 import re
 import zlib
@@ -9,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from ledgerloom.llm.minhash import borrowing_order, edited_text, fingerprint, fingerprint_neighbours, likeness
 from ledgerloom.llm.mixing import mixed_documents, mixture, permuted, target_sizes
@@ -88,6 +90,17 @@ def test_packed_pieces_give_the_texts_back(docs, no_docs, rows):
     assert packed_documents(no_docs, ranks).count() == 0
 
 
+def test_a_million_spaces_are_packed(spark):
+    # Made-up text: a run of white space that is too long for the fast tokenizer.
+    text = "Before<|endoftext|> the gap" + " " * 1_000_000 + "après 漢字 it's over"
+    ranks = read_ranks()
+    found = packed_documents(spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string"), ranks).collect()
+    ids = [i for r in sorted(found, key=lambda r: r.piece) if r.doc_id == 1 for i in r.ids]
+    exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert ids == [*exact.encode(text).ids, 0]
+    assert encoder(ranks).decode(ids[:-1]) == text
+
+
 def test_quality_scorer_separates_held_out_labels(spark, sf001, no_docs):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
