@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers follow from fixed patterns. Other
 strings that look private (account numbers, access tokens) are found by weak supervision: three
 labellers vote on every candidate - a pattern of the string, a list of telling words before it,
-and the signs around it. Expectation-maximisation estimates how reliable they are from how they
+and the signs around it. Candidates are long strings with digits anywhere and, right after a
+telling word, also short ones and ones with separators. Expectation-maximisation estimates how reliable they are from how they
 agree; the labels it arrives at train a linear classifier of hashed features, which decides.
 """
 
@@ -23,17 +24,29 @@ from ledgerloom.llm.storage import stored
 
 KINDS = ["email", "ip", "card", "phone", "account", "secret"]
 #: Words that announce a private string.
-TELLING = {
-    "account", "api", "apikey", "auth", "bearer", "card", "iban", "key", "passport", "passwd",
-    "password", "pin", "pwd", "secret", "ssn", "token",
-}
+PHONES = {"cell", "fax", "mobile", "phone", "tel", "telephone"}
+NUMBERED = {"account", "card", "iban", "passport", "ssn"} | PHONES
+PASSWORDS = {"passwd", "password", "pwd"}
+TELLING = {"api", "apikey", "auth", "bearer", "key", "pin", "secret", "token"} | NUMBERED | PASSWORDS
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # A match can only start where a run of digits starts, which keeps the search linear.
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 NUMBER = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-CANDIDATE = re.compile(r"(?<![0-9A-Za-z])(?=[A-Za-z]*+[0-9])[0-9A-Za-z]{12,}+")
+UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![0-9A-Za-z])"
+CANDIDATE = re.compile(rf"(?<![0-9A-Za-z])(?:{UUID}|(?=[A-Za-z]*+[0-9])[0-9A-Za-z]{{12,}}+)")
+#: A telling word and what may stand between it and the string.
+ANNOUNCED = re.compile(
+    rf"(?<![A-Za-z])({'|'.join(sorted(TELLING, key=len, reverse=True))})(?![A-Za-z])"
+    r"((?:\x20?(?:numbers?|no|nr|code|is|was)(?![A-Za-z])){0,2}\.?[\x20\t]?[\"']?[\x20\t]?[:=#]?[\x20\t]*+[\"']?)",
+    re.IGNORECASE,
+)
+#: Numbers in groups (``DE00 1234``, ``(555) 123-4567``), passwords up to the next space or quote, and keys.
+GROUPED = re.compile(r"\(?[A-Za-z]{0,4}+[0-9][0-9A-Za-z]*+(?:\)?[\x20./-]?(?:[0-9]{2,}+[0-9A-Z]*+|[A-Z]{4}(?=\x20?[0-9])))*+")
+PASSWORD = re.compile(r"[^\s\"'<>]{4,64}(?<![.,;:)])")
+KEY = re.compile(r"[0-9A-Za-z][0-9A-Za-z_./+~-]{3,}(?<![./-])")
+DATE = re.compile(r"(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)[0-9]{2}")
 BUCKETS = 1 << 12
 
 
@@ -66,29 +79,68 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def announced_strings(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, telling word) of the strings that stand right after a telling word."""
+    out, free = [], 0
+    for m in ANNOUNCED.finditer(text):
+        if m.end() < free:
+            continue
+        word = m[1].lower()
+        found = (GROUPED if word in NUMBERED else PASSWORD if word in PASSWORDS else KEY).match(text, m.end())
+        if not found:
+            continue
+        # Without a digit only a password counts, and only after a sign: "password: abc", not "password reset".
+        if any("0" <= c <= "9" for c in found[0]) and len(found[0]) >= 4 or word in PASSWORDS and set(m[2]) & set("\"'=:"):
+            out.append((*found.span(), word))
+        elif word in NUMBERED | PASSWORDS:
+            continue
+        # No string is searched twice, which keeps the search linear.
+        free = found.end()
+    return out
+
+
+def looks_private(value: str, word: str) -> bool:
+    """Whether a string has the form of what ``word`` announces."""
+    digits, size = sum("0" <= c <= "9" for c in value), sum(c.isalnum() for c in value)
+    if word in NUMBERED:
+        return (7 if word in PHONES else 6) <= digits <= 34 and not DATE.fullmatch(value)
+    if word == "pin":
+        return digits == len(value) <= 8
+    if word in PASSWORDS:
+        return len(value) >= 6 and (0 < digits or size < len(value))
+    return len(value) >= 8 and digits >= len(value) / 4 and not DATE.fullmatch(value)
+
+
 def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[dict]:
-    """Long strings with digits outside ``taken``, with the labellers' votes and hashed features."""
+    """Strings outside ``taken`` that may be private, with the labellers' votes and hashed features."""
     out = []
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span()
+    long = [m.span() for m in CANDIDATE.finditer(text)]
+    # A long string stands for itself unless an announced one reaches further.
+    told = [(a, b, w) for a, b, w in announced_strings(text) if not any(x <= a and b <= y for x, y in long)]
+    spans = [(a, b, "") for a, b in long if not any(x < b and a < y for x, y, _ in told)] + told
+    for start, end, word in sorted(spans):
         if any(a < end and start < b for _, a, b in taken):
             continue
-        value = m[0]
+        value = text[start:end]
         before = re.findall(r"\w+|[^\w\s]", text[max(0, start - 40) : start])[-4:]
         after = text[end : end + 1]
         digits = sum(c.isdigit() for c in value)
         only_digits = digits == len(value)
         mixed = digits >= len(value) / 4 and len(value) >= 20
+        private = looks_private(value, word) if word else only_digits and len(value) <= 19 or mixed
         votes = [
-            GOOD if only_digits and len(value) <= 19 or mixed else BAD,
-            GOOD if TELLING & {w.lower() for w in before} else NO_OPINION,
-            GOOD if before and before[-1] in "\"'=:" or after in ("'", '"') else NO_OPINION if only_digits else BAD,
+            GOOD if private else BAD,
+            GOOD if word or TELLING & {w.lower() for w in before} else NO_OPINION,
+            GOOD if before and before[-1] in "\"'=:" or after in ("'", '"') else NO_OPINION if only_digits or word else BAD,
         ]
         shape = re.sub(r"[A-Za-z]+", "a", re.sub(r"[0-9]+", "0", value))
         facts = [f"shape {shape[:6]}", f"length {min(len(value) // 4, 12)}", f"digits {4 * digits // len(value)}", f"after {after}"]
         facts += [f"before {w.lower()}" for w in before[-2:]]
+        if word:
+            facts.append(f"announced {word} {private}")
         features = [xxhash.xxh32_intdigest(f) % BUCKETS for f in facts]
-        out.append({"kind": "account" if only_digits else "secret", "start": start, "end": end, "votes": votes, "features": features})
+        kind = "phone" if word in PHONES else "account" if word in NUMBERED or only_digits and not word else "secret"
+        out.append({"kind": kind, "start": start, "end": end, "votes": votes, "features": features})
     return out
 
 
@@ -101,7 +153,7 @@ def fit_span_classifier(votes: np.ndarray, counts: np.ndarray, sample: list, rou
     posterior, _ = fit_label_model(votes, counts)
     label = {tuple(v): p for v, p in zip(votes.tolist(), posterior, strict=True)}
     target = np.array([label[tuple(v)] for v, _ in sample])
-    index = np.array([f + [BUCKETS] for f in (list(f) + [BUCKETS + 1] * (6 - len(f)) for _, f in sample)])
+    index = np.array([f + [BUCKETS] for f in (list(f) + [BUCKETS + 1] * (7 - len(f)) for _, f in sample)])
     weights = np.zeros(BUCKETS + 2)
     for _ in range(rounds):
         error = target - 1 / (1 + np.exp(-weights[index].sum(axis=1)))

@@ -184,6 +184,25 @@ def test_personal_data_keeps_patterns_and_adds_secrets(spark, docs, no_docs, row
     assert personal_data(no_docs).count() == 0
 
 
+def test_announced_strings_are_found_whole(spark):
+    # Made-up numbers and credentials; none of them is real.
+    private = [
+        ("my account", "account", " number is ", "12345678", ""),
+        ("his ", "account", "ssn: ", "123-45-6789", " on file"),
+        ("her ", "account", "passport ", "C01X00T47", ", valid"),
+        ("the ", "secret", "PIN: ", "4821", "."),
+        ("pay to ", "account", "IBAN ", "GB00 ABCD 1234 5678 9012 34", " today"),
+        ("use ", "secret", "password: ", "hunter2!", " here"),
+        ("ring ", "phone", "phone: ", "(555) 010-4567", " now"),
+        ("set ", "secret", "token = ", "123e4567-e89b-12d3-a456-426614174000", ""),
+    ]
+    plain = ["a password reset is due", "the key points of 2015", "account 2015-01-02 closed", "phone 12 times", "pin it to the wall"]
+    texts = [a + b + value + c for a, _, b, value, c in private] + plain
+    table = spark.createDataFrame(list(enumerate(texts * 20)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, texts[r.doc_id % len(texts)][s.start : s.end]) for s in r.spans] for r in personal_data(table).collect()}
+    assert [found[i] for i in range(len(texts))] == [[(kind, value)] for _, kind, _, value, _ in private] + [[] for _ in plain]
+
+
 def test_canonical_urls(spark):
     pairs = [
         ("HTTP://www.Example.com:80/a?b=2&a=1#top", "example.com/a?a=1&b=2"),
