@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.exactdedup import exact_duplicates
+from ledgerloom.llm.importance import draw_like_target
 from ledgerloom.llm.linededup import drop_repeated_lines
 from ledgerloom.llm.minhash import fingerprint_neighbours
 from ledgerloom.llm.mixing import mixture
@@ -17,6 +18,7 @@ from ledgerloom.llm.personal import KINDS, personal_data
 from ledgerloom.llm.quality import fit_quality_scorer, score_quality
 from ledgerloom.llm.repeats import remove_repeats
 from ledgerloom.llm.simhash import simhash_groups
+from ledgerloom.llm.vectorcopies import near_vectors
 
 #: Weights of the sources in code point order; they start again when they run out.
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
@@ -98,3 +100,15 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [counted(kind) for kind in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents of 20 words and more that is most like the benchmark's texts."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    drawn = draw_like_target(_documents(spark, folder), target, percent=10, min_words=20, buckets=10_000, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label whose cosine is 0.98 or more, and the groups that they form."""
+    return near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), min_cosine=0.98)
