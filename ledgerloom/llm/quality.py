@@ -8,43 +8,73 @@ No hand-made labels are used.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
+from operator import eq
+from unicodedata import category
+from zlib import crc32
+
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 GOOD, BAD, NO_OPINION = 1, 0, 2
-
-
-def _share(count: Column, total: Column) -> Column:
-    return count / F.greatest(total, F.lit(1))
-
-
-def labeller_votes(text: Column) -> dict[str, Column]:
-    """One vote per rule: 1 good, 0 bad, 2 no opinion. NULL and blank texts are bad to all."""
-    text = F.coalesce(text, F.lit(""))
-    letters = F.regexp_count(text, F.lit(r"\p{L}"))
-    words = F.split(F.trim(text), r"[\x20\x09-\x0D]+")
-    count = F.size(words)
-
-    def vote(value: Column, bad: Column, good: Column) -> Column:
-        return F.when(letters == 0, BAD).when(bad, BAD).when(good, GOOD).otherwise(NO_OPINION)
-
-    symbols = _share(F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,;:'\"()?-]")), F.length(text))
-    capitals = _share(F.regexp_count(text, F.lit(r"\p{Lu}")), letters)
-    variety = _share(F.size(F.array_distinct(words)), count)
-    marked = _share(F.regexp_count(text, F.lit(r"(?:[^\p{L}\p{N}\s]{2,}|[|])(?=\s|$)")), count)
-    repeated = _share(F.regexp_count(text, F.lit(r"(?<!\S)(\S+)(?=\s+\1(?!\S))")), count)
-    return {
-        "symbols": vote(symbols, symbols > 0.08, symbols < 0.02),
-        "capitals": vote(capitals, capitals > 0.5, capitals < 0.15),
-        "variety": vote(variety, (count >= 50) & (variety < 0.2), (count >= 50) & (variety > 0.35)),
-        "marked": vote(marked, marked > 0.3, marked < 0.05),
-        "repeated": vote(repeated, (count >= 20) & (repeated > 0.3), repeated < 0.05),
-    }
+RULES = ("symbols", "capitals", "variety", "marked", "repeated")
+# Kinds of characters. Plain signs are those of ordinary prose.
+OTHER, SPACE, SIGN, SMALL, CAPITAL, LETTER, DIGIT = range(7)
+PLAIN_SIGNS = ".,;:'\"()?-"
+
+
+@cache
+def character_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    of_category = {"Lu": CAPITAL, "Ll": SMALL, "Lo": SMALL, "Lt": LETTER, "Lm": LETTER, "Nd": DIGIT, "Nl": DIGIT, "No": DIGIT}
+    kinds = np.array([of_category.get(category(chr(c)), OTHER) for c in range(0x110000)], np.uint8)
+    kinds[[ord(c) for c in " \t\n\x0b\x0c\r"]] = SPACE
+    kinds[[ord(c) for c in PLAIN_SIGNS]] = SIGN
+    return kinds
+
+
+def _characters(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of a text and their kinds."""
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    return points, character_kinds()[points]
+
+
+def rule_votes(text: str | None) -> tuple[int, ...]:
+    """One vote per rule of :data:`RULES`: 1 good, 0 bad, 2 no opinion. Texts without letters are
+    bad to all, NULL too."""
+    points, kinds = _characters(text or "")
+    sizes = np.bincount(kinds, minlength=7)
+    letters = int(sizes[[SMALL, CAPITAL, LETTER]].sum())
+    if not letters:
+        return (BAD,) * len(RULES)
+    words = text.encode("utf-8", "replace").split()
+    count = len(words)
+    # Words that end in two signs, or in a bar.
+    signs = (kinds == SIGN) | (kinds == OTHER)
+    ends = np.flatnonzero((kinds != SPACE) & np.r_[kinds[1:] == SPACE, True])
+    marked = signs[ends] & (((ends > 0) & signs[ends - 1]) | (points[ends] == ord("|")))
+
+    def vote(bad: bool, good: bool) -> int:
+        return BAD if bad else GOOD if good else NO_OPINION
+
+    symbols, capitals = sizes[OTHER] / len(points), sizes[CAPITAL] / letters
+    variety, marks = len(set(words)) / count, int(marked.sum()) / count
+    repeated = sum(map(eq, words, words[1:])) / count
+    return (
+        vote(symbols > 0.08, symbols < 0.02),
+        vote(capitals > 0.5, capitals < 0.15),
+        vote(count >= 50 and variety < 0.2, count >= 50 and variety > 0.35),
+        vote(marks > 0.3, marks < 0.05),
+        vote(count >= 20 and repeated > 0.3, repeated < 0.05),
+    )
 
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
@@ -78,18 +108,50 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
     return belongs[0], rates
 
 
-def text_features(text: Column) -> Column:
+def word_shapes(text: str | None) -> list[bytes]:
     """Words of the text as they look: capitals become ``A``, small letters ``a``, digits ``0``,
-    runs of them one sign; every other sign stays. A word equal to the one before it is ``=``."""
-    shape = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<!\S)(\S+)(?=\s+\1(?!\S))", "=")
-    for pattern, sign in ((r"\p{Lu}{2,}", "AA"), (r"\p{Lu}", "A"), (r"[\p{Ll}\p{Lo}]+", "a"), (r"\p{N}+", "0")):
-        shape = F.regexp_replace(shape, pattern, sign)
-    return F.split(F.trim(shape), r"\s+")
+    runs of them one sign (two for capitals); every other sign stays. A word equal to the next one
+    is ``=``."""
+    text = text or ""
+    points, kinds = _characters(text)
+    if not len(points):
+        return []
+    looks = points.copy()
+    for kind, sign in ((CAPITAL, "A"), (SMALL, "a"), (DIGIT, "0")):
+        looks[kinds == kind] = ord(sign)
+    run = np.isin(kinds, (CAPITAL, SMALL, DIGIT)) & np.r_[False, kinds[1:] == kinds[:-1]]
+    dropped = run & ((kinds != CAPITAL) | np.r_[False, run[:-1]])
+    shapes = looks[~dropped].tobytes().decode("utf-32-le", "replace").encode("utf-8", "replace").split()
+    words = text.encode("utf-8", "replace").split()
+    return [b"=" if same else shape for shape, same in zip(shapes, [*map(eq, words, words[1:]), False], strict=False)]
+
+
+def shape_buckets(text: str | None, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed word shapes of a text and the share of its words that have them."""
+    shapes = Counter(word_shapes(text))
+    places = np.fromiter(map(crc32, shapes), np.int64, len(shapes)) % buckets
+    found, where = np.unique(places, return_inverse=True)
+    shares = np.bincount(where, np.fromiter(shapes.values(), float, len(shapes)), len(found))
+    return found, shares / max(shares.sum(), 1)
+
+
+@dataclass
+class QualityScorer:
+    """Weights of hashed word shapes; plain numbers, so any session can send it to its tasks."""
+
+    weights: np.ndarray
+    intercept: float
+    train_rows: int
+
+    def score(self, text: str | None) -> float:
+        """Probability that the text is good."""
+        places, shares = shape_buckets(text, len(self.weights))
+        return float(1 / (1 + np.exp(-(self.weights[places] @ shares + self.intercept))))
 
 
 def fit_quality_scorer(
     docs: DataFrame, text_col: str = "text", train_rows: int = 20_000, buckets: int = 1 << 14, id_col: str = "doc_id"
-) -> PipelineModel | None:
+) -> QualityScorer | None:
     """Train the scorer on the posterior labels of about ``train_rows`` documents at most.
 
     The rules vote on every document and the label model sees all votes; only the linear scorer
@@ -97,43 +159,46 @@ def fit_quality_scorer(
     has its share of the sample and no more. Without both good and bad documents among the labels
     there is nothing to learn and the result is None.
     """
-    votes = labeller_votes(F.col(text_col))
-    voted = docs.select(F.struct(*[v.cast("int").alias(k) for k, v in votes.items()]).alias("votes"))
-    tally = voted.groupBy("votes").count().collect()
-    if not tally:
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        votes = Counter(rule_votes(text) for batch in batches for text in batch.column(0).to_pylist())
+        columns = [pa.array([list(v) for v in votes], pa.list_(pa.int32())), pa.array(list(votes.values()), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["votes", "documents"])
+
+    tallied = docs.select(F.col(text_col)).mapInArrow(tally, "votes array<int>, documents long")
+    found = tallied.groupBy("votes").agg(F.sum("documents").alias("documents")).collect()
+    if not found:
         return None
-    patterns = np.array([list(r["votes"]) for r in tally])
-    counts = np.array([r["count"] for r in tally], float)
+    patterns = np.array([r["votes"] for r in found])
+    counts = np.array([r["documents"] for r in found], float)
     posterior, _ = fit_label_model(patterns, counts)
     if (posterior > 0.5).all() or (posterior < 0.5).all():
         return None
+    good = {tuple(p): float(v) for p, v in zip(patterns.tolist(), posterior, strict=True)}
     share = min(1.0, train_rows / counts.sum())
-    labels = F.create_map(*[F.lit(x) for p, v in zip(patterns, posterior, strict=True) for x in ("".join(map(str, p)), float(v))])
+
+    def example(text: str | None) -> tuple:
+        chance = good[rule_votes(text)]
+        places, shares = shape_buckets(text, buckets)
+        return SparseVector(buckets, places, shares), float(chance > 0.5), abs(2 * chance - 1)
+
+    kind = StructType().add("features", VectorUDT()).add("label", "double").add("certainty", "double")
     sample = (
         docs.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(1_000_000)) < int(share * 1_000_000))
-        .withColumn("good", labels[F.concat(*[v.cast("string") for v in votes.values()])])
-        .select(
-            text_features(F.col(text_col)).alias("shapes"),
-            (F.col("good") > 0.5).cast("double").alias("label"),
-            F.abs(2 * F.col("good") - 1).alias("certainty"),
-        )
+        .select(F.udf(example, kind, useArrow=False)(text_col).alias("example"))
+        .select("example.*")
     )
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="shapes", outputCol="counts", numFeatures=buckets),
-            Normalizer(inputCol="counts", outputCol="features", p=1.0),
-            LogisticRegression(weightCol="certainty", regParam=1e-4, maxIter=30),
-        ]
-    ).fit(sample)
+    model = LogisticRegression(weightCol="certainty", regParam=1e-4, maxIter=30).fit(sample)
+    return QualityScorer(model.coefficients.toArray(), float(model.intercept), model.summary.predictions.count())
 
 
-def score_quality(docs: DataFrame, model: PipelineModel | None, text_col: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityScorer | None, text_col: str = "text") -> DataFrame:
     """``docs`` with ``__good``, the scored probability that the text is good (1 without a model)."""
     if model is None:
         return docs.withColumn("__good", F.lit(1.0))
-    scorer = PipelineModel(model.stages)
-    scorer.stages[-1].setFeaturesCol("features")
-    kept = docs.columns
-    inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), text_features(F.col(text_col)).alias("shapes"))
-    scored = scorer.transform(inner)
-    return scored.select("row.*", vector_to_array("probability")[1].alias("__good"))
+
+    @F.arrow_udf("double")
+    def good(texts: pa.Array) -> pa.Array:
+        return pa.array(map(model.score, texts.to_pylist()), pa.float64())
+
+    return docs.withColumn("__good", good(F.col(text_col)))

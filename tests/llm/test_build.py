@@ -10,13 +10,15 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.minhash import borrowing_order, edited_text, fingerprint, fingerprint_neighbours, likeness
 from ledgerloom.llm.mixing import mixed_documents, mixture, permuted, target_sizes
 from ledgerloom.llm.packing import encoder, packed_documents, plan_sequences, read_ranks
 from ledgerloom.llm.personal import pattern_spans, personal_data
-from ledgerloom.llm.quality import fit_quality_scorer, score_quality
+from ledgerloom.llm.quality import fit_quality_scorer, rule_votes, score_quality, word_shapes
 from ledgerloom.llm.revisits import canonical_url, resolve_revisits
 
 
@@ -117,7 +119,22 @@ def test_copies_do_not_swell_the_training_sample(spark):
     texts = [copied] * 3000 + [f"{i} || @@ ## ~~ {{}} <<>> %% {i}" for i in range(1000)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = fit_quality_scorer(docs, train_rows=400)
-    assert 300 < model.stages[-1].summary.predictions.count() < 500
+    assert 300 < model.train_rows < 500
+
+
+def test_scoring_works_after_a_job_with_an_observation(docs):
+    seen = Observation("rows")
+    docs.observe(seen, F.count("*").alias("rows")).write.format("noop").mode("overwrite").save()
+    assert seen.get["rows"] == docs.count()
+    assert score_quality(docs, fit_quality_scorer(docs)).where("__good is null").count() == 0
+
+
+def test_rules_and_shapes():
+    assert rule_votes(None) == rule_votes(" \n 12 || ") == (0, 0, 0, 0, 0)
+    assert rule_votes("A plain line, with some (quiet) words in it.") == (1, 1, 2, 1, 1)
+    assert rule_votes("go " * 60) == (1, 1, 0, 1, 0)
+    assert rule_votes("LOUD @@ WORDS ## ALL |") == (0, 0, 2, 0, 1)
+    assert word_shapes("The ÉTÉ of 1999-2001\n漢字 a a b||") == [b"Aa", b"AA", b"a", b"0-0", b"a", b"=", b"a", b"a||"]
 
 
 def test_quality_handles_odd_rows(docs, rows):
