@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.llm.storage import stored
+
 GOOD, BAD, NO_OPINION = 1, 0, 2
 RULES = ("symbols", "capitals", "variety", "marked", "repeated")
 # Kinds of characters. Plain signs are those of ordinary prose.
@@ -183,11 +185,10 @@ def fit_quality_scorer(
         return SparseVector(buckets, places, shares), float(chance > 0.5), abs(2 * chance - 1)
 
     kind = StructType().add("features", VectorUDT()).add("label", "double").add("certainty", "double")
-    sample = (
-        docs.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(1_000_000)) < int(share * 1_000_000))
-        .select(F.udf(example, kind, useArrow=False)(text_col).alias("example"))
-        .select("example.*")
-    )
+    # Stored, so that the passes of the fit don't measure the texts again.
+    chosen = docs.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    examples = chosen.select(F.udf(example, kind, useArrow=False)(text_col).alias("example")).select("example.*")
+    sample = stored(examples, "quality-sample")
     model = LogisticRegression(weightCol="certainty", regParam=1e-4, maxIter=30).fit(sample)
     return QualityScorer(model.coefficients.toArray(), float(model.intercept), model.summary.predictions.count())
 
