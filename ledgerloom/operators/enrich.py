@@ -48,6 +48,30 @@ def with_process_time(df: DataFrame, run_ts: dt.datetime, name: str = "PROCESS_D
     return df.withColumn(name, F.lit(run_ts).cast("timestamp"))
 
 
+# Columns of the published tables in order: name, and source column or None for the run's time.
+TABLE_MAPPINGS: dict[str, list[tuple[str, str | None]]] = {
+    "customer": [("CustId", "CustId"), ("Name", "Name"), ("EmailId", "EmailId"), ("Region", "Region"), ("PROCESS_DATE", None)],
+    "order": [
+        ("OrderId", "OrderId"), ("ItemName", "ItemName"), ("PricePerUnit", "PricePerUnit"), ("Qty", "Qty"),
+        ("Date", "Date"), ("CustId", "CustId"), ("PROCESS_DATE", None),
+    ],
+    "spend": [("Name", "Name"), ("Date", "Date"), ("TotalAmount", "TotalAmount"), ("PROCESS_DATE", None)],
+}
+
+
+def source_columns(mapping: Sequence[tuple[str, str | None]]) -> list[str]:
+    return [source for _, source in mapping if source is not None]
+
+
+def build_table(df: DataFrame, mapping: Sequence[tuple[str, str | None]], run_ts: dt.datetime) -> DataFrame:
+    """The target table of a mapping such as those of :data:`TABLE_MAPPINGS`: its columns in its
+    order, other source columns dropped. A source column that is missing raises."""
+    out = map_columns(df, [(source, name) for name, source in mapping if source is not None])
+    for name in (name for name, source in mapping if source is None):
+        out = with_process_time(out, run_ts, name)
+    return out.select(*[name for name, _ in mapping])
+
+
 def utc_date(run_ts: dt.datetime) -> dt.date:
     if run_ts.tzinfo is None:
         run_ts = run_ts.replace(tzinfo=dt.timezone.utc)

@@ -396,6 +396,52 @@ def value_corrections(
     return out.drop("_has_prev", "_amt", "_prev_amt")
 
 
+def restated_totals(
+    history: DataFrame, group_cols: Sequence[str], amount: Column, loads: Sequence[tuple[int, dt.datetime]]
+) -> DataFrame:
+    """Totals per group that a load changed or removed after they had been published.
+
+    Totals are published after every load over the versions active then. Each version adds its
+    ``amount`` at the load that opens it and takes it away at the load that closes it, so the
+    running sum of these changes gives every published total without building any of them. Columns:
+    ``LoadNo``, the group columns, ``old_amount`` and ``new_amount`` (NULL when the group is gone).
+    Versions without an amount don't count.
+    """
+    group_cols, loads = list(group_cols), sorted(loads)
+    times = F.array(*[F.lit(ts).cast("timestamp") for _, ts in loads])
+    numbers = F.array(*[F.lit(n) for n, _ in loads])
+
+    def since(ts: Column) -> Column:
+        # 1-based position of the first load at or after ts.
+        return F.size(F.filter(times, lambda t: t < ts)) + 1
+
+    def change(ts: str, sign: int) -> Column:
+        return F.struct(since(F.col(ts)).alias("at"), (F.col("_amount") * sign).alias("amount"), F.lit(sign).alias("n"))
+
+    changes = F.array(change("StartDate", 1), F.when(F.col("EndDate").isNotNull(), change("EndDate", -1)))
+    per_load = (
+        history.withColumn("_amount", amount)
+        .where(F.col("_amount").isNotNull() & F.col("StartDate").isNotNull())
+        .select(*group_cols, F.explode(F.array_compact(changes)).alias("_c"))
+        .where(F.col("_c.at") <= len(loads))
+        .groupBy(*group_cols, F.col("_c.at").alias("_at"))
+        .agg(F.sum("_c.amount").alias("_change"), F.sum("_c.n").alias("_n"))
+    )
+    so_far = Window.partitionBy(*group_cols).orderBy("_at")
+    swept = per_load.select(
+        *group_cols, "_at", "_change", "_n", F.sum("_change").over(so_far).alias("_new"), F.sum("_n").over(so_far).alias("_left")
+    )
+    total = next(f.dataType for f in per_load.schema if f.name == "_change")
+    held = F.col("_left") - F.col("_n") > 0
+    restated = held & ((F.col("_left") == 0) | (F.col("_change") != 0))
+    return swept.where(restated).select(
+        F.element_at(numbers, F.col("_at").cast("int")).alias("LoadNo"),
+        *group_cols,
+        (F.col("_new") - F.col("_change")).cast(total).alias("old_amount"),
+        F.when(F.col("_left") > 0, F.col("_new")).cast(total).alias("new_amount"),
+    )
+
+
 def violations_after_loads(
     history: DataFrame, keys: Sequence[str], loads: Sequence[tuple[int, dt.datetime]]
 ) -> DataFrame:

@@ -204,6 +204,43 @@ def error_rates(
     )
 
 
+def stage_counts(people: DataFrame, orders: DataFrame) -> DataFrame:
+    """``stage`` and ``row_count`` of each stage of the customer-orders job, reading each feed once.
+
+    Both feeds are grouped together: first by their own key, which counts rows and picks each
+    order's kept row, then by customer, which tells the kept orders that have a kept customer. The
+    job writes exactly the joined rows, so ``loaded`` equals ``joined``.
+    """
+    none = F.lit(None).cast("bigint")
+    feeds = people.select(
+        F.lit(True).alias("_person"), F.col("cid").alias("_key"), F.col("cid"), F.lit(None).cast("string").alias("oname"), person_rule().alias("_ok")
+    ).unionByName(orders.select(F.lit(False).alias("_person"), F.col("oid").alias("_key"), "cid", "oname", order_rule().alias("_ok")))
+    per_key = feeds.groupBy("_person", "_key").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if("_ok").alias("_valid_rows"),
+        F.min(F.when(F.col("_ok"), F.struct("cid", "oname")))["cid"].alias("_cid"),
+    )
+    person, valid = F.col("_person"), F.col("_valid_rows") > 0
+
+    def total(of: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(of, value)), F.lit(0))
+
+    rows, rejected = F.col("_rows"), F.col("_rows") - F.col("_valid_rows")
+    per_customer = per_key.groupBy(F.when(valid, F.col("_cid")).otherwise(none).alias("_cid")).agg(
+        total(person, rows).alias("customers_read"),
+        total(person, rejected).alias("customers_rejected"),
+        F.count_if(person & valid).alias("customers_valid"),
+        total(~person, rows).alias("orders_read"),
+        total(~person, rejected).alias("orders_rejected"),
+        F.count_if(~person & valid).alias("orders_valid"),
+    )
+    stages = ["customers_read", "customers_rejected", "customers_valid", "orders_read", "orders_rejected", "orders_valid"]
+    joined = F.coalesce(F.sum(F.when(F.col("customers_valid") > 0, F.col("orders_valid"))), F.lit(0))
+    totals = per_customer.agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in stages], joined.alias("joined")).withColumn("loaded", F.col("joined"))
+    listed = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("row_count")) for s in totals.columns])
+    return totals.select(F.inline(listed))
+
+
 # ---------------------------------------------------------------------------------------------
 # Business rules and reject reasons for order lines
 

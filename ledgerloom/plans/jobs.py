@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.csvfields import CSV_DIALECT
 from ledgerloom.functions.text import any_null
-from ledgerloom.operators.enrich import customer_orders_snapshot, utc_date, with_process_time
+from ledgerloom.operators.enrich import TABLE_MAPPINGS, build_table, customer_orders_snapshot, source_columns, utc_date
 from ledgerloom.operators.history import (
     current,
     history_violations,
@@ -111,7 +111,11 @@ def _version_path(root: str) -> str:
 
 
 class RejectRateExceeded(RuntimeError):
-    pass
+    """A feed has too many invalid rows. ``report`` holds the counts of the refused run."""
+
+    def __init__(self, message: str, report: JobReport):
+        super().__init__(message)
+        self.report = report
 
 
 def _read_feed(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
@@ -170,9 +174,8 @@ def customer_orders_job(
         for entity in feeds:
             read, rej = report.counts[f"{entity}_read"], report.counts[f"{entity}_rejected"]
             if read and rej * 100 > read * max_error_pct:
-                raise RejectRateExceeded(
-                    f"{entity}: {rej} of {read} rows rejected, above {max_error_pct}%"
-                )
+                report.counts.update(joined=0, written=0)
+                raise RejectRateExceeded(f"{entity}: {rej} of {read} rows rejected, above {max_error_pct}%", report)
     joined = Observation("joined")
     result = customer_orders_snapshot(kept["customers"], kept["orders"], run_ts).observe(joined, F.count(F.lit(1)).alias("joined"))
     overwrite_partition(result, output_path, "processed_date", run_date)
@@ -185,6 +188,45 @@ def customer_orders_job(
     return report
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """One full delivery of the id-keyed feeds."""
+
+    run_ts: dt.datetime
+    customers_path: str
+    orders_path: str
+
+
+def replay_customer_orders(
+    spark: SparkSession,
+    deliveries: list[Delivery],
+    output_path: str,
+    reject_path: str,
+    fmt: str = "csv",
+    max_error_pct: float = 10.0,
+) -> list[JobReport]:
+    """Run :func:`customer_orders_job` for every delivery in turn and report on each.
+
+    A delivery with more than ``max_error_pct`` percent invalid rows in a feed publishes nothing:
+    its rejects are logged, its report says ``passed`` 0, and the next delivery runs. A date shows
+    its last passing delivery. Any other failure stops the replay; published dates stay whole, and
+    running the same deliveries again gives the same result.
+    """
+    reports = []
+    for delivery in deliveries:
+        paths = (delivery.customers_path, delivery.orders_path, output_path, reject_path)
+        try:
+            report = customer_orders_job(spark, *paths, delivery.run_ts, fmt=fmt, max_error_pct=max_error_pct)
+            report.counts["passed"] = 1
+        except RejectRateExceeded as refused:
+            log.warning("delivery of %s refused: %s", delivery.run_ts, refused)
+            report = refused.report
+            report.counts["passed"] = 0
+        report.job = f"customer_orders {_run_id(delivery.run_ts)}"
+        reports.append(report)
+    return reports
+
+
 # ---------------------------------------------------------------------------------------------
 # Curation of one delivered load into keyed tables
 
@@ -294,19 +336,21 @@ def curate_load(
 def ingest_job(
     spark: SparkSession,
     source: DataFrame,
-    columns: list[str],
+    table: str,
     run_ts: dt.datetime,
     table_name: str,
     path: str,
 ) -> JobReport:
-    """Check the source, remove null, null-token and repeated rows, stamp ``PROCESS_DATE``
-    and publish as the catalog table ``table_name`` (the database must exist)."""
+    """Check the source, remove null, null-token and repeated rows, build the ``table`` that
+    :data:`~ledgerloom.operators.enrich.TABLE_MAPPINGS` defines and publish it as the catalog table
+    ``table_name`` (the database must exist)."""
     report = JobReport(f"ingest {table_name}")
+    columns = source_columns(TABLE_MAPPINGS[table])
     require_columns(source, columns, table_name)
     src = require_rows(source.select(*columns), table_name)
     audit = cleaning_audit(src, columns, group_cols=()).collect()[0]
     report.counts.update({k: audit[k] for k in ("rows_read", "removed_null", "removed_token", "removed_repeat", "rows_kept")})
-    out = with_process_time(clean_table(src), run_ts)
+    out = build_table(clean_table(src), TABLE_MAPPINGS[table], run_ts)
     publish_table(out, table_name, path)
     remaining = (
         spark.table(table_name)
@@ -330,7 +374,7 @@ def ingest_landed_orders(
     or without rows fails the job before anything is written; the message names it."""
     chosen = lines.filter(F.col("path").isin(paths))
     require_ok_files(file_verdicts(chosen))
-    return ingest_job(spark, parse_landed_orders(chosen), ORDER_COLUMNS, run_ts, table_name, path)
+    return ingest_job(spark, parse_landed_orders(chosen), "order", run_ts, table_name, path)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -483,7 +527,7 @@ def spend_job(
     reconciliation violations."""
     report = JobReport("customer_spend")
     active = current(history)
-    spend = with_process_time(daily_spend_by_name(active), run_ts)
+    spend = build_table(daily_spend_by_name(active), TABLE_MAPPINGS["spend"], run_ts)
     published = publish_table(spend, table_name, path)
     violations_path = f"{path.rstrip('/')}_violations"
     write_parquet(spend_violations(published, active), violations_path)
@@ -579,10 +623,10 @@ def history_cycle(
     customers, and publish daily spend from the new history. Each job reads what the previous one published by name."""
     reports = {}
     reports["customers"] = ingest_job(
-        spark, customers, CUSTOMER_COLUMNS, run_ts, f"{database}.customers_raw", f"{root}/customers_raw/{load_no}"
+        spark, customers, "customer", run_ts, f"{database}.customers_raw", f"{root}/customers_raw/{load_no}"
     )
     reports["orders"] = ingest_job(
-        spark, orders, ORDER_COLUMNS, run_ts, f"{database}.orders_raw", f"{root}/orders_raw/{load_no}"
+        spark, orders, "order", run_ts, f"{database}.orders_raw", f"{root}/orders_raw/{load_no}"
     )
     reports["history"] = history_load_job(
         spark,

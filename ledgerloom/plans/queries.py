@@ -229,40 +229,9 @@ def error_rate_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts at each stage of the customer-orders job, in one small table.
-
-    Each feed is scanned once for its read, rejected and distinct valid key counts; the joined
-    count comes from the join itself.
-    """
+    """Row counts at each stage of the customer-orders job, in one small table."""
     t = _tables(spark, folder)
-    people, orders = t("people"), t("person_orders")
-    p_ok, o_ok = quality.person_rule(), quality.order_rule()
-    p = people.agg(
-        F.count(F.lit(1)).alias("customers_read"),
-        F.count_if(~p_ok).alias("customers_rejected"),
-        F.count_distinct(F.when(p_ok, F.col("cid"))).alias("customers_valid"),
-    )
-    o = orders.agg(
-        F.count(F.lit(1)).alias("orders_read"),
-        F.count_if(~o_ok).alias("orders_rejected"),
-        F.count_distinct(F.when(o_ok, F.col("oid"))).alias("orders_valid"),
-    )
-    joined = enrich.customer_order_join(
-        quality.valid_people(people), quality.valid_person_orders(orders)
-    ).agg(F.count(F.lit(1)).alias("joined"))
-
-    def stack(df: DataFrame, names: list[str]) -> DataFrame:
-        return df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).cast("bigint").alias("row_count")) for n in names])
-            ).alias("_s")
-        ).select("_s.*")
-
-    return (
-        stack(p, ["customers_read", "customers_rejected", "customers_valid"])
-        .unionByName(stack(o, ["orders_read", "orders_rejected", "orders_valid"]))
-        .unionByName(stack(joined.withColumn("loaded", F.col("joined")), ["joined", "loaded"]))
-    )
+    return quality.stage_counts(t("people"), t("person_orders"))
 
 
 def customer_orders_job(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -344,16 +313,9 @@ def format_sink(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionAll, read)
 
 
-# Target columns by position: name, and source column or None for the time of the run.
-ORDER_TABLE_MAPPING = [(c, c) for c in ORDER_COLUMNS] + [("PROCESS_DATE", None)]
-
-
 def column_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """The order table built from its column mapping, with the time of the run added."""
-    orders = enrich.map_columns(read_table(spark, folder, "order_lines"), [(s, t) for t, s in ORDER_TABLE_MAPPING if s])
-    for name in (t for t, s in ORDER_TABLE_MAPPING if s is None):
-        orders = enrich.with_process_time(orders, MAPPING_RUN_TS, name)
-    return orders.select(*[t for t, _ in ORDER_TABLE_MAPPING])
+    return enrich.build_table(read_table(spark, folder, "order_lines"), enrich.TABLE_MAPPINGS["order"], MAPPING_RUN_TS)
 
 
 def catalog_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,7 +394,7 @@ def customer_ingest_job(spark: SparkSession, folder: str, load: int = DEFAULT_LO
     """One customer snapshot ingested (checked, cleaned, stamped) as a named table."""
     db = ensure_database(spark)
     snap = read_table(spark, folder, "cust_snapshots").filter(F.col("LoadNo") == load)
-    jobs.ingest_job(spark, snap, CUSTOMER_COLUMNS, load_time(snap, load), f"{db}.customers_raw", work_dir(spark, "customers-raw"))
+    jobs.ingest_job(spark, snap, "customer", load_time(snap, load), f"{db}.customers_raw", work_dir(spark, "customers-raw"))
     return spark.table(f"{db}.customers_raw")
 
 
@@ -440,7 +402,7 @@ def order_ingest_job(spark: SparkSession, folder: str, load: int = DEFAULT_LOAD)
     """One order load ingested (checked, cleaned, stamped) as a named table."""
     db = ensure_database(spark)
     lines = read_table(spark, folder, "order_lines").filter(F.col("LoadNo") == load)
-    jobs.ingest_job(spark, lines, ORDER_COLUMNS, load_time(lines, load), f"{db}.orders_raw", work_dir(spark, "orders-raw"))
+    jobs.ingest_job(spark, lines, "order", load_time(lines, load), f"{db}.orders_raw", work_dir(spark, "orders-raw"))
     return spark.table(f"{db}.orders_raw")
 
 
@@ -584,6 +546,13 @@ def scd2_invariants(spark: SparkSession, folder: str) -> DataFrame:
     return history.violations_after_loads(full, SUMMARY_KEY, loads)
 
 
+def spend_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load, the published daily spend figures that it changed or removed."""
+    return history.restated_totals(
+        _history(spark, folder), ["Name", "Date"], spend.line_amount(), load_times(read_table(spark, folder, "order_lines"))
+    )
+
+
 def order_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Per load time: order lines re-sent with another price or quantity, and the change of
     their line amounts."""

@@ -307,6 +307,18 @@ WHERE StartDate <= TIMESTAMPTZ '2025-04-01 02:00:00+00'
   AND (EndDate IS NULL OR TIMESTAMPTZ '2025-04-01 02:00:00+00' < EndDate)
 """
 DATE_PARTITIONED_PUBLISH = f"SELECT * FROM ({ORDER_HISTORY}) WHERE IsActive"
+SPEND_RESTATEMENTS = f"""
+WITH loads AS (SELECT LoadNo, max(LoadTs) AS ts FROM order_lines GROUP BY LoadNo),
+h AS ({ORDER_HISTORY}),
+spend AS (
+  SELECT LoadNo, Name, Date, sum(PricePerUnit * Qty)::DECIMAL(31,2) AS amount
+  FROM loads JOIN h ON StartDate <= ts AND (EndDate IS NULL OR EndDate > ts)
+  GROUP BY LoadNo, Name, Date
+)
+SELECT o.LoadNo + 1 AS LoadNo, o.Name, o.Date, o.amount AS old_amount, n.amount AS new_amount
+FROM spend o LEFT JOIN spend n ON n.LoadNo = o.LoadNo + 1 AND n.Name = o.Name AND n.Date = o.Date
+WHERE o.LoadNo < 6 AND (n.amount IS NULL OR n.amount <> o.amount)
+"""
 ORDER_CORRECTIONS = f"""
 WITH h AS ({ORDER_HISTORY}),
 p AS (SELECT cur.StartDate, cur.PricePerUnit * cur.Qty - prev.PricePerUnit * prev.Qty AS delta
@@ -479,6 +491,7 @@ REFERENCE_SQL: dict[str, str] = {
     "order_count_window": ORDER_COUNT_WINDOW,
     "error_rate_gate": ERROR_RATE_GATE,
     "stage_counts": STAGE_COUNTS,
+    "spend_restatements": SPEND_RESTATEMENTS,
     "reject_log": REJECT_LOG,
     "business_rules": BUSINESS_RULES,
     "reject_reasons": REJECT_REASONS,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ledgerloom.sources.csvfiles import CSV_EXACT
+from ledgerloom.sources.tables import read_if_written
 
 
 def write_parquet(
@@ -68,8 +69,23 @@ def write_format(
 
 def overwrite_partition(df: DataFrame, path: str, column: str, value: object) -> None:
     """Replace the partition ``column=value`` of a Parquet table by ``df``, also when ``df`` is
-    empty; other partitions stay as they are. ``df`` holds rows of that partition only."""
-    df.drop(column).write.mode("overwrite").option("compression", "snappy").parquet(f"{path.rstrip('/')}/{column}={value}")
+    empty; other partitions stay as they are. ``df`` holds rows of that partition only.
+
+    The new files take the place of the old ones once all of them are written, so a failed run
+    leaves the partition as it was.
+    """
+    spark, rest = df.sparkSession, df.drop(column)
+    folder = f"{path.rstrip('/')}/{column}={value}"
+
+    def files() -> list[str]:
+        stored = read_if_written(spark, folder, rest.schema)
+        return sorted(stored.inputFiles()) if stored is not None else []
+
+    before = files()
+    dated = rest.withColumn(column, F.lit(value)).write.mode("overwrite").option("compression", "snappy")
+    dated.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    if files() == before:  # no row was written, so nothing was replaced
+        spark.createDataFrame([], rest.schema).write.mode("overwrite").parquet(folder)
 
 
 # A CSV record ends at a line break and NULL is written as \\N, so backslashes and line breaks in

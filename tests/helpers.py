@@ -32,7 +32,7 @@ def rows_of(df) -> Counter:
 def duck_rows(folder: str, sql: str) -> tuple[list[str], Counter]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("cust_snapshots", "order_lines", "people", "person_orders", "landed_lines"):
+    for name in ("cust_snapshots", "order_lines", "people", "person_orders", "landed_lines", "people_loads", "person_order_loads"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

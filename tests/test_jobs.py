@@ -103,15 +103,15 @@ def test_ingest_job_checks_source(spark):
     )
     ts = dt.datetime(2025, 2, 1, 2, tzinfo=UTC)
     cols = ["CustId", "Name", "EmailId", "Region"]
-    report = jobs.ingest_job(spark, good, cols, ts, "jobtest.customers", work_dir(spark, "c"))
+    report = jobs.ingest_job(spark, good, "customer", ts, "jobtest.customers", work_dir(spark, "c"))
     assert report.counts == {"rows_read": 4, "removed_null": 1, "removed_token": 1, "removed_repeat": 1, "rows_kept": 1}
     assert spark.table("jobtest.customers").count() == 1
     with pytest.raises(ValueError):
-        jobs.ingest_job(spark, good.drop("Region"), cols, ts, "jobtest.customers", work_dir(spark, "c"))
+        jobs.ingest_job(spark, good.drop("Region"), "customer", ts, "jobtest.customers", work_dir(spark, "c"))
     with pytest.raises(ValueError):
-        jobs.ingest_job(spark, good.limit(0), cols, ts, "jobtest.customers", work_dir(spark, "c"))
+        jobs.ingest_job(spark, good.limit(0), "customer", ts, "jobtest.customers", work_dir(spark, "c"))
     with pytest.raises(ValueError):
-        jobs.ingest_job(spark, good, cols, ts, "missing_db.customers", work_dir(spark, "c"))
+        jobs.ingest_job(spark, good, "customer", ts, "missing_db.customers", work_dir(spark, "c"))
 
 
 def test_bad_landed_file_is_refused_by_name(spark):
