@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import re
 import uuid
 from dataclasses import dataclass, field
 
@@ -34,7 +33,6 @@ from ledgerloom.functions.text import any_null
 from ledgerloom.operators.enrich import TABLE_MAPPINGS, build_table, customer_orders_snapshot, source_columns, utc_date
 from ledgerloom.operators.history import (
     current,
-    history_violations,
     merge_load,
     refresh_changed_keys,
     repeated_keys,
@@ -50,14 +48,14 @@ from ledgerloom.operators.quality import (
 )
 from ledgerloom.operators.spend import daily_spend_by_name, order_spend, spend_violations
 from ledgerloom.operators.upsert import upsert
+from ledgerloom.plans.historytable import HistoryTable
 from ledgerloom.plans.loads import SUMMARY_KEY
-from ledgerloom.session import work_dir
+from ledgerloom.session import cut_lineage, work_dir
 from ledgerloom.sinks import (
     append_rejects,
     overwrite_partition,
     read_rejects,
     publish_table,
-    register_table,
     write_parquet,
 )
 from ledgerloom.sources.csvfiles import require_columns, require_rows
@@ -82,6 +80,8 @@ from ledgerloom.sources.tables import (
 
 log = logging.getLogger("ledgerloom.jobs")
 
+CUSTOMER_ATTRIBUTES = ["Name", "EmailId", "Region"]
+
 
 @dataclass
 class JobReport:
@@ -395,13 +395,10 @@ def history_load_job(
 ) -> JobReport:
     """Merge one load's order summary into the history published as ``table_name``.
 
-    Each merged history is stored as a new catalog table ``<table_name>__v<stamp>``, bucketed
-    by the version key, and ``table_name`` is a view over the latest one. Reading the previous
-    version bucketed lets the merge join shuffle only the incoming load, never the history,
-    and lets the invariant checks run without a shuffle. Keys repeated within the load are
-    quarantined (overwriting that load's quarantine partition, so a rerun adds nothing twice)
-    and left out. The new version is checked for broken invariants and only then published;
-    a run fails instead of publishing when another run published a version after it read.
+    The history is a :class:`~ledgerloom.plans.historytable.HistoryTable`: a run reads and writes
+    active versions only, shuffles only the incoming load, and publishes only what breaks no
+    invariant. Of two runs at once, one fails. Keys repeated within the load are quarantined
+    (overwriting that load's quarantine partition, so a rerun adds nothing twice) and left out.
     Replaying a load leaves the history unchanged.
 
     With ``refresh`` the merged history is also brought up to the load's customers before it is
@@ -409,10 +406,7 @@ def history_load_job(
     whether or not the load sent the line again. Customers with several rows in the load are left out.
     """
     report = JobReport(f"history load {load_no}")
-    db, base = table_name.split(".", 1)
-    if not spark.catalog.databaseExists(db):
-        raise ValueError(f"database {db!r} does not exist")
-    n_buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    table = HistoryTable(spark, table_name, history_root, SUMMARY_KEY, buckets)
     cust = clean_table(customers.select(*CUSTOMER_COLUMNS))
     ords = clean_table(orders.select(*ORDER_COLUMNS))
     summary = ords.join(cust, "CustId", "inner").select(
@@ -428,64 +422,53 @@ def history_load_job(
         f"{quarantine_root.rstrip('/')}/LoadNo={load_no}",
         "overwrite",
     )
-    read_from = _published_version(spark, db, base)
-    previous = spark.table(f"{db}.{read_from}") if read_from else None
-    merged = merge_load(previous, incoming, SUMMARY_KEY, run_ts)
-    if refresh and previous is not None:
-        attributes = ["Name", "EmailId", "Region"]
+
+    def merged(active: DataFrame | None) -> DataFrame:
+        result = merge_load(active, incoming, SUMMARY_KEY, run_ts)
+        if not refresh or active is None:
+            return result
         single = (
-            cust.groupBy("CustId").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*attributes)).alias("_v"))
+            cust.groupBy("CustId").agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*CUSTOMER_ATTRIBUTES)).alias("_v"))
             .filter("_n = 1").select("CustId", "_v.*")
         )
-        merged = refresh_changed_keys(merged, single, "CustId", attributes, run_ts, only_differing=True)
-    version = f"{base}__v{_run_id(run_ts).lower()}_{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
-    path = f"{history_root.rstrip('/')}/{version}"
-    (
-        merged.write.bucketBy(n_buckets, *SUMMARY_KEY)
-        .sortBy(*SUMMARY_KEY)
-        .option("path", path)
-        .mode("errorifexists")
-        .saveAsTable(f"{db}.{version}")
-    )
-    written = spark.table(f"{db}.{version}")
-    bad = [
-        (r["check"], r["violations"])
-        for r in history_violations(written.withColumn("LoadNo", F.lit(load_no)), SUMMARY_KEY, check_lost=False)
-        .filter(F.col("violations") > 0)
-        .collect()
-    ]
+        return refresh_changed_keys(result, single, "CustId", CUSTOMER_ATTRIBUTES, run_ts, only_differing=True)
+
+    report.violations = list(table.advance(merged, run_ts).violations.items())
     if refresh:
         # A line that the load did not send can only have been opened by the refresh.
-        opened = written.filter(F.col("IsActive") & (F.col("StartDate") == F.lit(run_ts)))
+        opened = table.active().filter(F.col("StartDate") == F.lit(run_ts))
         refreshed = opened.join(incoming.select(*SUMMARY_KEY), SUMMARY_KEY, "left_anti")
-        stats = refreshed.agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("CustId").alias("customers")).first()
-        report.counts = {"refreshed_customers": stats["customers"], "refreshed_lines": stats["lines"]}
+        report.counts = _refreshed_counts(refreshed)
         log.info("%s: %s", report.job, report.counts)
-    if previous is not None:
-        # Versions are only ever added, so every version read must still be there.
-        lost = previous.select(*SUMMARY_KEY, "StartDate").join(
-            written.select(*SUMMARY_KEY, "StartDate"), [*SUMMARY_KEY, "StartDate"], "left_anti"
-        )
-        if not lost.isEmpty():
-            bad.append(("lost_version", "some"))
-    if bad:
-        spark.sql(f"DROP TABLE `{db}`.`{version}`")
-        raise RuntimeError(f"history after load {load_no} breaks invariants: {bad}")
-    # One writer at a time: publish only if the name still shows the version this run read.
-    shown = _published_version(spark, db, base)
-    if shown != read_from:
-        raise RuntimeError(f"{table_name} got version {shown} from another run; load {load_no} not published")
-    spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{base}` AS SELECT * FROM `{db}`.`{version}`")
-    report.outputs = {"history": path, "table": f"{db}.{version}"}
+    report.outputs = {"history": history_root, "table": table_name}
     return report
 
 
-def _published_version(spark: SparkSession, db: str, base: str) -> str | None:
-    """The stored history version that the published name shows; None before the first load."""
-    if not spark.catalog.tableExists(f"{db}.{base}"):
-        return None
-    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{base}`").collect()}
-    return re.search(rf"{re.escape(base)}__v\w+", about["View Text"], re.IGNORECASE)[0]
+def _refreshed_counts(refreshed: DataFrame) -> dict[str, int]:
+    stats = refreshed.agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("CustId").alias("customers")).first()
+    return {"refreshed_customers": stats["customers"], "refreshed_lines": stats["lines"]}
+
+
+def _changed_customers(previous_snapshot: DataFrame, new_snapshot: DataFrame) -> DataFrame:
+    both = clean_table(
+        previous_snapshot.select(*CUSTOMER_COLUMNS).withColumn("LoadNo", F.lit(1))
+    ).unionByName(clean_table(new_snapshot.select(*CUSTOMER_COLUMNS).withColumn("LoadNo", F.lit(2))))
+    return snapshot_changes(both).select("CustId", *CUSTOMER_ATTRIBUTES)
+
+
+def refresh_history_table(
+    table: HistoryTable, previous_snapshot: DataFrame, new_snapshot: DataFrame, run_ts: dt.datetime
+) -> JobReport:
+    """Re-version the active lines of customers whose attributes changed between two snapshots and
+    publish the history again. With no change the published history stays as it is."""
+    report = JobReport("customer_refresh", {"refreshed_customers": 0, "refreshed_lines": 0})
+    changed = cut_lineage(_changed_customers(previous_snapshot, new_snapshot))
+    if table.active() is not None and not changed.isEmpty():
+        run = table.advance(lambda active: refresh_changed_keys(active, changed, "CustId", CUSTOMER_ATTRIBUTES, run_ts), run_ts)
+        report.violations = list(run.violations.items())
+        report.counts = _refreshed_counts(table.active().filter(F.col("StartDate") == F.lit(run_ts)))
+    log.info("%s: %s", report.job, report.counts)
+    return report
 
 
 def customer_refresh_job(
@@ -499,10 +482,7 @@ def customer_refresh_job(
     """Re-version the active history lines of customers whose attributes changed between two
     snapshots. With no change the history is returned untouched and nothing is written."""
     report = JobReport("customer_refresh")
-    both = clean_table(
-        previous_snapshot.select(*CUSTOMER_COLUMNS).withColumn("LoadNo", F.lit(1))
-    ).unionByName(clean_table(new_snapshot.select(*CUSTOMER_COLUMNS).withColumn("LoadNo", F.lit(2))))
-    changed = snapshot_changes(both).select("CustId", "Name", "EmailId", "Region")
+    changed = _changed_customers(previous_snapshot, new_snapshot)
     affected = history.filter("IsActive").join(changed.select("CustId"), "CustId", "left_semi")
     stats = (
         changed.select(F.lit(1).alias("c"), F.lit(0).alias("a"))
@@ -514,7 +494,7 @@ def customer_refresh_job(
     log.info("customer_refresh: %s", report.counts)
     if not report.counts["changed_customers"]:
         return report, history
-    refreshed = refresh_changed_keys(history, changed, "CustId", ["Name", "EmailId", "Region"], run_ts)
+    refreshed = refresh_changed_keys(history, changed, "CustId", CUSTOMER_ATTRIBUTES, run_ts)
     write_parquet(refreshed, output_path)
     report.outputs = {"history": output_path}
     return report, spark.read.parquet(output_path)

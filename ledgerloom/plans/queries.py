@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import enrich, history, quality, spend, upsert
 from ledgerloom.plans import jobs
+from ledgerloom.plans.historytable import HistoryTable
 from ledgerloom.plans.loads import (
     CUSTOMER_KEY,
     SUMMARY_KEY,
@@ -455,25 +456,26 @@ def scd2_merge(spark: SparkSession, folder: str, load: int = 2) -> DataFrame:
     return history.merge_load(before, incoming, SUMMARY_KEY, load_time(t("order_lines"), load))
 
 
-def order_summary_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the per-load history job for loads 1..6 in order and return the published table."""
+def _history_runs(spark: SparkSession, folder: str, through_load: int | None = None) -> tuple[str, str, dict[int, jobs.JobReport]]:
+    """Run the per-load history job for each load in order: table name, its folder, and reports by load."""
     db = ensure_database(spark)
     t = _tables(spark, folder)
     snap, lines = t("cust_snapshots"), t("order_lines")
     root = work_dir(spark, "order-history")
     name = f"{db}.order_history_{root.rsplit('-', 1)[-1]}"
+    reports = {}
     for load, ts in load_times(lines):
-        jobs.history_load_job(
-            spark,
-            snap.filter(F.col("LoadNo") == load),
-            lines.filter(F.col("LoadNo") == load),
-            ts,
-            f"{root}/versions",
-            f"{root}/quarantine",
-            name,
-            load,
-        )
-    return spark.table(name)
+        if through_load is None or load <= through_load:
+            in_load = F.col("LoadNo") == load
+            reports[load] = jobs.history_load_job(
+                spark, snap.filter(in_load), lines.filter(in_load), ts, f"{root}/versions", f"{root}/quarantine", name, load
+            )
+    return name, f"{root}/versions", reports
+
+
+def order_summary_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the per-load history job for loads 1..6 in order and return the published table."""
+    return spark.table(_history_runs(spark, folder)[0])
 
 
 def history_cycle_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -517,16 +519,10 @@ def affected_orders(spark: SparkSession, folder: str, load: int = 2) -> DataFram
 def customer_change_refresh_job(spark: SparkSession, folder: str, load: int = 2) -> DataFrame:
     """Re-version the history lines of customers whose attributes changed in ``load``; return the history."""
     snap = read_table(spark, folder, "cust_snapshots")
-    h = _history(spark, folder, load - 1, stored=True)
-    _, refreshed = jobs.customer_refresh_job(
-        spark,
-        h,
-        snap.filter(F.col("LoadNo") == load - 1),
-        snap.filter(F.col("LoadNo") == load),
-        load_time(snap, load),
-        work_dir(spark, "refreshed-history"),
-    )
-    return refreshed
+    name, root, _ = _history_runs(spark, folder, load - 1)
+    before, after = (snap.filter(F.col("LoadNo") == n) for n in (load - 1, load))
+    jobs.refresh_history_table(HistoryTable(spark, name, root, SUMMARY_KEY), before, after, load_time(snap, load))
+    return spark.table(name)
 
 
 def scd2_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -540,10 +536,10 @@ def scd2_as_of(spark: SparkSession, folder: str, ts: dt.datetime = HISTORY_AS_OF
 
 
 def scd2_invariants(spark: SparkSession, folder: str) -> DataFrame:
-    """Violation counts of the type 2 invariants after every load."""
-    full = _history(spark, folder)
-    loads = load_times(read_table(spark, folder, "order_lines"))
-    return history.violations_after_loads(full, SUMMARY_KEY, loads)
+    """Violation counts of the type 2 invariants in the history as each load's run stored it."""
+    reports = _history_runs(spark, folder)[2]
+    found = [(load, check, count) for load, report in reports.items() for check, count in report.violations]
+    return spark.createDataFrame(found, "LoadNo int, check string, violations bigint")
 
 
 def spend_restatements(spark: SparkSession, folder: str) -> DataFrame:
