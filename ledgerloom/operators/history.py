@@ -110,6 +110,53 @@ def replay_history(
     )
 
 
+def replay_presence(
+    rows: DataFrame, keys: Sequence[str], deliveries: Sequence[tuple[int, dt.datetime]], load_col: str = "LoadNo"
+) -> DataFrame:
+    """The history of a feed whose deliveries are complete: a key that a delivery lacks is closed.
+
+    ``rows`` holds each key at most once per delivery; ``deliveries`` lists (number, time) of those
+    that count, in order. A version lasts over successive deliveries with equal values; a key that
+    returns gets a new one.
+    """
+    keys, deliveries = list(keys), sorted(deliveries)
+    out_cols = [c for c in rows.columns if c != load_col]
+    tracked = [c for c in out_cols if c not in keys]
+    times = F.array(*[F.lit(ts).cast("timestamp") for _, ts in deliveries])
+    place = F.array_position(F.array(*[F.lit(n) for n, _ in deliveries]), F.col(load_col)).cast("int")
+    by_key = Window.partitionBy(*keys).orderBy("_at")
+    placed = rows.withColumn("_at", place).where(F.col("_at") > 0)
+    lasts = (F.lag("_at").over(by_key) == F.col("_at") - 1) & ~_differs([F.col(c) for c in tracked], [F.lag(c).over(by_key) for c in tracked])
+    starts = placed.withColumn("_starts", ~F.coalesce(lasts, F.lit(False)))
+    numbered = starts.withColumn("_version", F.count_if("_starts").over(by_key))
+    spans = numbered.groupBy(*keys, "_version").agg(
+        F.min("_at").alias("_from"), F.max("_at").alias("_to"), F.first(F.struct(*out_cols)).alias("_row")
+    )
+    ended = F.col("_to") < len(deliveries)
+    start, end = F.element_at(times, F.col("_from")), F.when(ended, F.element_at(times, F.least(F.col("_to") + 1, F.lit(len(deliveries)))))
+    return spans.select(
+        *[F.col(f"_row.{c}").alias(c) for c in out_cols],
+        (~ended).alias("IsActive"), start.alias("StartDate"), end.alias("EndDate"), F.coalesce(end, start).alias("OpTs"),
+    )
+
+
+def join_histories(lines: DataFrame, owners: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The history of ``lines`` joined to their owners as both stood at any time.
+
+    Both are histories whose keys never end, only change. A joined version lasts while neither side
+    changes; a line has none before its owner is known, whichever of them came first.
+    """
+    start, end, known = (F.col(c).alias(f"_{c}") for c in ("StartDate", "EndDate", key))
+    attributes = [c for c in owners.columns if c not in (*HISTORY_COLUMNS, key)]
+    other = owners.select(known, start, end, *attributes)
+    overlap = (F.coalesce(F.col("EndDate") > F.col("_StartDate"), F.lit(True))) & (F.coalesce(F.col("_EndDate") > F.col("StartDate"), F.lit(True)))
+    joined = lines.join(other, (F.col(key) == F.col(f"_{key}")) & overlap)
+    began, ended = F.greatest("StartDate", "_StartDate"), F.least("EndDate", "_EndDate")
+    return joined.select(
+        *columns, ended.isNull().alias("IsActive"), began.alias("StartDate"), ended.alias("EndDate"), F.coalesce(ended, began).alias("OpTs")
+    )
+
+
 def history_after(history: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
     """The history as the merge of the load run at ``run_ts`` left it.
 

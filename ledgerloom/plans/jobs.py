@@ -30,12 +30,21 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.csvfields import CSV_DIALECT
 from ledgerloom.functions.text import any_null
-from ledgerloom.operators.enrich import TABLE_MAPPINGS, build_table, customer_orders_snapshot, source_columns, utc_date
+from ledgerloom.operators.enrich import (
+    TABLE_MAPPINGS,
+    build_table,
+    customer_orders_snapshot,
+    source_columns,
+    utc_date,
+    with_full_name,
+)
 from ledgerloom.operators.history import (
     current,
+    join_histories,
     merge_load,
     refresh_changed_keys,
     repeated_keys,
+    replay_presence,
     snapshot_changes,
     stamp_history,
 )
@@ -49,7 +58,15 @@ from ledgerloom.operators.quality import (
 from ledgerloom.operators.spend import daily_spend_by_name, order_spend, spend_violations
 from ledgerloom.operators.upsert import upsert
 from ledgerloom.plans.historytable import HistoryTable
-from ledgerloom.plans.loads import SUMMARY_KEY
+from ledgerloom.plans.loads import (
+    SUMMARY_KEY,
+    clean_customer_loads,
+    clean_order_loads,
+    customer_history,
+    lines_waiting,
+    load_times,
+    order_line_history,
+)
 from ledgerloom.session import cut_lineage, work_dir
 from ledgerloom.sinks import (
     append_rejects,
@@ -585,6 +602,76 @@ def landed_orders_job(lines: DataFrame, parsed_path: str, quarantine_path: str)
     return report
 
 
+# ---------------------------------------------------------------------------------------------
+# Histories of all loads at once
+
+
+def late_customer_history_job(
+    snapshots: DataFrame, order_lines: DataFrame, table_name: str, path: str, quarantine_path: str
+) -> tuple[JobReport, DataFrame]:
+    """Publish the history of order lines joined to their customers, whichever came first.
+
+    A line waits for its customer instead of being dropped; the report counts the waiting lines
+    after each load. Keys that repeat within a load are left out of it and written to
+    ``quarantine_path``. The table is registered once it is written.
+    """
+    report = JobReport("late customer history")
+    loads = load_times(order_lines)
+    customers, lines = cut_lineage(customer_history(snapshots)), cut_lineage(order_line_history(order_lines))
+    _, repeated_customers = repeated_keys(clean_customer_loads(snapshots), ["CustId"], ["LoadNo"])
+    _, repeated_lines = repeated_keys(clean_order_loads(order_lines), SUMMARY_KEY, ["LoadNo"])
+    write_parquet(repeated_customers, f"{quarantine_path.rstrip('/')}/customers")
+    write_parquet(repeated_lines, f"{quarantine_path.rstrip('/')}/orders")
+    waiting = lines_waiting(lines, customers, loads).collect()
+    report.counts = {f"waiting_after_{r.LoadNo}": r.n_waiting for r in waiting}
+    columns = ["CustId", *CUSTOMER_ATTRIBUTES, "OrderId", "ItemName", "PricePerUnit", "Qty", "Date"]
+    published = publish_table(join_histories(lines, customers, "CustId", columns), table_name, path)
+    log.info("%s: %s", report.job, report.counts)
+    return report, published
+
+
+def customer_orders_history_job(
+    people: DataFrame, orders: DataFrame, table_name: str, path: str, reject_path: str, max_error_pct: float = 10.0
+) -> tuple[list[JobReport], DataFrame]:
+    """Publish one history of the customer orders in dated full deliveries.
+
+    It shows when each order appeared, changed or was cancelled. A delivery with more than
+    ``max_error_pct`` percent invalid rows in a feed changes nothing. Rejected rows are logged under
+    each delivery's date. Reports, one per delivery: orders added, changed and closed, and ``passed``.
+    """
+    feeds = {"customers": (people, person_rule()), "orders": (orders, order_rule())}
+    failed = set()
+    for feed, rule in feeds.values():
+        rates = feed.groupBy("LoadNo").agg(F.count(F.lit(1)).alias("n"), F.count_if(~rule).alias("bad")).collect()
+        failed |= {r.LoadNo for r in rates if r.bad * 100 > r.n * max_error_pct}
+    times = dict(load_times(people)) | dict(load_times(orders))
+    for load, ts in sorted(times.items()):
+        for entity, (feed, rule) in feeds.items():
+            rejects = feed.where((F.col("LoadNo") == load) & ~rule).drop("LoadNo", "LoadTs")
+            append_rejects(rejects, reject_path, entity, utc_date(ts), _run_id(ts))
+    passing = [(load, ts) for load, ts in sorted(times.items()) if load not in failed]
+    passed = F.col("LoadNo").isin([load for load, _ in passing])
+    customers = keep_one_per_key(people.where(person_rule() & passed).select("LoadNo", "cid", "fname", "lname"), ["LoadNo", "cid"])
+    valid = keep_one_per_key(orders.where(order_rule() & passed).select("LoadNo", "oid", "cid", "oname"), ["LoadNo", "oid"])
+    named = with_full_name(customers).select(F.struct("LoadNo", "cid").alias("_key"), "fname", "lname", "full_name")
+    # Null-safe, so that the orders of one large customer can be split.
+    joined = valid.join(named, F.struct("LoadNo", "cid").eqNullSafe(F.col("_key")))
+    history = replay_presence(joined.select("LoadNo", "cid", "fname", "lname", "full_name", "oid", "oname"), ["oid"], passing)
+    published = publish_table(history, table_name, path)
+    opened = published.select(F.col("StartDate").alias("at"), "oid", F.lit(1).alias("o"), F.lit(0).alias("c"))
+    ended = published.where("EndDate is not null").select(F.col("EndDate").alias("at"), "oid", F.lit(0).alias("o"), F.lit(1).alias("c"))
+    per_order = opened.unionByName(ended).groupBy("at", "oid").agg(F.sum("o").alias("o"), F.sum("c").alias("c"))
+    kinds = {"added": "o = 1 and c = 0", "changed": "o = 1 and c = 1", "closed": "o = 0 and c = 1"}
+    moves = per_order.groupBy("at").agg(*[F.count_if(F.expr(rule)).alias(name) for name, rule in kinds.items()])
+    found = {r["at"]: r.asDict() for r in moves.collect()}
+    reports = []
+    for load, ts in sorted(times.items()):
+        counts = {name: found.get(ts, {}).get(name, 0) for name in ("added", "changed", "closed")}
+        reports.append(JobReport(f"customer orders history {load}", counts | {"passed": int(load not in failed)}))
+        log.info("%s: %s", reports[-1].job, reports[-1].counts)
+    return reports, published
+
+
 # ---------------------------------------------------------------------------------------------
 # One load through ingest, history and spend
 

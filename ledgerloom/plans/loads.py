@@ -68,6 +68,30 @@ def order_history(snapshots: DataFrame, order_lines: DataFrame, through_load: in
     return replay_history(summary_loads(snapshots, order_lines, cluster_by_key=True), SUMMARY_KEY)
 
 
+LINE_KEY = ["CustId", "OrderId", "ItemName"]
+
+
+def order_line_history(order_lines: DataFrame) -> DataFrame:
+    """Type 2 history of the order lines alone over all loads, whether or not their customer is known."""
+    return replay_history(clean_order_loads(order_lines.repartition(*LINE_KEY)), LINE_KEY)
+
+
+def lines_waiting(lines: DataFrame, customers: DataFrame, loads: list[tuple[int, dt.datetime]]) -> DataFrame:
+    """``LoadNo`` and ``n_waiting``: lines known after each load whose customer is not known yet.
+
+    ``lines`` and ``customers`` are their histories.
+    """
+    first_line = lines.groupBy(*LINE_KEY).agg(F.min("StartDate").alias("_line"))
+    first_seen = customers.groupBy("CustId").agg(F.min("StartDate").alias("_customer"))
+    # Null-safe, so that the lines of one large customer can be split.
+    both = first_line.join(first_seen.withColumnRenamed("CustId", "_id"), F.col("CustId").eqNullSafe(F.col("_id")), "left")
+    counts = [
+        F.count_if((F.col("_line") <= F.lit(ts)) & F.coalesce(F.col("_customer") > F.lit(ts), F.lit(True))).alias(str(n)) for n, ts in loads
+    ]
+    listed = [F.struct(F.lit(n).alias("LoadNo"), F.col(f"`{n}`").alias("n_waiting")) for n, _ in loads]
+    return both.agg(*counts).select(F.inline(F.array(*listed)))
+
+
 def customer_history(snapshots: DataFrame) -> DataFrame:
     """Type 2 history of customer attributes keyed by CustId over all snapshots."""
     return replay_history(clean_customer_loads(snapshots.repartition(*CUSTOMER_KEY)), CUSTOMER_KEY)

@@ -478,6 +478,20 @@ def order_summary_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(_history_runs(spark, folder)[0])
 
 
+def late_customer_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """History of order lines with their customers, lines waiting for customers that come later."""
+    t, db, root = _tables(spark, folder), ensure_database(spark), work_dir(spark, "late-customers")
+    name = f"{db}.late_customer_history"
+    return jobs.late_customer_history_job(t("cust_snapshots"), t("order_lines"), name, f"{root}/history", f"{root}/quarantine")[1]
+
+
+def customer_orders_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """When each id-keyed customer order appeared, changed or was cancelled over the dated deliveries."""
+    t, db, root = _tables(spark, folder), ensure_database(spark), work_dir(spark, "customer-orders-history")
+    name = f"{db}.customer_orders_history"
+    return jobs.customer_orders_history_job(t("people_loads"), t("person_order_loads"), name, f"{root}/history", f"{root}/rejects")[1]
+
+
 def history_cycle_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run loads 1..6 through ingest, history merge, customer refresh and daily spend; return the history."""
     t = _tables(spark, folder)
