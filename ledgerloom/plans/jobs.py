@@ -450,7 +450,7 @@ def history_load_job(
         )
         return refresh_changed_keys(result, single, "CustId", CUSTOMER_ATTRIBUTES, run_ts, only_differing=True)
 
-    report.violations = list(table.advance(merged, run_ts).violations.items())
+    report.violations = list(table.advance(merged, run_ts, str(load_no)).violations.items())
     if refresh:
         # A line that the load did not send can only have been opened by the refresh.
         opened = table.active().filter(F.col("StartDate") == F.lit(run_ts))
