@@ -14,6 +14,7 @@ if all symbols decided inside it do. The windows that pass are compared by a 96-
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -79,9 +80,18 @@ def _portions(texts: list[str | None]) -> Iterator[tuple[list[int], list[list[by
         yield rows, words
 
 
+class _WordHashes(dict):
+    """Hashes of words, each worked out once."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+
 def _symbols(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for each in words for w in each), np.uint64)
-    return hashes, np.repeat(np.arange(len(words)), [len(w) for w in words])
+    sizes = [len(w) for w in words]
+    hashes = np.fromiter(map(_WordHashes().__getitem__, chain.from_iterable(words)), np.uint64, sum(sizes))
+    return hashes, np.repeat(np.arange(len(words)), sizes)
 
 
 def _window_hashes(words: np.ndarray, window: int) -> list[np.ndarray]:

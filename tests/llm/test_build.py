@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm.minhash import borrowing_order, edited_text, fingerprint, fingerprint_neighbours, likeness
 from ledgerloom.llm.mixing import mixed_documents, mixture, permuted, target_sizes
-from ledgerloom.llm.packing import encoder, packed_documents, plan_sequences, read_ranks
+from ledgerloom.llm.packing import encoder, packed_documents, plan_sequences, read_ranks, token_ids
 from ledgerloom.llm.personal import pattern_spans, personal_data
 from ledgerloom.llm.quality import fit_quality_scorer, rule_votes, score_quality, word_shapes
 from ledgerloom.llm.revisits import canonical_url, resolve_revisits
@@ -92,6 +92,15 @@ def test_packed_pieces_give_the_texts_back(docs, no_docs, rows):
     assert packed_documents(no_docs, ranks).count() == 0
 
 
+def test_ids_are_those_of_the_tokenizer_file(spark, sf001):
+    ranks = read_ranks()
+    fast, named = encoder(ranks), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
+    assert len(texts) >= 1000
+    for text, encoding in zip(texts, named.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert token_ids(text, fast, ranks).tolist() == encoding.ids
+
+
 def test_a_million_spaces_are_packed(spark):
     # Made-up text: a run of white space that is too long for the fast tokenizer.
     text = "Before<|endoftext|> the gap" + " " * 1_000_000 + "après 漢字 it's over"
