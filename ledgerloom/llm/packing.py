@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ from ledgerloom.llm.storage import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Texts whose ids are held in memory together.
+ROWS_AT_ONCE = 500
+
+
 def read_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
     """The vocabulary file of ``tokenizer_dir`` (by default the folder in ``TOKENIZER_DIR``)."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -101,24 +106,26 @@ def token_pieces(
     id_type = source.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = encoder(ranks)
         for batch in batches:
-            out: dict[str, list] = {c: [] for c in ("row", "piece", "start", "length", "ids_crc32", "ids")}
-            for row, text in enumerate(batch["text"]):
-                ids = np.append(token_ids(text or "", tokenizer, ranks), end_id).astype("<u4")
-                first = len(ids) % max_tokens or max_tokens
-                cuts = [0, *range(first, len(ids) + 1, max_tokens)]
-                for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                    values = row, piece, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b].astype(np.int32) if with_ids else None
-                    for column, value in zip(out.values(), values, strict=True):
-                        column.append(value)
-            rows = out.pop("row")
-            if not with_ids:
-                out.pop("ids")
-            yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows].reset_index(drop=True), **out})
-
-    return source.mapInPandas(run, schema)
+            # Few texts at a time: their ids take more memory than the texts.
+            for part in (batch.slice(at, ROWS_AT_ONCE) for at in range(0, batch.num_rows, ROWS_AT_ONCE)):
+                found, ids = [], []
+                for row, text in enumerate(part.column("text")):
+                    ids.append(np.append(token_ids(text.as_py() or "", tokenizer, ranks), end_id).astype("<u4"))
+                    first = len(ids[-1]) % max_tokens or max_tokens
+                    cuts = [0, *range(first, len(ids[-1]) + 1, max_tokens)]
+                    for piece, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                        found.append((row, piece, a, b - a, zlib.crc32(ids[-1][a:b].tobytes())))
+                row, piece, start, length, crc = np.array(found, np.int64).T
+                columns = [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, (start.copy(), length.copy(), crc.copy()))]
+                if with_ids:
+                    edges = np.r_[0, np.cumsum(length)].astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(ids).view(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
+
+    return source.mapInArrow(run, schema)
 
 
 def _two_that_fit(free: np.ndarray, room: int) -> tuple[int, int]:

@@ -163,7 +163,7 @@ def fit_quality_scorer(
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        votes = Counter(rule_votes(text) for batch in batches for text in batch.column(0).to_pylist())
+        votes = Counter(rule_votes(text.as_py()) for batch in batches for text in batch.column(0))
         columns = [pa.array([list(v) for v in votes], pa.list_(pa.int32())), pa.array(list(votes.values()), pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["votes", "documents"])
 
@@ -200,6 +200,6 @@ def score_quality(docs: DataFrame, model: QualityScorer | None, text_col: str =
 
     @F.arrow_udf("double")
     def good(texts: pa.Array) -> pa.Array:
-        return pa.array(map(model.score, texts.to_pylist()), pa.float64())
+        return pa.array([model.score(text.as_py()) for text in texts], pa.float64())
 
     return docs.withColumn("__good", good(F.col(text_col)))
