@@ -577,17 +577,11 @@ def order_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_partitioned_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the active history partitioned by order date and read the folder back.
-
-    Cleaning leaves no NULL Date in the history, so the default partition (where Spark puts
-    an empty partition value) can only hold the empty Date and is read back as ''.
-    """
+    """Publish the active history partitioned by order date and read it back by name, every Date
+    as its exact text."""
     db = ensure_database(spark)
     active = _history(spark, folder).filter("IsActive")
-    path = work_dir(spark, "history-by-date")
-    publish_table(active, f"{db}.history_by_date", path, partition_by=["Date"])
-    back = spark.read.schema(active.schema).parquet(path)
-    return back.withColumn("Date", F.coalesce(F.col("Date"), F.lit(""))).select(*active.columns)
+    return publish_table(active, f"{db}.history_by_date", work_dir(spark, "history-by-date"), partition_by=["Date"])
 
 
 # ---------------------------------------------------------------------------------------------

@@ -163,6 +163,43 @@ def _split_name(name: str) -> tuple[str, str]:
     return db, table
 
 
+def show_table(spark: SparkSession, name: str, query: str, **about: str) -> None:
+    """Let ``<database>.<table>`` show ``query`` from now on. One catalog step: readers find the
+    earlier contents or the new ones. ``about`` is kept with the name as properties."""
+    db, table = _split_name(name)
+    properties = ", ".join(f"'ledgerloom.{key}' = '{value}'" for key, value in about.items())
+    spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{table}` {f'TBLPROPERTIES ({properties})' if about else ''} AS {query}")
+
+
+def shown_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """What :func:`show_table` kept with the name; None when there is no such name or property."""
+    db, table = _split_name(name)
+    if not spark.catalog.tableExists(f"{db}.{table}"):
+        return None
+    rows = spark.sql(f"SHOW TBLPROPERTIES `{db}`.`{table}`").collect()
+    return next((r["value"] for r in rows if r["key"] == f"ledgerloom.{key}"), None)
+
+
+def _empty_mark(column: str) -> str:
+    return f"_{column}_is_empty"
+
+
+def _text_parts(schema: StructType | None, partition_by: Sequence[str] | None) -> list[str]:
+    return [c for c in partition_by or () if isinstance(schema[c].dataType, StringType)]
+
+
+def _exact_parts(table: str, schema: StructType, texts: Sequence[str]) -> str:
+    """A query of ``table`` in which an empty partition text is not NULL.
+
+    Both lie in the same partition folder. Only rows from there are looked at one by one, so a
+    filter on a partition column still picks its folders.
+    """
+    present = " AND ".join(f"`{c}` IS NOT NULL" for c in texts)
+    plain = ", ".join(f"`{c}`" for c in schema.names)
+    exact = ", ".join(f"IF(`{_empty_mark(c)}`, '', `{c}`) AS `{c}`" if c in texts else f"`{c}`" for c in schema.names)
+    return f"SELECT {plain} FROM {table} WHERE {present} UNION ALL SELECT {exact} FROM {table} WHERE NOT ({present})"
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -171,30 +208,36 @@ def register_table(
     schema: StructType | None = None,
     partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Create or repoint the catalog table ``<database>.<table>`` over the files at ``path``.
+    """Show the files at ``path`` as ``<database>.<table>``, in place of what it showed before.
 
-    The database must already exist. The table is external: dropping it never deletes data,
-    so repointing after a successful write of a new folder replaces the published contents in
-    one catalog step. Returns the table read back by name.
+    The database must already exist. The name is a view over one of two external tables: the one
+    that it does not show is set to the new files, then the view switches to it. So the name is
+    never missing, and no data is deleted. ``partition_by`` needs a ``schema``. A plain table of
+    that name is left alone and raises. Returns the table read back by name.
     """
     db, table = _split_name(name)
     if not spark.catalog.databaseExists(db):
         raise ValueError(f"database {db!r} does not exist")
-    qualified = f"`{db}`.`{table}`"
+    part = "files_b" if shown_property(spark, name, "part") == "files_a" else "files_a"
+    files = f"{db}.{table}__{part}"
+    qualified = f"`{db}`.`{table}__{part}`"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    texts = _text_parts(schema, partition_by)
     if partition_by:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields] + [f"`{_empty_mark(c)}` boolean" for c in texts]
         parts = ", ".join(f"`{c}`" for c in partition_by)
         spark.sql(
-            f"CREATE TABLE {qualified} ({columns}) USING {fmt} PARTITIONED BY ({parts}) "
+            f"CREATE TABLE {qualified} ({', '.join(fields)}) USING {fmt} PARTITIONED BY ({parts}) "
             f"LOCATION '{path}'"
         )
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     elif schema is not None:
-        spark.catalog.createTable(f"{db}.{table}", path=path, source=fmt, schema=schema)
+        spark.catalog.createTable(files, path=path, source=fmt, schema=schema)
     else:
-        spark.catalog.createTable(f"{db}.{table}", path=path, source=fmt)
-    spark.catalog.refreshTable(f"{db}.{table}")
+        spark.catalog.createTable(files, path=path, source=fmt)
+    spark.catalog.refreshTable(files)
+    listed = ", ".join(f"`{c}`" for c in (schema or spark.table(files).schema).names)
+    show_table(spark, name, _exact_parts(qualified, schema, texts) if texts else f"SELECT {listed} FROM {qualified}", part=part)
     return spark.table(f"{db}.{table}")
 
 
@@ -205,12 +248,17 @@ def publish_table(
     partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing it), register it under ``name`` and verify
-    that the table read back by name has the written column names and types."""
+    that the table read back by name has the written column names and types.
+
+    Partition folders cannot tell an empty text from NULL, so the files say which it was and the
+    table read by name has both as they were.
+    """
     spark = df.sparkSession
     db, _ = _split_name(name)
     if not spark.catalog.databaseExists(db):
         raise ValueError(f"database {db!r} does not exist")
-    write_parquet(df, path, "overwrite", partition_by)
+    marks = {_empty_mark(c): F.coalesce(F.col(f"`{c}`") == "", F.lit(False)) for c in _text_parts(df.schema, partition_by)}
+    write_parquet(df.withColumns(marks) if marks else df, path, "overwrite", partition_by)
     back = register_table(spark, name, path, schema=df.schema, partition_by=partition_by)
     verify_schema(back, df.schema, name)
     return back

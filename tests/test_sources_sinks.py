@@ -147,6 +147,31 @@ def test_register_replaces_and_needs_database(spark):
     assert spark.table("regtest.t").count() == 1
 
 
+def test_failed_registration_leaves_the_published_table(spark):
+    ensure_database(spark, "regtest")
+    df = spark.createDataFrame([(1, "a")], "id int, v string")
+    sinks.publish_table(df, "regtest.kept", work_dir(spark, "t"))
+    with pytest.raises(Exception, match="no_such_format"):
+        sinks.register_table(spark, "regtest.kept", work_dir(spark, "t"), fmt="no_such_format")
+    assert rows_of(spark.table("regtest.kept")) == rows_of(df)
+    wider = df.withColumn("w", F.lit(2))
+    for _ in range(3):
+        assert rows_of(sinks.publish_table(wider, "regtest.kept", work_dir(spark, "t"))) == rows_of(wider)
+
+
+def test_empty_and_null_partition_texts_stay_apart(spark):
+    ensure_database(spark, "regtest")
+    rows = [("a", "", 1), ("b", None, 1), ("c", "2025-01-01", None), ("d", "", None)]
+    df = spark.createDataFrame(rows, "k string, Date string, part int")
+    for parts in (["Date"], ["part", "Date"]):
+        back = sinks.publish_table(df, "regtest.empty_dates", work_dir(spark, "by-date"), partition_by=parts)
+        assert back.columns == df.columns
+        assert rows_of(back) == rows_of(df)
+    assert [r.k for r in back.where("Date = '' and part = 1").collect()] == ["a"]
+    plan = back.where("Date = '2025-01-01'")._jdf.queryExecution().executedPlan().toString()
+    assert "(Date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_partitioned_publish_keeps_odd_dates(spark):
     ensure_database(spark, "regtest")
     df = spark.createDataFrame(
