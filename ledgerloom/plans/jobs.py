@@ -73,6 +73,7 @@ from ledgerloom.sinks import (
     overwrite_partition,
     read_rejects,
     publish_table,
+    show_table,
     write_parquet,
 )
 from ledgerloom.sources.csvfiles import require_columns, require_rows
@@ -92,7 +93,6 @@ from ledgerloom.sources.tables import (
     PERSON_SCHEMA,
     lowercase_columns,
     read_format,
-    read_if_written,
 )
 
 log = logging.getLogger("ledgerloom.jobs")
@@ -117,12 +117,6 @@ def _run_id(run_ts: dt.datetime) -> str:
     return run_ts.strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def _version_path(root: str) -> str:
-    """A new version folder; names sort by the time of writing, whatever load a run covers."""
-    written = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{root.rstrip('/')}/version=v{written}-{uuid.uuid4().hex[:8]}"
-
-
 # ---------------------------------------------------------------------------------------------
 # Validated customer orders, published as a dated snapshot
 
@@ -248,15 +242,6 @@ def replay_customer_orders(
 # Curation of one delivered load into keyed tables
 
 
-def read_curated(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest version of a curated table kept by :func:`curation_job`; None before the first."""
-    versions = read_if_written(spark, root)
-    if versions is None:
-        return None
-    latest = versions.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{root.rstrip('/')}/version={latest}")
-
-
 def curation_job(
     spark: SparkSession,
     job_name: str,
@@ -266,22 +251,20 @@ def curation_job(
     curated_orders_path: str,
     spend_path: str,
     run_ts: dt.datetime,
+    database: str,
     fmt: str = "parquet",
     load_no: int | None = None,
 ) -> JobReport:
-    """Curate one load from files: read both feeds, upsert them into the standing tables at the
-    curated paths and overwrite the per-order spend table.
+    """Curate one load from files: read both feeds and hand them to :func:`curate_load`.
 
-    ``fmt`` is the format of the feeds, which may be headered CSV. With ``load_no`` only rows with that ``LoadNo`` are taken,
-    for feeds that keep all their loads. See :func:`curate_load` for the steps and
-    :func:`read_curated` for reading the result.
+    ``fmt`` is the format of the feeds, which may be headered CSV. With ``load_no`` only rows with
+    that ``LoadNo`` are taken, for feeds that keep all their loads.
     """
     feeds = [_read_feed(spark, customers_path, fmt, CUSTOMER_SCHEMA), _read_feed(spark, orders_path, fmt, ORDER_SCHEMA)]
     if load_no is not None:
         feeds = [feed.filter(F.col("LoadNo") == load_no) for feed in feeds]
     return curate_load(
-        spark, job_name, *feeds, curated_customers_path, curated_orders_path, spend_path, run_ts,
-        read_curated(spark, curated_customers_path), read_curated(spark, curated_orders_path),
+        spark, job_name, *feeds, curated_customers_path, curated_orders_path, spend_path, run_ts, database
     )
 
 
@@ -294,22 +277,21 @@ def curate_load(
     curated_orders_path: str,
     spend_path: str,
     run_ts: dt.datetime,
-    previous_customers: DataFrame | None = None,
-    previous_orders: DataFrame | None = None,
-    database: str | None = None,
+    database: str,
     buckets: int | None = None,
 ) -> JobReport:
-    """Clean one load, upsert it into the curated customer and order tables and overwrite the
-    per-order spend table.
+    """Clean one load and upsert it into ``curated_customers`` and ``curated_orders`` of
+    ``database``; ``order_spend`` there becomes the load's spend per order.
 
     Cleaning drops rows with NULLs, with text columns holding a null token, and exact repeats.
-    Upserts are keyed by CustId and OrderId with ``OpTs`` as precombine: each run writes a new
-    version folder under the curated roots (returned in the report), so the previous version is
-    never overwritten while it is read. With ``database`` the versions are also catalog tables
-    bucketed by their key (names in the report); passing them back as the previous tables lets
-    the next upsert join shuffle only the incoming load.
+    Upserts are keyed by CustId and OrderId with ``OpTs`` as precombine. Each run writes tables of
+    its own under the three paths, the keyed ones bucketed by key, so that the next upsert shuffles
+    the incoming load only. The three names switch to them after the last write: a run that fails
+    before changes none, and repeating a run that failed while switching completes it.
     """
     report = JobReport(job_name)
+    if not spark.catalog.databaseExists(database):
+        raise ValueError(f"database {database!r} does not exist")
     cust = require_columns(customers, CUSTOMER_COLUMNS, "customers").select(*CUSTOMER_COLUMNS)
     ords = require_columns(orders, ORDER_COLUMNS, "orders").select(*ORDER_COLUMNS)
     # Row counts are observed while the upserts are written, not by extra passes.
@@ -321,27 +303,23 @@ def curate_load(
     o_clean = clean_table(ords.observe(obs["o_read"], one.alias("orders_read"))).observe(
         obs["o_clean"], one.alias("orders_cleaned")
     )
-    new_c = upsert(previous_customers, stamp_history(c_clean, run_ts), ["CustId"])
-    new_o = upsert(previous_orders, stamp_history(o_clean, run_ts), ["OrderId"])
-    c_path = _version_path(curated_customers_path)
-    o_path = _version_path(curated_orders_path)
-    if database is None:
-        write_parquet(new_c, c_path)
-        write_parquet(new_o, o_path)
-    else:
-        n_buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-        stamp = c_path.rsplit("/", 1)[-1].replace("version=v", "").replace("-", "_").lower()
-        for df, key, path, name in (
-            (new_c, "CustId", c_path, "curated_customers"),
-            (new_o, "OrderId", o_path, "curated_orders"),
-        ):
-            table = f"{database}.{name}__v{stamp}"
-            df.write.bucketBy(n_buckets, key).sortBy(key).option("path", path).saveAsTable(table)
-            report.outputs[f"{name}_table"] = table
+    run = uuid.uuid4().hex[:12]
+    n_buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    for name, key, root, load in (
+        ("curated_customers", "CustId", curated_customers_path, c_clean),
+        ("curated_orders", "OrderId", curated_orders_path, o_clean),
+    ):
+        known = spark.table(f"{database}.{name}") if spark.catalog.tableExists(f"{database}.{name}") else None
+        merged = upsert(known, stamp_history(load, run_ts), [key])
+        path = f"{root.rstrip('/')}/run_{run}"
+        merged.write.bucketBy(n_buckets, key).sortBy(key).option("path", path).saveAsTable(f"{database}.{name}__{run}")
+        report.outputs[name] = path
     for o in obs.values():
         report.counts.update(o.get)
-    write_parquet(order_spend(clean_table(ords)), spend_path, "overwrite")
-    report.outputs.update({"customers": c_path, "orders": o_path, "spend": spend_path})
+    report.outputs["order_spend"] = f"{spend_path.rstrip('/')}/run_{run}"
+    order_spend(clean_table(ords)).write.option("path", report.outputs["order_spend"]).saveAsTable(f"{database}.order_spend__{run}")
+    for name in report.outputs:
+        show_table(spark, f"{database}.{name}", f"SELECT * FROM `{database}`.`{name}__{run}`")
     log.info("%s: %s", job_name, report.counts)
     return report
 

@@ -373,7 +373,9 @@ def curation_job(spark: SparkSession, folder: str, load: int = DEFAULT_LOAD) ->
     """Run the curation job on one delivered load and return the published per-order spend."""
     root = folder.rstrip("/")
     out = work_dir(spark, "curation")
-    report = jobs.curation_job(
+    # Standing tables of its own: other loads curated in this session do not mix in.
+    db = ensure_database(spark, f"curation_{out.rsplit('-', 1)[-1]}")
+    jobs.curation_job(
         spark,
         f"curation-load-{load}",
         f"{root}/cust_snapshots.parquet",
@@ -382,9 +384,10 @@ def curation_job(spark: SparkSession, folder: str, load: int = DEFAULT_LOAD) ->
         f"{out}/orders",
         f"{out}/spend",
         load_time(read_table(spark, folder, "order_lines").filter(F.col("LoadNo") == load), load),
+        db,
         load_no=load,
     )
-    return spark.read.parquet(report.outputs["spend"])
+    return spark.table(f"{db}.order_spend")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -142,14 +142,25 @@ def test_curation_job(spark):
         "OrderId string, ItemName string, PricePerUnit decimal(10,2), Qty int, Date string, CustId string",
     )
     out = work_dir(spark, "curation")
-    report = jobs.curate_load(
-        spark, "t", cust, orders, f"{out}/c", f"{out}/o", f"{out}/spend", dt.datetime(2025, 2, 1, tzinfo=UTC)
-    )
-    spend = spark.read.parquet(report.outputs["spend"]).collect()
+    db = ensure_database(spark, "curation_small")
+    ts = dt.datetime(2025, 2, 1, tzinfo=UTC)
+    report = jobs.curate_load(spark, "t", cust, orders, f"{out}/c", f"{out}/o", f"{out}/spend", ts, db)
+
+    def published():
+        return {name: rows_of(spark.table(f"{db}.{name}")) for name in ("curated_customers", "curated_orders", "order_spend")}
+
+    spend = spark.table(f"{db}.order_spend").collect()
     assert [(r.OrderId, r.TotalOrderSpend, r.ItemCount) for r in spend] == [("O1", Decimal("250.00"), 2)]
-    assert spark.read.parquet(report.outputs["customers"]).count() == 1
-    assert spark.read.parquet(report.outputs["orders"]).count() == 1
+    assert spark.table(f"{db}.curated_customers").count() == 1
+    assert spark.table(f"{db}.curated_orders").count() == 1
+    assert spark.read.parquet(report.outputs["curated_orders"]).count() == 1
     assert report.counts["orders_read"] == 3 and report.counts["orders_cleaned"] == 2
+    # A run that fails after its customers were written changes no published table.
+    before = published()
+    broken = orders.withColumn("OrderId", F.raise_error(F.lit("unreadable order")).cast("string"))
+    with pytest.raises(Exception, match="unreadable order"):
+        jobs.curate_load(spark, "t", cust.limit(0), broken, f"{out}/c", f"{out}/o", f"{out}/spend", ts, db)
+    assert published() == before
 
 
 def test_refresh_without_change_is_a_no_op(spark, data_root):
@@ -209,13 +220,13 @@ def test_curation_over_six_loads_equals_bulk_upsert(spark, data_root):
 
     folder = f"{data_root}/sf0.001"
     snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
-    out = work_dir(spark, "curation-loads")
+    out, db = work_dir(spark, "curation-loads"), ensure_database(spark, "curation_loads")
     for n, ts in load_times(lines):
         jobs.curation_job(
             spark, f"load-{n}", f"{folder}/cust_snapshots.parquet", f"{folder}/order_lines.parquet",
-            f"{out}/c", f"{out}/o", f"{out}/spend", ts, load_no=n,
+            f"{out}/c", f"{out}/o", f"{out}/spend", ts, db, load_no=n,
         )
-    prev_c, prev_o = jobs.read_curated(spark, f"{out}/c"), jobs.read_curated(spark, f"{out}/o")
+    prev_c, prev_o = spark.table(f"{db}.curated_customers"), spark.table(f"{db}.curated_orders")
     assert rows_of(prev_c) == rows_of(queries.customer_upsert(spark, folder))
     assert rows_of(prev_o) == rows_of(queries.order_upsert_by_order(spark, folder))
 
@@ -255,14 +266,12 @@ def test_curation_with_bucketed_tables(spark, data_root):
     snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
     ensure_database(spark, "curbkt")
     out = work_dir(spark, "curation-bucketed")
-    prev_c = prev_o = None
     for n, ts in load_times(lines):
-        report = jobs.curate_load(
+        jobs.curate_load(
             spark, f"load-{n}", snap.filter(F.col("LoadNo") == n), lines.filter(F.col("LoadNo") == n),
-            f"{out}/c", f"{out}/o", f"{out}/spend", ts, prev_c, prev_o, database="curbkt",
+            f"{out}/c", f"{out}/o", f"{out}/spend", ts, "curbkt",
         )
-        prev_c = spark.table(report.outputs["curated_customers_table"])
-        prev_o = spark.table(report.outputs["curated_orders_table"])
+    prev_c, prev_o = spark.table("curbkt.curated_customers"), spark.table("curbkt.curated_orders")
     assert rows_of(prev_c) == rows_of(queries.customer_upsert(spark, folder))
     assert rows_of(prev_o) == rows_of(queries.order_upsert_by_order(spark, folder))
     # The stored table is read bucketed by its key: only the batch side is shuffled.
