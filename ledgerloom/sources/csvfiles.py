@@ -7,17 +7,15 @@ of failing the job.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom.functions.csvfields import CSV_DIALECT, parse_decimal_field, parse_int_field
 from ledgerloom.functions.text import NULL_TOKENS
+from ledgerloom.session import work_dir
 
 # Options that make a CSV export read back exactly: quotes doubled, no whitespace trimming,
 # NULL written as \N so it stays apart from the empty string, microsecond timestamps.
@@ -81,11 +79,8 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     return type_order_fields(raw)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files under ``path`` by the column names of their first line, without byte-order mark.
-
-    One short row per file reaches the driver, as does Spark's own listing of the files.
-    """
+def _file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """``file`` and the column ``names`` on its first line that is not blank, without byte-order mark."""
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
     # Ids rise with the lines of a file part, and only the first part holds the header.
     heads = (
@@ -94,50 +89,56 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
         .groupBy("file")
         .agg(F.min(F.struct("line", "value"))["value"].alias("header"))
     )
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for row in heads.collect():
-        names = tuple(n.strip().strip('"') for n in row["header"].lstrip("\ufeff").split(","))
-        groups.setdefault(names, []).append(unquote(row["file"]))
-    return groups
+    names = F.split(F.regexp_replace("header", "^\ufeff", ""), ",")
+    return heads.select("file", F.transform(names, lambda n: F.trim(F.replace(n, F.lit('"'), F.lit("")))).alias("names"))
+
+
+#: Types that a column of text can turn out to have, the narrowest first.
+INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Every CSV under ``path`` with types inferred by the reader, for sources without a
-    declared schema.
-
-    Files are read in groups of one header each, so a value always stands under its own column
-    name, whatever the order of a file's columns. Names that differ in case only are one column,
-    spelled as in most files; a column that a file lacks is NULL there. Where groups disagree on a type the
-    column is text, or double if all are numbers. Null tokens are read as NULL; a spelling other than
-    ``NULL`` leaves its column text.
+    """Every CSV under ``path`` with types found from all values, for sources without a declared
+    schema.
+
+    A value stands under the column that its own file's header names, whatever the order of the
+    file's columns. Names that differ in case only are one column, spelled as in most files; a
+    column that a file lacks is NULL there. A column has the first of :data:`INFERRED_TYPES` that
+    all its values fit, else text; empty fields and null tokens are NULL. Types come from one
+    aggregate over all files, so the driver sees columns, never files.
     """
-    groups = _files_by_header(spark, path)
-    if not groups:
+    headers_path = work_dir(spark, "csv-headers")
+    _file_headers(spark, path).write.parquet(headers_path)  # stored, so that a small one is broadcast
+    headers = spark.read.parquet(headers_path)
+    spellings = headers.select("file", F.explode("names").alias("name")).where("name != ''").groupBy("name").agg(F.count_distinct("file").alias("files"))
+    shown: dict[str, str] = {}
+    for row in spellings.orderBy(F.desc("files"), "name").collect():
+        shown.setdefault(row["name"].lower(), row["name"])
+    if not shown:
         raise ValueError(f"{path} holds no CSV file with a header")
-    options = CSV_DIALECT | {"header": "true", "nullValue": "NULL"}
-    found: dict[str, set[DataType]] = {}
-    spelled: dict[str, Counter[str]] = {}
-    for names, files in groups.items():
-        inferred = spark.read.options(**options, inferSchema="true").csv(files).schema
-        for name, column in zip(names, inferred, strict=True):
-            found.setdefault(name.lower(), set()).add(column.dataType)
-            spelled.setdefault(name.lower(), Counter())[name] += len(files)
-    types = {
-        name: next(iter(kinds))
-        if len(kinds) == 1
-        else DoubleType()
-        if all(isinstance(k, NumericType) for k in kinds)
-        else StringType()
-        for name, kinds in found.items()
+    width = headers.agg(F.max(F.size("names"))).first()[0]
+    places = [f"_{i}" for i in range(width)]
+    reader = spark.read.schema(text_schema(places)).options(**CSV_DIALECT, header="true", recursiveFileLookup="true")
+    rows = reader.csv(path).select(F.array(*places).alias("fields"), F.col("_metadata.file_path").alias("file"))
+    lower = headers.select("file", F.transform("names", F.lower).alias("names"))
+
+    def value(name: str) -> Column:
+        text = F.get("fields", F.array_position("names", F.lit(name)).cast("int") - 1)
+        return F.when((text != "") & ~text.isin(*NULL_TOKENS), text).alias(shown[name])
+
+    texts = rows.join(lower, "file").select(*[value(name) for name in sorted(shown)])
+    fits = [
+        F.every(F.col(f"`{c}`").isNull() | F.col(f"`{c}`").try_cast(kind).isNotNull()).alias(f"{i} {kind}")
+        for i, c in enumerate(texts.columns)
+        for kind in INFERRED_TYPES
+    ]
+    filled = [F.count(F.col(f"`{c}`")).alias(f"{i} filled") for i, c in enumerate(texts.columns)]
+    found = texts.agg(*fits, *filled).first()
+    kinds = {
+        c: next((kind for kind in INFERRED_TYPES if found[f"{i} filled"] and found[f"{i} {kind}"]), "string")
+        for i, c in enumerate(texts.columns)
     }
-    shown = {name: max(sorted(count), key=count.__getitem__) for name, count in spelled.items()}
-    parts = []
-    for names, files in groups.items():
-        schema = StructType([StructField(shown[n.lower()], types[n.lower()]) for n in names])
-        parts.append(spark.read.schema(schema).options(**options).csv(files))
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    texts = [f.name for f in rows.schema if isinstance(f.dataType, StringType)]
-    return rows.withColumns({c: F.when(~F.col(f"`{c}`").isin(*NULL_TOKENS), F.col(f"`{c}`")) for c in texts})
+    return texts.select(*[F.col(f"`{c}`").try_cast(kind).alias(c) for c, kind in kinds.items()])
 
 
 def require_columns(df: DataFrame, columns: Sequence[str], source: str = "source") -> DataFrame:

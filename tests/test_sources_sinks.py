@@ -264,3 +264,18 @@ def test_inferred_columns_hold_their_own_values(spark, tmp_path):
     assert dict(df.dtypes) == {"id": "int", "name": "string", "price": "double"}
     rows = sorted(tuple(r) for r in df.select("id", F.coalesce("name", F.lit("-")), F.coalesce("price", F.lit(0.0))).collect())
     assert rows == [(1, "one", 2.5), (2, "-", 3.0), (3, "-", 4.0), (4, "x, y", 0.0), (5, "five", 0.0)]
+
+
+def test_inferred_types_fit_every_value(spark, tmp_path):
+    from ledgerloom.sources.csvfiles import read_csv_inferred
+
+    (tmp_path / "a.csv").write_text("Id,day,big,flag,mixed,none\n1,2025-01-31,5000000000,true,7,\nid,,,,,\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("flag,Id,mixed\nfalse,2,x7,surplus\n\nFalse\n", encoding="utf-8")
+    df = read_csv_inferred(spark, str(tmp_path))
+    assert dict(df.dtypes) == {"Id": "string", "big": "bigint", "day": "date", "flag": "boolean", "mixed": "string", "none": "string"}
+    rows = sorted((r.Id or "", r.flag, r.mixed, r.big) for r in df.collect())
+    assert rows == [("", False, None, None), ("1", True, "7", 5000000000), ("2", False, "x7", None), ("id", None, None, None)]
+    with pytest.raises(ValueError, match="no CSV file"):
+        (tmp_path / "none").mkdir()
+        (tmp_path / "none" / "blank.csv").write_text("\n")
+        read_csv_inferred(spark, str(tmp_path / "none"))
