@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import enrich, history, quality, spend, upsert
-from ledgerloom.plans import jobs
+from ledgerloom.plans import jobs, landedfiles
 from ledgerloom.plans.historytable import HistoryTable
 from ledgerloom.plans.loads import (
     CUSTOMER_KEY,
@@ -280,6 +280,22 @@ def typed_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(report.outputs["quarantine"]).select("path", "line_no", "line", "reasons")
 
 
+def refused_file_recovery_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows of landed files that were refused only for the order or case of their columns."""
+    report = landedfiles.recover_refused_files(spark, read_table(spark, folder, "landed_lines"), work_dir(spark, "recovered"))
+    return spark.read.parquet(report.outputs["orders"]).drop("arrived_at")
+
+
+def landed_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order history kept by the landed customer and order files, in two runs as they arrived."""
+    lines, out = read_table(spark, folder, "landed_lines"), work_dir(spark, "landed-history-run")
+    db = ensure_database(spark, f"landed_{out.rsplit('-', 1)[-1]}")
+    half = lines.agg(F.expr("timestamp_micros(cast(avg(unix_micros(arrived_at)) as bigint))")).first()[0]
+    for landed_by_now in (lines.where(F.col("arrived_at") <= F.lit(half)), lines):
+        _, history = landedfiles.landed_history_job(spark, landed_by_now, f"{db}.order_history", f"{db}.customer_spend", out)
+    return history
+
+
 def landed_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of every landed order line, parsed from the stored lines."""
     return landed.parse_landed_orders(read_table(spark, folder, "landed_lines"))
