@@ -34,6 +34,14 @@ def test_permutation_visits_every_index_once():
         assert sorted(permuted(index, np.full(size, size), np.full(size, 7))) == list(index)
 
 
+def test_mix_broadcasts_no_slots(docs):
+    mixed = mixture(docs, [1, 2, 3], block_words=4)[1]
+    assert mixed.collect()
+    # Adaptive execution picks the joins while the query runs.
+    final = mixed._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert re.search(r"SortMergeJoin(\(skew=\w+\))? \[number#\d+, block#\d+L\]", final)
+
+
 def test_mix_meets_its_targets_and_limits(docs, no_docs, rows):
     sized, mixed = mixture(docs, [1, 2, 3], block_words=4)
     owners = sized.select("doc_id", "text_key", "source").distinct()
