@@ -33,10 +33,11 @@ def write_parquet(
     w.parquet(path)
 
 
-# What keeps values exact in formats that hold text only.
+# What keeps values exact in formats that hold text only. Text takes several times the room of
+# Parquet, so it is compressed.
 FORMAT_OPTIONS: dict[str, dict[str, str]] = {
-    "csv": CSV_EXACT,
-    "json": {"timestampFormat": CSV_EXACT["timestampFormat"]},
+    "csv": CSV_EXACT | {"compression": "gzip"},
+    "json": {"timestampFormat": CSV_EXACT["timestampFormat"], "compression": "gzip"},
 }
 
 

@@ -240,6 +240,12 @@ def test_exact_csv_keeps_line_breaks_backslashes_and_the_null_text(spark, tmp_pa
         assert sorted(map(tuple, sinks.read_back(spark, str(tmp_path / fmt), source.schema, fmt).collect())) == rows
 
 
+def test_text_formats_are_written_compressed(spark, tmp_path):
+    for fmt in ("csv", "json"):
+        sinks.write_format(spark.range(5), str(tmp_path / fmt), fmt)
+        assert all(file.endswith(".gz") for file in spark.read.text(str(tmp_path / fmt)).inputFiles())
+
+
 def test_fields_of_a_very_long_line_are_counted(spark):
     from ledgerloom.functions.csvfields import csv_field_count
 
