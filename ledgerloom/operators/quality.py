@@ -261,11 +261,11 @@ def reject_reasons(
 
     Reasons: ``null_value``, ``null_token``, ``duplicate`` (all but one of each set of equal
     rows), ``bad_price``, ``bad_qty``, ``bad_date``. A NULL yields ``null_value`` only. Equal rows
-    are counted once per value set, then re-expanded, which keeps every input row and lets the
-    shuffle carry one row per distinct value set.
+    are counted once per value set, then re-expanded, which keeps every input row. The rows are
+    shuffled before they are counted, so that no task holds the value sets of a whole file split.
     """
     cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = df.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     expanded = grouped.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
     checks = [
         ("null_value", any_null(value_cols)),

@@ -136,3 +136,11 @@ def test_keep_one_per_key_groups_null(spark):
     df = spark.createDataFrame(rows, "cid bigint, fname string, lname string")
     out = quality.keep_one_per_key(df, ["cid"]).collect()
     assert len(out) == 2
+
+
+def test_order_lines_are_shuffled_once_before_they_are_grouped(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/order_lines.parquet")
+    for df in (quality.reject_reasons(lines),):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1
+        assert "Aggregate" not in plan[plan.index("Exchange ") :]
