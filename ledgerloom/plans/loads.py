@@ -7,6 +7,7 @@ through cleaning and joins makes every dedup and join per load, without a job pe
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,18 @@ def clean_customer_loads(
     return clean_table(snapshots.select(*CUSTOMER_COLUMNS, *load_cols), CUSTOMER_COLUMNS)
 
 
-def clean_order_loads(order_lines: DataFrame, load: int | None = None) -> DataFrame:
-    """Cleaned order lines of every load (or of one), with LoadNo and LoadTs."""
+def clean_order_loads(
+    order_lines: DataFrame, load: int | None = None, cluster_by: Sequence[str] = SUMMARY_KEY
+) -> DataFrame:
+    """Cleaned order lines of every load (or of one), with LoadNo and LoadTs.
+
+    The lines are first hash-partitioned by ``cluster_by``: a task then holds the distinct lines of
+    one shuffle partition, not those of a whole file split, and later steps keyed by these
+    columns need no shuffle of their own.
+    """
     if load is not None:
         order_lines = order_lines.filter(F.col("LoadNo") == load)
+    order_lines = order_lines.repartition(*cluster_by)
     return clean_table(order_lines.select(*ORDER_COLUMNS, *LOAD_COLUMNS), ORDER_COLUMNS)
 
 
@@ -43,17 +52,13 @@ def summary_loads(
     snapshots: DataFrame,
     order_lines: DataFrame,
     load: int | None = None,
-    cluster_by_key: bool = False,
 ) -> DataFrame:
     """The order summary of every load (or of one): cleaned orders joined to the same load's
     cleaned customers on CustId, nine business columns plus LoadNo and LoadTs.
 
-    With ``cluster_by_key`` the order lines are hash-partitioned by the summary key before
-    cleaning: their dedup then needs no shuffle of its own, and when the customer side is
-    broadcast the summary comes out already clustered for the history windows.
+    The order lines are clustered by the summary key: when the customer side is broadcast, the
+    summary comes out already clustered for the history windows.
     """
-    if cluster_by_key:
-        order_lines = order_lines.repartition(*SUMMARY_KEY)
     cust = clean_customer_loads(snapshots, load, with_load_time=False)
     orders = clean_order_loads(order_lines, load)
     return order_summary_join(cust, orders, extra_keys=["LoadNo"])
@@ -65,7 +70,7 @@ def order_history(snapshots: DataFrame, order_lines: DataFrame, through_load: in
     if through_load is not None:
         snapshots = snapshots.filter(F.col("LoadNo") <= through_load)
         order_lines = order_lines.filter(F.col("LoadNo") <= through_load)
-    return replay_history(summary_loads(snapshots, order_lines, cluster_by_key=True), SUMMARY_KEY)
+    return replay_history(summary_loads(snapshots, order_lines), SUMMARY_KEY)
 
 
 LINE_KEY = ["CustId", "OrderId", "ItemName"]
@@ -73,7 +78,7 @@ LINE_KEY = ["CustId", "OrderId", "ItemName"]
 
 def order_line_history(order_lines: DataFrame) -> DataFrame:
     """Type 2 history of the order lines alone over all loads, whether or not their customer is known."""
-    return replay_history(clean_order_loads(order_lines.repartition(*LINE_KEY)), LINE_KEY)
+    return replay_history(clean_order_loads(order_lines, cluster_by=LINE_KEY), LINE_KEY)
 
 
 def lines_waiting(lines: DataFrame, customers: DataFrame, loads: list[tuple[int, dt.datetime]]) -> DataFrame:
