@@ -86,7 +86,7 @@ def drop_null_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """All order lines without NULLs and null tokens, exact repeats (all eight columns) kept once."""
-    return quality.clean_table(read_table(spark, folder, "order_lines"))
+    return quality.clean_table(read_table(spark, folder, "order_lines").repartition(*SUMMARY_KEY))
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:

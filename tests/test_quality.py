@@ -139,10 +139,11 @@ def test_keep_one_per_key_groups_null(spark):
 
 
 def test_order_lines_are_shuffled_once_before_they_are_grouped(spark, sf001):
+    from ledgerloom.plans import queries as q
     from ledgerloom.plans.loads import clean_order_loads
 
     lines = spark.read.parquet(f"{sf001}/order_lines.parquet")
-    for df in (quality.reject_reasons(lines), clean_order_loads(lines)):
+    for df in (quality.reject_reasons(lines), clean_order_loads(lines), q.clean_orders(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange ") == 1
         assert "Aggregate" not in plan[plan.index("Exchange ") :]
