@@ -362,7 +362,7 @@ def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_line_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines keyed by (OrderId, ItemName) after upserting loads 1..6: corrections replace, replays change nothing."""
-    loads = clean_order_loads(read_table(spark, folder, "order_lines"))
+    loads = clean_order_loads(read_table(spark, folder, "order_lines"), cluster_by=["OrderId", "ItemName"])
     return _write_keyed(spark, upsert.latest_per_key(_stamped_loads(loads), ["OrderId", "ItemName"]), "order-lines")
 
 
@@ -380,7 +380,7 @@ def _write_keyed(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def customer_lifetime_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: orders, lines and spend of the curated order-line table."""
-    loads = clean_order_loads(read_table(spark, folder, "order_lines"))
+    loads = clean_order_loads(read_table(spark, folder, "order_lines"), cluster_by=["OrderId", "ItemName"])
     curated = upsert.latest_per_key(_stamped_loads(loads), ["OrderId", "ItemName"])
     return spend.customer_lifetime(curated)
 
