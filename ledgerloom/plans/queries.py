@@ -368,7 +368,7 @@ def order_line_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_upsert_by_order(spark: SparkSession, folder: str) -> DataFrame:
     """Orders keyed by OrderId alone after upserting loads 1..6: one surviving line per order."""
-    loads = clean_order_loads(read_table(spark, folder, "order_lines"))
+    loads = clean_order_loads(read_table(spark, folder, "order_lines"), cluster_by=["OrderId"])
     return _write_keyed(spark, upsert.latest_per_key(_stamped_loads(loads), ["OrderId"]), "orders")
 
 

@@ -139,11 +139,15 @@ def test_keep_one_per_key_groups_null(spark):
 
 
 def test_order_lines_are_shuffled_once_before_they_are_grouped(spark, sf001):
+    from ledgerloom.operators.upsert import latest_per_key
     from ledgerloom.plans import queries as q
     from ledgerloom.plans.loads import clean_order_loads
 
     lines = spark.read.parquet(f"{sf001}/order_lines.parquet")
-    for df in (quality.reject_reasons(lines), clean_order_loads(lines), q.clean_orders(spark, sf001)):
+    keyed = [
+        latest_per_key(clean_order_loads(lines, cluster_by=keys), keys, "LoadTs") for keys in (["OrderId"], ["OrderId", "ItemName"])
+    ]
+    for df in (q.clean_orders(spark, sf001), q.reject_reasons(spark, sf001), clean_order_loads(lines), *keyed):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange ") == 1
         assert "Aggregate" not in plan[plan.index("Exchange ") :]
