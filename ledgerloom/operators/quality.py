@@ -70,6 +70,11 @@ def clean_table(
     return dedup_rows(drop_null_tokens(drop_null_rows(df, cols), cols, tokens))
 
 
+def value_hashes(cols: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes, ``_hash_a`` and ``_hash_b``, that together stand for the values of ``cols``."""
+    return [F.xxhash64(*cols).alias("_hash_a"), F.xxhash64(F.lit("b"), *cols).alias("_hash_b")]
+
+
 def cleaning_audit(
     df: DataFrame,
     cols: Sequence[str],
@@ -78,8 +83,9 @@ def cleaning_audit(
 ) -> DataFrame:
     """Per group, rows read and rows removed as NULL, as null token and as repeat, and rows kept.
 
-    One pass: rows are first counted per distinct value set (a partial aggregation, so hot
-    values never meet in one task), then the small result is summed per group. The law
+    One pass: rows are first counted per distinct value set, then the counts are summed per group.
+    A value set is known by two 64-bit hashes, which take a fraction of its room, and the hashes
+    are shuffled before they are counted, so that no task holds those of a whole file split. The law
     ``rows_read = removed_null + removed_token + removed_repeat + rows_kept`` holds by
     construction. ``empty_warning`` flags a group where nothing survives.
     """
@@ -87,11 +93,9 @@ def cleaning_audit(
     cols = list(cols)
     is_null = any_null(cols)
     is_token = any_token(string_columns(df, cols), tokens)
-    per_value = (
-        df.groupBy(*group_cols, *cols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumns({"_null": is_null, "_token": is_token})
-    )
+    hashed = df.select(*group_cols, is_null.alias("_null"), is_token.alias("_token"), *value_hashes(cols))
+    values = hashed.repartition("_hash_a", "_hash_b")
+    per_value = values.groupBy(*hashed.columns).agg(F.count(F.lit(1)).alias("_n"))
     kept = ~F.col("_null") & ~F.col("_token")
     return per_value.groupBy(*group_cols).agg(
         F.sum("_n").alias("rows_read"),

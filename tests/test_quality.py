@@ -151,3 +151,11 @@ def test_order_lines_are_shuffled_once_before_they_are_grouped(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange ") == 1
         assert "Aggregate" not in plan[plan.index("Exchange ") :]
+
+
+def test_audit_shuffles_before_it_groups(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (1, None, "x"), (1, None, "x"), (1, "null", "x"), (2, "a", "x")]
+    audit = quality.cleaning_audit(spark.createDataFrame(rows, "LoadNo int, k string, v string"), ["k", "v"])
+    plan = audit._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange") :]  # nothing is grouped below the first shuffle
+    assert sorted(tuple(r) for r in audit.collect()) == [(1, 5, 2, 1, 1, 1, False), (2, 1, 0, 0, 0, 1, False)]
