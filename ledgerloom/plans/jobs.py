@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.csvfields import CSV_DIALECT
-from ledgerloom.functions.text import any_null
 from ledgerloom.operators.enrich import (
     TABLE_MAPPINGS,
     build_table,
@@ -345,17 +344,11 @@ def ingest_job(
     src = require_rows(source.select(*columns), table_name)
     audit = cleaning_audit(src, columns, group_cols=()).collect()[0]
     report.counts.update({k: audit[k] for k in ("rows_read", "removed_null", "removed_token", "removed_repeat", "rows_kept")})
-    out = build_table(clean_table(src), TABLE_MAPPINGS[table], run_ts)
+    # Shuffled before repeats are dropped, so that no task holds the rows of a whole file split.
+    out = build_table(clean_table(src.repartition(*columns)), TABLE_MAPPINGS[table], run_ts)
     publish_table(out, table_name, path)
-    remaining = (
-        spark.table(table_name)
-        .agg(
-            F.count_if(any_null(columns)).alias("nulls"),
-            (F.count(F.lit(1)) - F.count_distinct(F.struct(*columns))).alias("repeats"),
-        )
-        .collect()[0]
-    )
-    if remaining["nulls"] or remaining["repeats"]:
+    remaining = cleaning_audit(spark.table(table_name), columns, group_cols=()).collect()[0]
+    if remaining["removed_null"] or remaining["removed_repeat"]:
         raise RuntimeError(f"{table_name}: cleaning left {remaining.asDict()}")
     report.outputs = {"table": table_name, "path": path}
     log.info("%s: %s", report.job, report.counts)

@@ -13,6 +13,7 @@ from ledgerloom.plans import jobs
 from ledgerloom.plans.queries import ensure_database
 from ledgerloom.plans.loads import load_times, order_history
 from ledgerloom.session import work_dir
+from ledgerloom.sinks import publish_table
 from ledgerloom.sources.tables import CUSTOMER_COLUMNS, ORDER_COLUMNS, read_table
 from tests.helpers import diff, rows_of
 
@@ -283,3 +284,19 @@ def test_curation_with_bucketed_tables(spark, data_root):
     batch = stamp_history(fresh, last_ts)
     plan = upsert(prev_o, batch, ["OrderId"])._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+
+
+def test_ingest_shuffles_before_it_drops_repeats(spark, monkeypatch):
+    ensure_database(spark, "jobtest")
+    plans = []
+
+    def publish(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return publish_table(df, *args)
+
+    monkeypatch.setattr(jobs, "publish_table", publish)
+    source = spark.createDataFrame([("C1", "Ann", "a@x.example", "North")] * 2, "CustId string, Name string, EmailId string, Region string")
+    run_ts = dt.datetime(2025, 2, 1, 2, tzinfo=UTC)
+    jobs.ingest_job(spark, source, "customer", run_ts, "jobtest.shuffled", work_dir(spark, "shuffled"))
+    assert "Aggregate" not in plans[0][plans[0].rindex("Exchange") :]  # nothing is grouped below the shuffle
+    assert spark.table("jobtest.shuffled").count() == 1
