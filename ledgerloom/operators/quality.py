@@ -10,8 +10,9 @@ runs an extra Spark action just to log.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -70,7 +71,7 @@ def clean_table(
     return dedup_rows(drop_null_tokens(drop_null_rows(df, cols), cols, tokens))
 
 
-def value_hashes(cols: Sequence[str]) -> list[Column]:
+def value_hashes(cols: Sequence[str | Column]) -> list[Column]:
     """Two 64-bit hashes, ``_hash_a`` and ``_hash_b``, that together stand for the values of ``cols``."""
     return [F.xxhash64(*cols).alias("_hash_a"), F.xxhash64(F.lit("b"), *cols).alias("_hash_b")]
 
@@ -265,16 +266,16 @@ def reject_reasons(
 
     Reasons: ``null_value``, ``null_token``, ``duplicate`` (all but one of each set of equal
     rows), ``bad_price``, ``bad_qty``, ``bad_date``. A NULL yields ``null_value`` only. Equal rows
-    are counted once per value set, then re-expanded, which keeps every input row. The rows are
-    shuffled before they are counted, so that no task holds the value sets of a whole file split.
+    are numbered within their value set, which keeps every input row. A value set is known by two
+    64-bit hashes, so that only columns the caller uses are moved.
     """
     cols = df.columns
-    grouped = df.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    expanded = grouped.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
+    # A hash passes over NULLs, so it also covers where they are.
+    hashes = value_hashes([*cols, *[F.col(c).isNull() for c in cols]])
+    copies = Window.partitionBy("_hash_a", "_hash_b").orderBy("_hash_a")
     checks = [
         ("null_value", any_null(value_cols)),
         ("null_token", any_token(string_columns(df, value_cols), tokens)),
-        ("duplicate", F.col("_copy") > 1),
         ("bad_price", F.coalesce(F.col("PricePerUnit") <= 0, F.lit(False))),
         ("bad_qty", F.coalesce(F.col("Qty") <= 0, F.lit(False))),
         (
@@ -282,13 +283,12 @@ def reject_reasons(
             F.col("Date").isNotNull() & strict_iso_date("Date").isNull(),
         ),
     ]
-    reasons = F.array_sort(
-        F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    )
-    return (
-        expanded.select(*cols, reasons.alias("reasons"))
-        .filter(F.size("reasons") > 0)
-    )
+    # Told before the shuffle, one bit for each check.
+    failed = reduce(lambda a, b: a + b, [F.when(cond, 1 << i).otherwise(0) for i, (_, cond) in enumerate(checks)])
+    numbered = df.select(*cols, failed.alias("_failed"), *hashes).withColumn("_copy", F.row_number().over(copies))
+    found = [F.when(F.col("_failed").bitwiseAND(1 << i) != 0, name) for i, (name, _) in enumerate(checks)]
+    reasons = F.array_sort(F.array_compact(F.array(*found, F.when(F.col("_copy") > 1, "duplicate"))))
+    return numbered.where("_failed != 0 or _copy > 1").select(*cols, reasons.alias("reasons"))
 
 
 def reason_counts(rejected: DataFrame, group_cols: Sequence[str] = ("LoadNo",)) -> DataFrame:

@@ -159,3 +159,17 @@ def test_audit_shuffles_before_it_groups(spark):
     plan = audit._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[plan.rindex("Exchange") :]  # nothing is grouped below the first shuffle
     assert sorted(tuple(r) for r in audit.collect()) == [(1, 5, 2, 1, 1, 1, False), (2, 1, 0, 0, 0, 1, False)]
+
+
+def test_reason_counts_shuffle_no_texts(spark, sf001):
+    from ledgerloom.plans import queries as q
+
+    plan = q.reject_reason_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("ItemName" in line for line in shuffles)
+
+
+def test_a_null_elsewhere_is_no_repeat(spark):
+    rows = [(None, "a", None, 1, "2025-01-01", "C"), ("a", None, None, 1, "2025-01-01", "C")]
+    found = quality.reject_reasons(spark.createDataFrame(rows, ORDER_DDL)).collect()
+    assert [r.reasons for r in found] == [["null_value"], ["null_value"]]
