@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.enrich import order_summary_join
 from ledgerloom.operators.history import repeated_keys, replay_history
-from ledgerloom.operators.quality import clean_table
+from ledgerloom.operators.quality import clean_table, dedup_rows, drop_null_rows, drop_null_tokens
 from ledgerloom.sources.tables import CUSTOMER_COLUMNS, ORDER_COLUMNS
 
 LOAD_COLUMNS = ["LoadNo", "LoadTs"]
@@ -70,7 +70,12 @@ def order_history(snapshots: DataFrame, order_lines: DataFrame, through_load: in
     if through_load is not None:
         snapshots = snapshots.filter(F.col("LoadNo") <= through_load)
         order_lines = order_lines.filter(F.col("LoadNo") <= through_load)
-    return replay_history(summary_loads(snapshots, order_lines), SUMMARY_KEY)
+    # Repeated lines are dropped after the join, where the one shuffle by the summary key brings them
+    # together anyway; before it, they would cost a shuffle of their own when customers are too many to broadcast.
+    lines = drop_null_rows(order_lines.select(*ORDER_COLUMNS, *LOAD_COLUMNS), ORDER_COLUMNS)
+    customers = clean_customer_loads(snapshots, with_load_time=False)
+    summary = order_summary_join(customers, drop_null_tokens(lines, ORDER_COLUMNS), extra_keys=["LoadNo"])
+    return replay_history(dedup_rows(summary.repartition(*SUMMARY_KEY)), SUMMARY_KEY)
 
 
 LINE_KEY = ["CustId", "OrderId", "ItemName"]

@@ -300,3 +300,18 @@ def test_ingest_shuffles_before_it_drops_repeats(spark, monkeypatch):
     jobs.ingest_job(spark, source, "customer", run_ts, "jobtest.shuffled", work_dir(spark, "shuffled"))
     assert "Aggregate" not in plans[0][plans[0].rindex("Exchange") :]  # nothing is grouped below the shuffle
     assert spark.table("jobtest.shuffled").count() == 1
+
+
+def shuffles_by_line(df) -> int:
+    import re
+
+    return len(re.findall(r"Exchange hashpartitioning\([^)]*ItemName", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_history_shuffles_lines_by_key_once(spark, data_root):
+    folder, before = f"{data_root}/sf0.001", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with very many customers
+    try:
+        assert shuffles_by_line(order_history(read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines"))) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
