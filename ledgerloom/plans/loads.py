@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.enrich import order_summary_join
@@ -82,16 +82,21 @@ LINE_KEY = ["CustId", "OrderId", "ItemName"]
 
 
 def order_line_history(order_lines: DataFrame) -> DataFrame:
-    """Type 2 history of the order lines alone over all loads, whether or not their customer is known."""
-    return replay_history(clean_order_loads(order_lines, cluster_by=LINE_KEY), LINE_KEY)
+    """Type 2 history of the order lines alone over all loads, whether or not their customer is known.
+
+    ``IsFirst`` marks each line's first version. It is told here, where the versions are still clustered by line.
+    """
+    versions = replay_history(clean_order_loads(order_lines, cluster_by=LINE_KEY), LINE_KEY)
+    earlier = F.lag(F.lit(1)).over(Window.partitionBy(*LINE_KEY).orderBy("StartDate"))
+    return versions.withColumn("IsFirst", earlier.isNull())
 
 
 def lines_waiting(lines: DataFrame, customers: DataFrame, loads: list[tuple[int, dt.datetime]]) -> DataFrame:
     """``LoadNo`` and ``n_waiting``: lines known after each load whose customer is not known yet.
 
-    ``lines`` and ``customers`` are their histories.
+    ``lines`` and ``customers`` are their histories (:func:`order_line_history`, :func:`customer_history`).
     """
-    first_line = lines.groupBy(*LINE_KEY).agg(F.min("StartDate").alias("_line"))
+    first_line = lines.where("IsFirst").select("CustId", F.col("StartDate").alias("_line"))
     first_seen = customers.groupBy("CustId").agg(F.min("StartDate").alias("_customer"))
     # Null-safe, so that the lines of one large customer can be split.
     both = first_line.join(first_seen.withColumnRenamed("CustId", "_id"), F.col("CustId").eqNullSafe(F.col("_id")), "left")

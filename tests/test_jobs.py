@@ -315,3 +315,12 @@ def test_history_shuffles_lines_by_key_once(spark, data_root):
         assert shuffles_by_line(order_history(read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines"))) == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_waiting_lines_are_not_grouped_again(spark, data_root):
+    from ledgerloom.plans.loads import customer_history, lines_waiting, order_line_history
+    from ledgerloom.session import cut_lineage
+
+    folder = f"{data_root}/sf0.001"
+    snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
+    assert shuffles_by_line(lines_waiting(cut_lineage(order_line_history(lines)), customer_history(snap), load_times(lines))) == 0
