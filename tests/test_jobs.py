@@ -324,3 +324,25 @@ def test_waiting_lines_are_not_grouped_again(spark, data_root):
     folder = f"{data_root}/sf0.001"
     snap, lines = read_table(spark, folder, "cust_snapshots"), read_table(spark, folder, "order_lines")
     assert shuffles_by_line(lines_waiting(cut_lineage(order_line_history(lines)), customer_history(snap), load_times(lines))) == 0
+
+
+def test_refresh_moves_only_lines_of_changed_customers(spark):
+    # Made-up customers and order lines; the second load sends no line again.
+    ensure_database(spark, "jobtest")
+    out, ddl = work_dir(spark, "refreshed"), "CustId string, Name string, EmailId string, Region string"
+    lines = spark.createDataFrame(
+        [("O1", "pen", 1, 1, "2025-01-01", "C1"), ("O2", "pen", 1, 1, "2025-01-01", "C2")],
+        "OrderId string, ItemName string, PricePerUnit int, Qty int, Date string, CustId string",
+    ).withColumn("PricePerUnit", F.col("PricePerUnit").cast("decimal(10,2)"))
+    old = spark.createDataFrame([("C1", "Ann", "a@x.example", "North"), ("C2", "Bob", "b@x.example", "South")], ddl)
+    new = spark.createDataFrame([("C1", "Ann", "a@x.example", "West"), ("C2", "Bob", "b@x.example", "South")], ddl)
+    name = f"jobtest.refreshed_{out.rsplit('-', 1)[-1]}"
+    counts = []
+    for load, customers, orders in ((1, old, lines), (2, new, lines.limit(0)), (2, new, lines.limit(0))):
+        run_ts = dt.datetime(2025, load, 1, 2, tzinfo=UTC)
+        report = jobs.history_load_job(spark, customers, orders, run_ts, f"{out}/h", f"{out}/q", name, load, refresh=True)
+        counts.append(report.counts["refreshed_lines"])
+    assert counts == [0, 1, 0]  # the last run repeats the load and changes nothing
+    assert sorted((r.OrderId, r.Region, r.IsActive) for r in spark.table(name).collect()) == [
+        ("O1", "North", False), ("O1", "West", True), ("O2", "South", True)
+    ]
